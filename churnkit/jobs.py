@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnkit.functions import periods
+from churnkit.operators import apps, cleaning, lookups
 from churnkit.operators import contacts as contact_ops
-from churnkit.operators import lookups
-from churnkit.sources.tables import read_table
+from churnkit.plans import features
+from churnkit.sources import storage
+from churnkit.sources.tables import ID, LABEL, SPLIT, load_split, read_table
 
 
 def _taxonomy(spark: SparkSession, root: str):
@@ -82,5 +85,188 @@ def category_usage_by_class(spark: SparkSession, root: str) -> DataFrame:
     return contact_ops.topic_usage_by_class(labelled, "cnt_sms_in")
 
 
-def _unused(df: DataFrame) -> DataFrame:
-    return df.select(F.lit(1))
+# --- loading and the prepared tables -------------------------------------
+
+def load_split_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """Contact rows of the train split's subscribers, read with declared schemas."""
+    return load_split(spark, root, "train").contacts
+
+
+def build_training_table(spark: SparkSession, root: str) -> DataFrame:
+    """The model-ready training table with the released feature list."""
+    return features.build_training_table(spark, root)
+
+
+def build_scoring_table(spark: SparkSession, root: str) -> DataFrame:
+    """The test split prepared like the training table, columns in the same order."""
+    return features.build_scoring_table(spark, root)
+
+
+def feature_table_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """The training table written to storage under its split and read back."""
+    table = features.build_training_table(spark, root)
+    return storage.save_table(spark, table, storage.table_location(spark, "saved", "train"))
+
+
+# --- cleaning ----------------------------------------------------------------
+
+def _subscribers(spark: SparkSession, root: str, split: str | None = None) -> DataFrame:
+    df = read_table(spark, root, "subscribers")
+    return df if split is None else df.filter(F.col(SPLIT) == split)
+
+
+def drop_blank_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Subscribers without the wholly blank columns."""
+    out = cleaning.drop_blank_columns(_subscribers(spark, root))
+    return out.select(ID, SPLIT, LABEL, "device_brand_sony", "device_brand_other", "device_price",
+                      "device_height_mm", "lt", "bs_count_ppm_mea_mn3")
+
+
+def drop_flagged_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Subscribers not blocked for fraud, without the flag column."""
+    return cleaning.drop_flagged_rows(_subscribers(spark, root)).select(ID, SPLIT, LABEL)
+
+
+def onehot_residual(spark: SparkSession, root: str) -> DataFrame:
+    """The completed device-brand one-hot group per subscriber."""
+    out = cleaning.onehot_residual(_subscribers(spark, root))
+    named = [cleaning.BRAND_PREFIX + b for b in cleaning.NAMED_BRANDS]
+    return out.select(ID, *named, cleaning.BRAND_OTHER, cleaning.BRAND_NAN)
+
+
+def onehot_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Each subscriber's device brand decoded from the completed group."""
+    return cleaning.onehot_decode(cleaning.onehot_residual(_subscribers(spark, root))).select(ID, "device_brand")
+
+
+def impute_group_median(spark: SparkSession, root: str) -> DataFrame:
+    """Train-split device measures filled with their brand's median."""
+    decoded = cleaning.onehot_decode(cleaning.onehot_residual(_subscribers(spark, root, "train")))
+    return cleaning.impute_group_median(decoded).select(ID, *cleaning.DEVICE_MEASURES)
+
+
+def fill_numeric_zero(spark: SparkSession, root: str) -> DataFrame:
+    """Subscribers with numeric gaps (outside id and label) zero-filled."""
+    out = cleaning.fill_numeric_zero(_subscribers(spark, root))
+    return out.select(ID, LABEL, SPLIT, "MV_FRAUD_BLOCK", "device_price", "device_has_gprs",
+                      "all_cnt_mea_wk1", "Balance_uah")
+
+
+def clean_subscribers(spark: SparkSession, root: str) -> DataFrame:
+    """The train split cleaned for modelling."""
+    out = cleaning.clean_subscribers(_subscribers(spark, root, "train"))
+    return out.select(ID, LABEL, cleaning.BRAND_OTHER, cleaning.BRAND_NAN, *cleaning.DEVICE_MEASURES,
+                      "MV_FRAUD_BLOCK", "all_cnt_mea_wk1")
+
+
+def downcast_numeric(spark: SparkSession, root: str) -> DataFrame:
+    """Narrowest integer type for each numeric contact column."""
+    return cleaning.downcast_plan(read_table(spark, root, "contacts"))
+
+
+def cast_binary_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Which subscriber columns hold exactly {0, 1} with nothing missing."""
+    return cleaning.binary_column_report(_subscribers(spark, root))
+
+
+def select_features(spark: SparkSession, root: str) -> DataFrame:
+    """An ordered feature list projected from train, test aligned to the same columns."""
+    wanted = ["lt", "Balance_uah", "num_act_days_mea_mnt3", "all_cnt_std_mnt1", "device_has_lte"]
+    subscribers = _subscribers(spark, root)
+    train = cleaning.select_features(subscribers.filter(F.col(SPLIT) == "train"), wanted, keep=(ID, SPLIT))
+    test = cleaning.align_columns(subscribers.filter(F.col(SPLIT) == "test"), train.columns)
+    return train.unionByName(test)
+
+
+# --- period features ----------------------------------------------------------
+
+def period_ffill(spark: SparkSession, root: str) -> DataFrame:
+    """Forward-filled members of two period families."""
+    return periods.period_ffill(_subscribers(spark, root), ["all_cnt_mea", "num_act_days_mea"])
+
+
+def period_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Percent change between oldest and newest filled values of three families."""
+    return periods.period_features(_subscribers(spark, root),
+                                   ["all_cnt_mea", "num_act_days_mea", "voice_in_td_cnt_td"], stats=("diff",))
+
+
+def period_total(spark: SparkSession, root: str) -> DataFrame:
+    """Sum of the forward-filled values of three families."""
+    return periods.period_features(_subscribers(spark, root),
+                                   ["all_cnt_mea", "num_act_days_mea", "internet_vol_max"], stats=("total",))
+
+
+def period_slope(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares trend of every period family."""
+    return periods.period_features(_subscribers(spark, root), stats=("slope",))
+
+
+def period_slope_fixed(spark: SparkSession, root: str) -> DataFrame:
+    """Unrounded trend over three-month, one-month and one-week values, appended."""
+    stems = ["all_cnt_mea", "voice_out_td_cnt_mea", "internet_vol_mea"]
+    out = periods.period_slope_fixed(_subscribers(spark, root), stems)
+    return out.select(ID, "lt", *[f"{s}_slope" for s in stems])
+
+
+def period_features(spark: SparkSession, root: str) -> DataFrame:
+    """Percent change and filled total for every period family."""
+    return periods.period_features(_subscribers(spark, root))
+
+
+# --- app usage ----------------------------------------------------------------
+
+def _apps(spark: SparkSession, root: str):
+    return read_table(spark, root, "app_usage"), read_table(spark, root, "app_sets")
+
+
+def app_features(spark: SparkSession, root: str) -> DataFrame:
+    """Suspicious and high-churn app usage per subscriber."""
+    return apps.app_features(*_apps(spark, root))
+
+
+def app_features_full(spark: SparkSession, root: str) -> DataFrame:
+    """The 28-column app usage block per subscriber."""
+    return apps.app_features_full(*_apps(spark, root))
+
+
+def app_features_short(spark: SparkSession, root: str) -> DataFrame:
+    """The seven-column app usage block per subscriber."""
+    return apps.app_features_short(*_apps(spark, root))
+
+
+def entity_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per-subscriber usage totals with the churn label."""
+    return apps.entity_totals(read_table(spark, root, "app_usage"), _subscribers(spark, root))
+
+
+def flag_item_sets(spark: SparkSession, root: str) -> DataFrame:
+    """App rows marked as suspicious and high-churn."""
+    app_usage, app_sets = _apps(spark, root)
+    rows = app_usage.select(ID, "Application", "SUM_of_Count_events", "loaded_at")
+    return lookups.flag_item_sets(rows, app_sets)
+
+
+def collapse_item_set(spark: SparkSession, root: str) -> DataFrame:
+    """App rows with all suspicious applications relabelled as one item."""
+    app_usage, app_sets = _apps(spark, root)
+    rows = app_usage.select(ID, "Application", "SUM_of_Count_events", "loaded_at")
+    return lookups.collapse_item_set(rows, app_sets)
+
+
+def attach_label(spark: SparkSession, root: str) -> DataFrame:
+    """App rows with their subscriber's churn label."""
+    return lookups.attach_label(read_table(spark, root, "app_usage"), _subscribers(spark, root))
+
+
+def filter_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """App rows of churned subscribers on the top applications."""
+    app_usage, app_sets = _apps(spark, root)
+    return lookups.filter_cohort(app_usage, _subscribers(spark, root), app_sets)
+
+
+def join_feature_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Subscribers with the app block joined on and zero-filled."""
+    block = apps.app_features(*_apps(spark, root))
+    subscribers = _subscribers(spark, root).select(ID, LABEL, "lt")
+    return lookups.join_feature_blocks(subscribers, [block])

@@ -156,3 +156,8 @@ def load_split(spark: SparkSession, root: str, split: str) -> SplitTables:
     contacts = restrict_to_split(subscribers, read_table(spark, root, "contacts"), split)
     app_usage = restrict_to_split(subscribers, read_table(spark, root, "app_usage"), split)
     return SplitTables(subscribers, contacts, app_usage)
+
+
+# DuckDB statement of the train split's contact rows.
+LOAD_SPLIT_CONTACTS_SQL = """
+SELECT * FROM contacts WHERE abon_id IN (SELECT abon_id FROM subscribers WHERE split = 'train')"""
