@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from datetime import datetime, timezone
+
 from churnkit.functions import periods
-from churnkit.operators import apps, cleaning, lookups
+from churnkit.functions.expressions import numeric_columns
+from churnkit.operators import apps, cleaning, integrity, lookups, metrics, profiling, ranking
 from churnkit.operators import contacts as contact_ops
 from churnkit.plans import features
 from churnkit.sources import storage
-from churnkit.sources.tables import ID, LABEL, SPLIT, load_split, read_table
+from churnkit.sources.tables import CONTACT_MEASURES, ID, LABEL, SPLIT, load_split, read_table
 
 
 def _taxonomy(spark: SparkSession, root: str):
@@ -270,3 +273,179 @@ def join_feature_blocks(spark: SparkSession, root: str) -> DataFrame:
     block = apps.app_features(*_apps(spark, root))
     subscribers = _subscribers(spark, root).select(ID, LABEL, "lt")
     return lookups.join_feature_blocks(subscribers, [block])
+
+
+# --- profiling and cohort comparison -------------------------------------------
+
+def describe_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Exact profile of every numeric subscriber column with its description."""
+    return profiling.describe_columns(_subscribers(spark, root), read_table(spark, root, "column_notes"))
+
+
+def approx_describe_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The column profile with approximate quartiles, for very large tables."""
+    return profiling.describe_columns(_subscribers(spark, root), read_table(spark, root, "column_notes"),
+                                      exact=False)
+
+
+def missing_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Percentage of missing values in every subscriber column."""
+    return profiling.missing_rates(_subscribers(spark, root))
+
+
+def column_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """Described names with their descriptions, flagged when they are subscriber columns."""
+    return profiling.column_dictionary(read_table(spark, root, "column_notes"), _subscribers(spark, root).columns)
+
+
+def _labelled_apps(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.labelled_facts(read_table(spark, root, "app_usage"), _subscribers(spark, root))
+
+
+def class_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Share of labelled app rows from churned and staying subscribers."""
+    return profiling.class_balance(_labelled_apps(spark, root))
+
+
+def describe_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of each app measure within each class."""
+    return profiling.describe_by_class(_labelled_apps(spark, root))
+
+
+def entity_item_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Usage rows per subscriber and application, with the label."""
+    return profiling.entity_item_counts(read_table(spark, root, "app_usage"), _subscribers(spark, root))
+
+
+def box_stats_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Box-plot numbers per class for each subscriber's total app usage."""
+    totals = apps.entity_totals(read_table(spark, root, "app_usage"), _subscribers(spark, root))
+    return profiling.box_stats(totals.filter(F.col(LABEL).isNotNull()), [LABEL], apps.APP_MEASURES)
+
+
+def positive_dominant_items(spark: SparkSession, root: str) -> DataFrame:
+    """Applications used in more rows by churned than by staying subscribers."""
+    return profiling.positive_dominant_items(_labelled_apps(spark, root))
+
+
+def top_items(spark: SparkSession, root: str) -> DataFrame:
+    """Ten applications with the highest mean of each usage measure."""
+    return ranking.top_items(read_table(spark, root, "app_usage"), k=10)
+
+
+def top_items_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """25 applications with the highest mean of each measure, per class."""
+    return ranking.top_items(_labelled_apps(spark, root), k=25, groups=[LABEL])
+
+
+def item_shortlist(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct union of the top-ten lists of all measures."""
+    return ranking.item_shortlist(ranking.top_items(read_table(spark, root, "app_usage"), k=10))
+
+
+def item_share(spark: SparkSession, root: str) -> DataFrame:
+    """Traffic volume per application and its share of all traffic."""
+    return ranking.item_share(read_table(spark, root, "app_usage"))
+
+
+def item_share_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Per class, each top application's share of the class's events on the top list."""
+    top = read_table(spark, root, "app_sets").filter(F.col("set_name") == "top").select(
+        F.col("application").alias("Application"))
+    return ranking.item_share_by_class(_labelled_apps(spark, root), top)
+
+
+# --- data checks -----------------------------------------------------------------
+
+LATE_ARRIVAL = datetime(2026, 5, 1, tzinfo=timezone.utc)
+
+
+def check_fact_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Orphan, repeated, null-key, negative and late rows per fact table;
+    orphan and negative rows are also written to a quarantine table."""
+    subscribers = _subscribers(spark, root)
+    reports = []
+    for name, key, measures in (("contacts", "bnum", CONTACT_MEASURES),
+                                ("app_usage", "Application", apps.APP_MEASURES)):
+        facts = read_table(spark, root, name)
+        quarantine = storage.table_location(spark, "quarantine", name)
+        reports.append(integrity.fact_integrity(facts, subscribers, name, key, measures, LATE_ARRIVAL, quarantine))
+    return reports[0].unionByName(reports[1])
+
+
+# --- metrics on a stand-in score ---------------------------------------------------
+
+def stand_in_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A fixed formula score per labelled subscriber, for checking the metrics:
+    s = 10 / (10 + x) with x = num_act_days_mea_mnt1 (0.5 when x is missing or
+    negative); predicted churn when s >= 0.5; logit (10 - x) / 10 (0 likewise)."""
+    x = F.col("num_act_days_mea_mnt1")
+    valid = x.isNotNull() & (x >= 0)
+    score = F.when(valid, F.lit(10.0) / (F.lit(10.0) + x)).otherwise(F.lit(0.5))
+    logit = F.when(valid, (F.lit(10.0) - x) / F.lit(10.0)).otherwise(F.lit(0.0))
+    return (_subscribers(spark, root).filter(F.col(LABEL).isNotNull())
+            .select(ID, SPLIT, LABEL, score.alias("score"), logit.alias("logit"))
+            .withColumn("prediction", metrics.threshold_prediction(F.col("score"))))
+
+
+def roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Exact ROC AUC of the stand-in score per split."""
+    return metrics.roc_auc(stand_in_scores(spark, root), [SPLIT])
+
+
+def approx_roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Binned ROC AUC of the stand-in score per split, within 0.005."""
+    return metrics.approx_roc_auc(stand_in_scores(spark, root), [SPLIT])
+
+
+def roc_curve(spark: SparkSession, root: str) -> DataFrame:
+    """ROC points of the stand-in score per split and distinct threshold."""
+    return metrics.roc_curve(stand_in_scores(spark, root), [SPLIT])
+
+
+def _counts(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.confusion_counts(stand_in_scores(spark, root), [SPLIT])
+
+
+def confusion_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion counts and derived rates of the thresholded stand-in score."""
+    return metrics.confusion_rates(_counts(spark, root), [SPLIT])
+
+
+def f_beta(spark: SparkSession, root: str) -> DataFrame:
+    """F0.5 and F1 of the churn class per split."""
+    return _counts(spark, root).select(SPLIT, metrics.f_beta(0.5).alias("f05"), metrics.f_beta(1.0).alias("f1"))
+
+
+def matthews_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Matthews correlation per split."""
+    return _counts(spark, root).select(SPLIT, metrics.mcc().alias("mcc"))
+
+
+def classification_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per-class report with accuracy and averages per split."""
+    return metrics.classification_report(_counts(spark, root), [SPLIT])
+
+
+def evaluate_scores(spark: SparkSession, root: str) -> DataFrame:
+    """AUC, F0.5, MCC and the churn-class report per split."""
+    return metrics.evaluate_scores(stand_in_scores(spark, root), [SPLIT]).select(
+        SPLIT, "auc", "f05", "mcc", "accuracy", "precision_1", "recall_1", "f1_1", "support_0", "support_1")
+
+
+def loss_and_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Mean log loss and accuracy of the stand-in logit per split."""
+    return metrics.log_loss_accuracy(stand_in_scores(spark, root), [SPLIT])
+
+
+def tuning_objective(spark: SparkSession, root: str) -> DataFrame:
+    """The tuning objective of the stand-in score over the train and test parts."""
+    evaluated = metrics.evaluate_scores(stand_in_scores(spark, root), [SPLIT])
+    parts = evaluated.groupBy().agg(
+        F.max(F.when(F.col(SPLIT) == "train", F.col("auc"))).alias("auc_train"),
+        F.max(F.when(F.col(SPLIT) == "test", F.col("auc"))).alias("auc_valid"),
+        F.max(F.when(F.col(SPLIT) == "train", F.col("f05"))).alias("f05_train"),
+        F.max(F.when(F.col(SPLIT) == "test", F.col("f05"))).alias("f05_valid"))
+    objective = metrics.tuning_objective((F.col("auc_train"), F.col("auc_valid")),
+                                         (F.col("f05_train"), F.col("f05_valid")))
+    return parts.select("auc_train", "auc_valid", "f05_train", "f05_valid", objective.alias("objective"))
