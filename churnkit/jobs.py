@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 
 from churnkit.functions import periods
 from churnkit.functions.expressions import numeric_columns
-from churnkit.operators import apps, cleaning, integrity, lookups, metrics, profiling, ranking
+from churnkit.operators import apps, cleaning, integrity, lookups, metrics, profiling, ranking, sampling
 from churnkit.operators import contacts as contact_ops
 from churnkit.plans import features
 from churnkit.sources import storage
@@ -449,3 +449,50 @@ def tuning_objective(spark: SparkSession, root: str) -> DataFrame:
     objective = metrics.tuning_objective((F.col("auc_train"), F.col("auc_valid")),
                                          (F.col("f05_train"), F.col("f05_valid")))
     return parts.select("auc_train", "auc_valid", "f05_train", "f05_valid", objective.alias("objective"))
+
+
+# --- splits, folds and class balance ------------------------------------------------
+
+def _labelled_train(spark: SparkSession, root: str) -> DataFrame:
+    return _subscribers(spark, root, "train").filter(F.col(LABEL).isNotNull()).select(ID, LABEL)
+
+
+def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    """Seeded, class-proportional 80/20 split of the labelled training subscribers."""
+    return sampling.stratified_split(_labelled_train(spark, root), 0.2, seed=42)
+
+
+def kfold_assign(spark: SparkSession, root: str) -> DataFrame:
+    """Five seeded, unstratified folds over the labelled training subscribers."""
+    return sampling.kfold_assign(_labelled_train(spark, root), 5, seed=42)
+
+
+def undersample(spark: SparkSession, root: str) -> DataFrame:
+    """Every churned subscriber plus a seeded 75% of the staying ones."""
+    return sampling.undersample(_labelled_train(spark, root), 0.75, seed=42)
+
+
+def class_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Row weights balancing the classes of the labelled training subscribers."""
+    return sampling.class_weights(_labelled_train(spark, root))
+
+
+def training_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The prepared training table restricted to labelled rows."""
+    return features.build_training_table(spark, root).filter(F.col(LABEL).isNotNull())
+
+
+def smote(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows plus synthetic churners from exact 5 nearest neighbours, until classes are even."""
+    return sampling.oversample(training_rows(spark, root), features.RELEASE_FEATURES, k=5, seed=42)
+
+
+def smote_approximate(spark: SparkSession, root: str) -> DataFrame:
+    """As smote, with neighbours searched among nearby rows in projection order only."""
+    return sampling.oversample(training_rows(spark, root), features.RELEASE_FEATURES, k=5, seed=42,
+                               exact=False, candidates=20)
+
+
+def rebalance(spark: SparkSession, root: str) -> DataFrame:
+    """Staying subscribers undersampled to 75%, churners oversampled to the same count."""
+    return sampling.rebalance(training_rows(spark, root), features.RELEASE_FEATURES, size=0.75, seed=42)
