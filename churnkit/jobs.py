@@ -108,7 +108,7 @@ def build_scoring_table(spark: SparkSession, root: str) -> DataFrame:
 def feature_table_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """The training table written to storage under its split and read back."""
     table = features.build_training_table(spark, root)
-    return storage.save_table(spark, table, storage.table_location(spark, "saved", "train"))
+    return storage.save_table(spark, table, storage.table_location(spark, storage.dataset_key(root), "saved", "train"))
 
 
 # --- cleaning ----------------------------------------------------------------
@@ -368,7 +368,7 @@ def check_fact_integrity(spark: SparkSession, root: str) -> DataFrame:
     for name, key, measures in (("contacts", "bnum", CONTACT_MEASURES),
                                 ("app_usage", "Application", apps.APP_MEASURES)):
         facts = read_table(spark, root, name)
-        quarantine = storage.table_location(spark, "quarantine", name)
+        quarantine = storage.table_location(spark, storage.dataset_key(root), "quarantine", name)
         reports.append(integrity.fact_integrity(facts, subscribers, name, key, measures, LATE_ARRIVAL, quarantine))
     return reports[0].unionByName(reports[1])
 

@@ -9,17 +9,30 @@ recomputing the whole plan after a lost executor.
 
 from __future__ import annotations
 
+import hashlib
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from churnkit.session import work_path
 
 
+def dataset_key(root: str) -> str:
+    """Short digest naming the outputs derived from one raw-table folder."""
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+
+
 def table_location(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, "tables", *parts)
 
 
+def scratch_location(spark: SparkSession, *parts: str) -> str:
+    """A fresh folder for intermediate tables of one call: a later call never
+    overwrites files that a still-lazy DataFrame of an earlier call reads."""
+    return work_path(spark, "scratch", *parts, uuid.uuid4().hex[:12])
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write (replacing) a Parquet table."""
     writer = df.write.mode("overwrite")
