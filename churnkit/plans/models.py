@@ -50,7 +50,7 @@ RELEASE_SETTINGS = {
 # Plain boosted trees used for comparisons, folds and explanations.
 BASIC_SETTINGS = {"maxIter": 100, "maxDepth": 5, "stepSize": 0.1, "seed": 42}
 
-MAX_PARALLEL_FITS = 4
+MAX_PARALLEL_FITS = 8
 
 
 def boosted_trees(weighted: bool = False, **settings) -> GBTClassifier:
@@ -154,4 +154,6 @@ def run_parallel(tasks: list[Callable[[], object]], workers: int = MAX_PARALLEL_
 
 
 def cpu_workers() -> int:
-    return max(1, min(MAX_PARALLEL_FITS, (os.cpu_count() or 2) // 2))
+    """Fits to run side by side: each fit is a chain of small jobs that leaves
+    most cores idle between tasks, so one per core is a good default."""
+    return max(1, min(MAX_PARALLEL_FITS, os.cpu_count() or 2))
