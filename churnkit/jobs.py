@@ -84,8 +84,7 @@ def category_usage_by_class(spark: SparkSession, root: str) -> DataFrame:
     sender_categories, category_topics = _taxonomy(spark, root)
     contacts = read_table(spark, root, "contacts").select("abon_id", "bnum", "cnt_sms_in")
     categorised = lookups.categorise_contacts(contacts, sender_categories, category_topics)
-    labelled = lookups.attach_label(categorised, read_table(spark, root, "subscribers"))
-    return contact_ops.topic_usage_by_class(labelled, "cnt_sms_in")
+    return contact_ops.topic_usage_by_class(categorised, _subscribers(spark, root), "cnt_sms_in")
 
 
 # --- loading and the prepared tables -------------------------------------
@@ -304,7 +303,7 @@ def _labelled_apps(spark: SparkSession, root: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, root: str) -> DataFrame:
     """Share of labelled app rows from churned and staying subscribers."""
-    return profiling.class_balance(_labelled_apps(spark, root))
+    return profiling.class_balance(read_table(spark, root, "app_usage"), _subscribers(spark, root))
 
 
 def describe_by_class(spark: SparkSession, root: str) -> DataFrame:
@@ -325,7 +324,7 @@ def box_stats_by_class(spark: SparkSession, root: str) -> DataFrame:
 
 def positive_dominant_items(spark: SparkSession, root: str) -> DataFrame:
     """Applications used in more rows by churned than by staying subscribers."""
-    return profiling.positive_dominant_items(_labelled_apps(spark, root))
+    return profiling.positive_dominant_items(read_table(spark, root, "app_usage"), _subscribers(spark, root))
 
 
 def top_items(spark: SparkSession, root: str) -> DataFrame:
@@ -335,7 +334,7 @@ def top_items(spark: SparkSession, root: str) -> DataFrame:
 
 def top_items_by_class(spark: SparkSession, root: str) -> DataFrame:
     """25 applications with the highest mean of each measure, per class."""
-    return ranking.top_items(_labelled_apps(spark, root), k=25, groups=[LABEL])
+    return ranking.top_items_by_class(read_table(spark, root, "app_usage"), _subscribers(spark, root), k=25)
 
 
 def item_shortlist(spark: SparkSession, root: str) -> DataFrame:
@@ -352,7 +351,7 @@ def item_share_by_class(spark: SparkSession, root: str) -> DataFrame:
     """Per class, each top application's share of the class's events on the top list."""
     top = read_table(spark, root, "app_sets").filter(F.col("set_name") == "top").select(
         F.col("application").alias("Application"))
-    return ranking.item_share_by_class(_labelled_apps(spark, root), top)
+    return ranking.item_share_by_class(read_table(spark, root, "app_usage"), _subscribers(spark, root), top)
 
 
 # --- data checks -----------------------------------------------------------------

@@ -14,11 +14,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit.functions.expressions import safe_share, sum_or_zero, sum_where
-from churnkit.operators.lookups import categorise_contacts
+from churnkit.operators.lookups import attach_label, categorise_contacts
 from churnkit.sources.tables import ID
 
 
@@ -147,19 +147,21 @@ def share_of_key(contacts: DataFrame, measure: str = "cnt_sms_in", key: str = "5
     return sums.select(ID, "value", "total", safe_share(F.col("value"), F.col("total")).alias("share"))
 
 
-def topic_usage_by_class(labelled_categorised: DataFrame, measure: str = "cnt_sms_in",
-                         label: str = "target") -> DataFrame:
-    """How each class splits a measure across topics, with distinct subscribers per topic."""
-    rows = labelled_categorised.filter(F.col(label).isNotNull())
-    per_topic = rows.groupBy(label, "topic").agg(
-        sum_or_zero(F.col(measure)).alias(f"{measure}_sum"),
-        F.count_distinct(ID).alias("subscribers"))
-    from pyspark.sql import Window
-    class_total = F.sum(f"{measure}_sum").over(Window.partitionBy(label))
+def topic_usage_by_class(categorised: DataFrame, subscribers: DataFrame, measure: str = "cnt_sms_in") -> DataFrame:
+    """How each class splits a measure across topics, with distinct subscribers per topic.
+
+    Contact rows are summed per (subscriber, topic) before the label join, so
+    the join and the class totals see one row per pair.
+    """
+    pairs = categorised.groupBy(ID, "topic").agg(F.sum(F.col(measure).cast("double")).alias("_v"))
+    labelled = attach_label(pairs, subscribers).filter(F.col("target").isNotNull())
+    per_topic = labelled.groupBy("target", "topic").agg(
+        F.coalesce(F.sum("_v"), F.lit(0.0)).alias(f"{measure}_sum"), F.count("*").alias("subscribers"))
+    class_total = F.sum(f"{measure}_sum").over(Window.partitionBy("target"))
     return per_topic.select(
-        label, "topic", f"{measure}_sum",
+        "target", "topic", f"{measure}_sum",
         safe_share(F.col(f"{measure}_sum"), class_total).alias("share"),
-        "subscribers")
+        F.col("subscribers").cast("bigint"))
 
 
 def _sql_taxonomy_ctes() -> str:

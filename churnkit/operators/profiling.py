@@ -75,12 +75,20 @@ def labelled_facts(facts: DataFrame, subscribers: DataFrame) -> DataFrame:
     return attach_label(facts, subscribers).filter(F.col(LABEL).isNotNull())
 
 
-def class_balance(labelled: DataFrame) -> DataFrame:
-    """Rows and fraction of rows per label value."""
-    counts = labelled.groupBy(LABEL).agg(F.count("*").alias("rows"))
+def labelled_counts(facts: DataFrame, subscribers: DataFrame, keys: list[str]) -> DataFrame:
+    """Fact rows counted per (subscriber, keys...) with the label joined after
+    counting: the join sees one row per pair instead of one per fact row."""
+    counts = facts.groupBy(ID, *keys).agg(F.count("*").alias("rows"))
+    return attach_label(counts, subscribers).filter(F.col(LABEL).isNotNull())
+
+
+def class_balance(facts: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Rows and fraction of labelled fact rows per label value."""
+    counts = labelled_counts(facts, subscribers, []).groupBy(LABEL).agg(F.sum("rows").alias("rows"))
     # One row per label value, so a window over the whole result is tiny.
     total = F.sum("rows").over(Window.partitionBy())
-    return counts.select(LABEL, "rows", (F.col("rows") / total).alias("fraction"))
+    return counts.select(LABEL, F.col("rows").cast("bigint").alias("rows"),
+                         (F.col("rows") / total).alias("fraction"))
 
 
 def describe_by_class(labelled: DataFrame, measures: list[str] | None = None) -> DataFrame:
@@ -121,10 +129,12 @@ def box_stats(values: DataFrame, groups: list[str], measures: list[str]) -> Data
                     "upper_whisker", F.col("outliers").cast("bigint")))
 
 
-def positive_dominant_items(labelled: DataFrame, item: str = "Application") -> DataFrame:
-    """Items with strictly more rows from the positive class than the negative one."""
-    counts = labelled.filter(F.col(item).isNotNull()).groupBy(item).agg(
-        F.count_if(F.col(LABEL) == 0).alias("rows_0"), F.count_if(F.col(LABEL) == 1).alias("rows_1"))
+def positive_dominant_items(facts: DataFrame, subscribers: DataFrame, item: str = "Application") -> DataFrame:
+    """Items with strictly more labelled rows from the positive class than the negative one."""
+    pairs = labelled_counts(facts.filter(F.col(item).isNotNull()), subscribers, [item])
+    counts = pairs.groupBy(item).agg(
+        F.coalesce(F.sum(F.when(F.col(LABEL) == 0, F.col("rows"))), F.lit(0)).cast("bigint").alias("rows_0"),
+        F.coalesce(F.sum(F.when(F.col(LABEL) == 1, F.col("rows"))), F.lit(0)).cast("bigint").alias("rows_1"))
     return counts.filter(F.col("rows_1") > F.col("rows_0"))
 
 

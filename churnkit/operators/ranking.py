@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit.functions.expressions import sum_or_zero
+from churnkit.operators.lookups import attach_label
 from churnkit.operators.profiling import unpivot
-from churnkit.sources.tables import APP_MEASURES, LABEL
+from churnkit.sources.tables import APP_MEASURES, ID, LABEL
 
 
 def item_means(facts: DataFrame, groups: list[str], item: str = "Application",
@@ -49,13 +50,40 @@ def item_share(facts: DataFrame, measure: str = "SUM_of_Volume_kb", item: str =
     return values.select(item, "value", share.alias("share"))
 
 
-def item_share_by_class(labelled: DataFrame, shortlist: DataFrame, measure: str = "SUM_of_Count_events",
-                        item: str = "Application") -> DataFrame:
+def top_items_by_class(facts: DataFrame, subscribers: DataFrame, k: int = 25, item: str = "Application",
+                       measures: list[str] | None = None) -> DataFrame:
+    """Top-k items by mean of each measure within each class.
+
+    Sums and counts of every measure are taken per (subscriber, item) first,
+    so the label join sees one row per pair; the class means are the summed
+    sums over the summed counts of non-null values.
+    """
+    measures = measures or APP_MEASURES
+    pairs = facts.filter(F.col(item).isNotNull()).groupBy(ID, item).agg(
+        *[e for m in measures for e in (F.sum(F.col(m).cast("double")).alias(f"_s_{m}"),
+                                        F.count(m).alias(f"_n_{m}"))])
+    labelled = attach_label(pairs, subscribers).filter(F.col(LABEL).isNotNull())
+    totals = labelled.groupBy(LABEL, item).agg(
+        *[e for m in measures for e in (F.sum(f"_s_{m}").alias(f"_s_{m}"), F.sum(f"_n_{m}").alias(f"_n_{m}"))])
+    means = totals.select(LABEL, item, F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"),
+                 F.when(F.col(f"_n_{m}") > 0, F.col(f"_s_{m}") / F.col(f"_n_{m}")).alias("mean_value"))
+        for m in measures]))).filter(F.col("mean_value").isNotNull())
+    order = Window.partitionBy(LABEL, "measure").orderBy(F.desc("mean_value"), F.asc(item))
+    ranked = means.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return ranked.select(LABEL, "measure", F.col("rank").cast("int"), item, "mean_value")
+
+
+def item_share_by_class(facts: DataFrame, subscribers: DataFrame, shortlist: DataFrame,
+                        measure: str = "SUM_of_Count_events", item: str = "Application") -> DataFrame:
     """Per class and shortlisted item: the measure's total and its percentage of
-    the class's total over the shortlist.  The window runs over the small
-    per-(class, item) table, partitioned by class."""
-    rows = labelled.join(F.broadcast(shortlist.select(item).distinct()), item, "left_semi")
-    values = rows.groupBy(LABEL, item).agg(sum_or_zero(F.col(measure)).alias("value"))
+    the class's total over the shortlist.  Facts are summed per (subscriber,
+    item) before the label join; the window runs over the small per-(class,
+    item) table, partitioned by class."""
+    rows = facts.join(F.broadcast(shortlist.select(item).distinct()), item, "left_semi")
+    pairs = rows.groupBy(ID, item).agg(F.sum(F.col(measure).cast("double")).alias("_v"))
+    labelled = attach_label(pairs, subscribers).filter(F.col(LABEL).isNotNull())
+    values = labelled.groupBy(LABEL, item).agg(F.coalesce(F.sum("_v"), F.lit(0.0)).alias("value"))
     class_total = F.sum("value").over(Window.partitionBy(LABEL))
     share = F.when(class_total != 0, F.col("value") / class_total * 100.0)
     return values.select(LABEL, item, "value", share.alias("share"))

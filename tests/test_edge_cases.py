@@ -166,9 +166,10 @@ def test_subscriber_without_facts_gets_zeros(spark):
 
 
 def test_equal_class_counts_are_not_positive_dominant(spark):
-    rows = [(1, 5, 0), (2, 5, 1), (3, 6, 1), (4, 6, 1), (5, 6, 0)]
-    labelled = spark.createDataFrame(rows, "abon_id long, Application long, target int")
-    out = profiling.positive_dominant_items(labelled).collect()
+    subs = spark.createDataFrame([(1, 0), (2, 1), (3, 1), (4, None)], "abon_id long, target int")
+    facts = spark.createDataFrame([(1, 5), (2, 5), (2, 6), (3, 6), (1, 6), (4, 6), (4, 6), (9, 6)],
+                                  "abon_id long, Application long")
+    out = profiling.positive_dominant_items(facts, subs).collect()
     assert [(r["Application"], r["rows_0"], r["rows_1"]) for r in out] == [(6, 1, 2)]
 
 
