@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from churnkit.functions.expressions import numeric_columns
 from churnkit.operators.lookups import bounded_broadcast
+from churnkit.operators.ordering import exact_quantiles
 from churnkit.sources.tables import ID, LABEL
 
 # Subscriber columns known to be wholly blank in every extract.
@@ -63,8 +64,10 @@ def onehot_residual(df: DataFrame, named: list[str] | None = None, other: str =
     any_named = F.lit(False)
     for col in named:
         any_named = any_named | _is_set(col)
-    other_value = F.when(any_named, F.lit(0.0)).otherwise(F.lit(1.0))
-    missing_value = F.when(~any_named & ~(other_value != 0), F.lit(1.0)).otherwise(F.lit(0.0))
+    # The test is computed once in its own projection and then referenced.
+    flagged = df.withColumn("_any_named", any_named)
+    other_value = F.when(F.col("_any_named"), F.lit(0.0)).otherwise(F.lit(1.0))
+    missing_value = F.when(~F.col("_any_named") & ~(other_value != 0), F.lit(1.0)).otherwise(F.lit(0.0))
     cols: list[Column] = []
     for name in df.columns:
         if name in named:
@@ -76,18 +79,16 @@ def onehot_residual(df: DataFrame, named: list[str] | None = None, other: str =
             cols.append(F.col(name))
     if other not in df.columns:
         cols += [other_value.alias(other), missing_value.alias(missing)]
-    return df.select(*cols)
+    return flagged.select(*cols)
 
 
 def decoded_brand(candidates: list[str] | None = None, prefix: str = BRAND_PREFIX) -> Column:
     """Name of the largest flag, prefix removed; the earliest column wins ties."""
     candidates = candidates if candidates is not None else [BRAND_PREFIX + b for b in NAMED_BRANDS] + [BRAND_OTHER]
-    top = F.greatest(*[F.col(c) for c in candidates])
-    expr = None
-    for col in candidates:
-        name = F.lit(col[len(prefix):] if col.startswith(prefix) else col)
-        expr = F.when(F.col(col) == top, name) if expr is None else expr.when(F.col(col) == top, name)
-    return expr
+    values = F.array(*[F.col(c).cast("double") for c in candidates])
+    names = F.array(*[F.lit(c[len(prefix):] if c.startswith(prefix) else c) for c in candidates])
+    first_largest = F.array_position(values, F.array_max(values))
+    return F.element_at(names, first_largest.cast("int"))
 
 
 def onehot_decode(df: DataFrame, out: str = "device_brand", candidates: list[str] | None = None) -> DataFrame:
@@ -106,10 +107,16 @@ def impute_group_median(df: DataFrame, columns: list[str] | None = None, group:
     value keeps its nulls.
     """
     columns = columns if columns is not None else DEVICE_MEASURES
-    if medians is None:
-        agg = [(F.median(c) if exact else F.percentile_approx(c, 0.5, 10000).cast("double")).alias(f"_median_{c}")
-               for c in columns]
-        medians = df.groupBy(group).agg(*agg)
+    if medians is None and exact:
+        # Exact medians from ranked buckets: no task holds a whole brand's values.
+        long = df.select(group, F.inline(F.array(*[
+            F.struct(F.lit(c).alias("_measure"), F.col(c).cast("double").alias("_value")) for c in columns])))
+        q = exact_quantiles(long, [group, "_measure"], "_value", [0.5])
+        medians = q.groupBy(group).agg(*[F.max(F.when(F.col("_measure") == c, F.col("_q"))).alias(f"_median_{c}")
+                                         for c in columns])
+    elif medians is None:
+        medians = df.groupBy(group).agg(*[F.percentile_approx(c, 0.5, 10000).cast("double").alias(f"_median_{c}")
+                                          for c in columns])
     else:
         medians = medians.select(group, *[F.col(c).alias(f"_median_{c}") for c in columns])
     joined = df.join(bounded_broadcast(medians), group, "left")

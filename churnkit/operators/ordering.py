@@ -80,3 +80,40 @@ def hashed_rank(df: DataFrame, groups: list[str], key: str, seed: int, purpose:
     ranked = running_totals(with_hash, groups, [F.col("_h"), F.col(key)], {"_rank": F.lit(1)},
                             bucket=hash_bucket(F.col("_h"), bits))
     return ranked.withColumnRenamed("_rank_before", "_rank").drop("_h")
+
+
+def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[float],
+                    buckets: int = 64) -> DataFrame:
+    """Exact quantiles with linear interpolation (position p * (n - 1) from 0)
+    of ``value`` per group, as ``(groups..., _p, _q)``.
+
+    No task ever holds a whole group: values are cut into ordered buckets at
+    approximate per-group quantiles, ranked with running totals, and only the
+    two order statistics around each requested position are fetched.
+    """
+    if not groups:
+        whole = df.withColumn("_whole", F.lit(0))
+        return exact_quantiles(whole, ["_whole"], value, probs, buckets).drop("_whole")
+    rows = df.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    edges = [i / buckets for i in range(1, buckets)]
+    bounds = rows.groupBy(*groups).agg(
+        F.percentile_approx("_v", F.array(*[F.lit(e) for e in edges]), 10 * buckets).alias("_bounds"),
+        F.count("*").alias("_n"))
+    # One row per group: a small table, broadcast to the value rows.
+    with_bounds = rows.join(F.broadcast(bounds), groups, "inner")
+    bucket = F.size(F.filter(F.col("_bounds"), lambda b: b <= F.col("_v")))
+    bucketed = with_bounds.withColumn(BUCKET, bucket).drop("_bounds", "_n")
+    ranked = running_totals(bucketed, groups, [F.col("_v")], {"_r": F.lit(1)})
+    targets = bounds.select(*groups, F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("_p"), "_n")
+    pos = F.col("_p") * (F.col("_n") - 1)
+    targets = targets.select(*groups, "_p", F.floor(pos).cast("long").alias("_lo"),
+                             F.ceil(pos).cast("long").alias("_hi"), (pos - F.floor(pos)).alias("_frac"))
+    wanted = targets.select(*groups, "_p", "_frac", F.explode(F.array(
+        F.struct(F.col("_lo").alias("_rank"), F.lit(0).alias("_end")),
+        F.struct(F.col("_hi").alias("_rank"), F.lit(1).alias("_end")))).alias("_t")).select(
+        *groups, "_p", "_frac", "_t._rank", "_t._end")
+    picked = ranked.withColumnRenamed("_r_before", "_rank").join(F.broadcast(wanted), [*groups, "_rank"], "inner")
+    ends = picked.groupBy(*groups, "_p").agg(F.max("_frac").alias("_frac"),
+                                             F.max(F.when(F.col("_end") == 0, F.col("_v"))).alias("_a"),
+                                             F.max(F.when(F.col("_end") == 1, F.col("_v"))).alias("_b"))
+    return ends.select(*groups, "_p", (F.col("_a") + F.col("_frac") * (F.col("_b") - F.col("_a"))).alias("_q"))

@@ -1,11 +1,11 @@
 """Column profiles and cohort comparisons.
 
 Wide tables are profiled by unpivoting to ``(column_name, value)`` with
-``inline`` and grouping by the column name: each column's statistics are
-merged in their own task after a map-side partial aggregate, instead of every
-column's quantile sketch meeting in one task.  Exact quantiles keep a
-column's distinct values per group; the approximate profile uses
-``percentile_approx`` with bounded memory for very large tables.
+``inline`` and grouping by the column name: each column's moments are merged
+after a map-side partial aggregate.  Exact quantiles are computed from ranked
+buckets (:func:`churnkit.operators.ordering.exact_quantiles`), so no task
+holds a column's distinct values; the approximate profile uses
+``percentile_approx`` with bounded memory instead.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from churnkit.functions.expressions import numeric_columns, sum_or_zero
 from churnkit.operators.lookups import attach_label, bounded_broadcast
+from churnkit.operators.ordering import exact_quantiles
 from churnkit.sources.tables import APP_MEASURES, ID, LABEL
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -28,30 +29,36 @@ def unpivot(df: DataFrame, columns: list[str], keep: list[str] | None = None,
         F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias(value)) for c in columns])))
 
 
-def _stats(value: str, exact: bool, accuracy: int) -> list[Column]:
+def _moments(value: str) -> list[Column]:
     v = F.col(value)
-    if exact:
-        q = F.percentile(v, F.array(*[F.lit(p) for p in QUARTILES]))
-    else:
-        q = F.percentile_approx(v, F.array(*[F.lit(p) for p in QUARTILES]), accuracy)
     return [F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-            F.min(v).alias("min"), q.alias("_q"), F.max(v).alias("max")]
-
-
-def _stat_columns(groups: list[str]) -> list[Column]:
-    return [*[F.col(g) for g in groups], F.col("count").cast("bigint").alias("count"),
-            "mean", "std", "min",
-            F.col("_q")[0].cast("double").alias("q25"), F.col("_q")[1].cast("double").alias("median"),
-            F.col("_q")[2].cast("double").alias("q75"), "max"]
+            F.min(v).alias("min"), F.max(v).alias("max")]
 
 
 def describe(df: DataFrame, columns: list[str], groups: list[str] | None = None,
              exact: bool = True, accuracy: int = 10000, name: str = "column_name") -> DataFrame:
-    """Count, mean, sample std, min, quartiles (linear interpolation) and max per column."""
+    """Count, mean, sample std, min, quartiles (linear interpolation) and max per column.
+
+    Moments are one partial+final aggregate.  Exact quartiles come from
+    :func:`exact_quantiles` (ranked buckets, so no task holds a whole
+    column); ``exact=False`` uses ``percentile_approx`` in the same aggregate.
+    """
     groups = groups or []
+    keys = [*groups, name]
     long = unpivot(df, columns, groups, name=name)
-    stats = long.groupBy(*groups, name).agg(*_stats("value", exact, accuracy))
-    return stats.select(*_stat_columns([*groups, name]))
+    if not exact:
+        q = F.percentile_approx("value", F.array(*[F.lit(p) for p in QUARTILES]), accuracy)
+        stats = long.groupBy(*keys).agg(*_moments("value"), q.alias("_q"))
+        quartiles = [F.col("_q")[i].cast("double").alias(a) for i, a in enumerate(("q25", "median", "q75"))]
+    else:
+        stats = long.groupBy(*keys).agg(*_moments("value"))
+        q = exact_quantiles(long, keys, "value", QUARTILES).groupBy(*keys).agg(
+            *[F.max(F.when(F.col("_p") == p, F.col("_q"))).alias(a)
+              for p, a in zip(QUARTILES, ("q25", "median", "q75"))])
+        stats = stats.join(q, keys, "left")
+        quartiles = [F.col(a) for a in ("q25", "median", "q75")]
+    return stats.select(*[F.col(k) for k in keys], F.col("count").cast("bigint").alias("count"),
+                        "mean", "std", "min", *quartiles, "max")
 
 
 def describe_columns(subscribers: DataFrame, column_notes: DataFrame, exact: bool = True) -> DataFrame:
@@ -110,10 +117,10 @@ def box_stats(values: DataFrame, groups: list[str], measures: list[str]) -> Data
     """
     long = unpivot(values, measures, groups, name="measure").filter(F.col("value").isNotNull())
     keys = [*groups, "measure"]
-    quart = long.groupBy(*keys).agg(
-        F.count("*").alias("n"), F.percentile("value", F.array(*[F.lit(p) for p in QUARTILES])).alias("_q"))
-    quart = quart.select(*keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                         F.col("_q")[2].alias("q3"))
+    counts = long.groupBy(*keys).agg(F.count("*").alias("n"))
+    q = exact_quantiles(long, keys, "value", QUARTILES).groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_p") == p, F.col("_q"))).alias(a) for p, a in zip(QUARTILES, ("q1", "median", "q3"))])
+    quart = counts.join(q, keys, "inner")
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")
