@@ -11,6 +11,8 @@ bits of the hash, for scores from approximate quantiles.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,29 +84,60 @@ def hashed_rank(df: DataFrame, groups: list[str], key: str, seed: int, purpose:
     return ranked.withColumnRenamed("_rank_before", "_rank").drop("_h")
 
 
+def wide_buckets(df: DataFrame, columns: list[str], buckets: int = 64, prefix: str = "_bk_") -> DataFrame:
+    """Add ``<prefix><column>``: a bucket id monotone in each column.
+
+    Buckets split ``asinh(value)`` evenly between the column's extremes: one
+    min/max pass (2 x columns numbers reach the driver) and constant work per
+    row.  ``asinh`` compresses heavy tails so skewed measures still spread
+    over the buckets; the buckets only balance the work and never change a
+    result, since each is ranked exactly.
+    """
+    stats = df.agg(*[e for c in columns for e in (
+        F.min(F.asinh(F.col(c).cast("double"))).alias(f"lo_{c}"),
+        F.max(F.asinh(F.col(c).cast("double"))).alias(f"hi_{c}"))]).first()
+    cols = []
+    for c in columns:
+        lo, hi = stats[f"lo_{c}"], stats[f"hi_{c}"]
+        if lo is None or hi is None or hi <= lo:
+            cols.append(F.lit(0).alias(f"{prefix}{c}"))
+            continue
+        scaled = (F.asinh(F.col(c).cast("double")) - F.lit(lo)) / F.lit(hi - lo) * F.lit(float(buckets))
+        cols.append(F.least(F.floor(scaled), F.lit(buckets - 1)).cast("int").alias(f"{prefix}{c}"))
+    return df.select("*", *cols)
+
+
 def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[float],
-                    buckets: int = 64) -> DataFrame:
+                    bucket: str | None = None, buckets: int = 64) -> DataFrame:
     """Exact quantiles with linear interpolation (position p * (n - 1) from 0)
     of ``value`` per group, as ``(groups..., _p, _q)``.
 
-    No task ever holds a whole group: values are cut into ordered buckets at
-    approximate per-group quantiles, ranked with running totals, and only the
-    two order statistics around each requested position are fetched.
+    No task ever holds a whole group: values are cut into ordered buckets,
+    ranked with running totals, and only the two order statistics around each
+    requested position are fetched.  ``bucket`` names a column already
+    monotone in the value within each group (e.g. from :func:`wide_buckets`);
+    without it, buckets are cut at approximate per-group quantiles.
     """
     if not groups:
         whole = df.withColumn("_whole", F.lit(0))
-        return exact_quantiles(whole, ["_whole"], value, probs, buckets).drop("_whole")
-    rows = df.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    edges = [i / buckets for i in range(1, buckets)]
-    bounds = rows.groupBy(*groups).agg(
-        F.percentile_approx("_v", F.array(*[F.lit(e) for e in edges]), 10 * buckets).alias("_bounds"),
-        F.count("*").alias("_n"))
-    # One row per group: a small table, broadcast to the value rows.
-    with_bounds = rows.join(F.broadcast(bounds), groups, "inner")
-    bucket = F.size(F.filter(F.col("_bounds"), lambda b: b <= F.col("_v")))
-    bucketed = with_bounds.withColumn(BUCKET, bucket).drop("_bounds", "_n")
+        return exact_quantiles(whole, ["_whole"], value, probs, bucket, buckets).drop("_whole")
+    keep = [F.col(bucket).alias(BUCKET)] if bucket else []
+    rows = df.select(*groups, F.col(value).cast("double").alias("_v"), *keep).filter(F.col("_v").isNotNull())
+    if bucket:
+        counts = rows.groupBy(*groups).agg(F.count("*").alias("_n"))
+        bucketed = rows
+    else:
+        edges = [i / buckets for i in range(1, buckets)]
+        counts = rows.groupBy(*groups).agg(
+            F.percentile_approx("_v", F.array(*[F.lit(e) for e in edges]), 10 * buckets).alias("_bounds"),
+            F.count("*").alias("_n"))
+        # One row per group: a small table, broadcast to the value rows.
+        with_bounds = rows.join(F.broadcast(counts), groups, "inner")
+        bucketed = with_bounds.withColumn(
+            BUCKET, F.size(F.filter(F.col("_bounds"), lambda b: b <= F.col("_v")))).drop("_bounds", "_n")
+        counts = counts.drop("_bounds")
     ranked = running_totals(bucketed, groups, [F.col("_v")], {"_r": F.lit(1)})
-    targets = bounds.select(*groups, F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("_p"), "_n")
+    targets = counts.select(*groups, F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("_p"), "_n")
     pos = F.col("_p") * (F.col("_n") - 1)
     targets = targets.select(*groups, "_p", F.floor(pos).cast("long").alias("_lo"),
                              F.ceil(pos).cast("long").alias("_hi"), (pos - F.floor(pos)).alias("_frac"))
