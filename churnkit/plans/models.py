@@ -132,19 +132,28 @@ def model_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, "models", name)
 
 
-def fit_or_load(spark: SparkSession, name: str, make: Callable[[], object], settings: dict, df: DataFrame,
-                features: list[str], weight: str | None = None) -> PipelineModel:
-    """Fit ``make()`` on ``df`` and save it under ``name``, unless a model
-    saved there was fitted on identical rows with identical settings."""
-    path = model_path(spark, name)
+def fit_or_load_saved(spark: SparkSession, name: str, make: Callable[[], object], settings: dict,
+                      df: DataFrame, features: list[str],
+                      weight: str | None = None) -> tuple[PipelineModel, str]:
+    """Fit ``make()`` on ``df`` and save it, unless a model fitted on identical
+    rows with identical settings is already saved; returns the model and the
+    folder it is saved in (``models/<name>/<fingerprint>``), so models fitted
+    on different data keep their own folders."""
     digest = fingerprint(df.select(*features, LABEL, *([weight] if weight else [])), settings)
+    path = f"{model_path(spark, name)}/{digest[:16]}"
     if _exists(spark, f"{path}/features"):
         meta = storage.read_json(spark, f"{path}/features")
         if meta.get("fingerprint") == digest and meta.get("features") == features:
-            return load_model(spark, path)[0]
+            return load_model(spark, path)[0], path
     model = fit(make(), df, features, weight=weight)
     save_model(spark, model, path, {"fingerprint": digest, "settings": settings})
-    return model
+    return model, path
+
+
+def fit_or_load(spark: SparkSession, name: str, make: Callable[[], object], settings: dict, df: DataFrame,
+                features: list[str], weight: str | None = None) -> PipelineModel:
+    """:func:`fit_or_load_saved` without the folder."""
+    return fit_or_load_saved(spark, name, make, settings, df, features, weight)[0]
 
 
 def run_parallel(tasks: list[Callable[[], object]], workers: int = MAX_PARALLEL_FITS) -> list:

@@ -50,26 +50,27 @@ def train_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
     return models.score(model, scoring_rows(spark, root))
 
 
-def final_model(spark: SparkSession, root: str) -> PipelineModel:
-    """The released model: weighted boosted trees with the published settings."""
+def final_model(spark: SparkSession, root: str) -> tuple[PipelineModel, str]:
+    """The released model, weighted boosted trees with the published settings,
+    and the folder it is saved in with its feature list."""
     train = sampling.class_weights(training_rows(spark, root), weight=models.WEIGHT)
     settings = {**models.RELEASE_SETTINGS, "weighted": True}
-    return models.fit_or_load(spark, "release",
-                              lambda: models.boosted_trees(weighted=True, **models.RELEASE_SETTINGS),
-                              settings, train, FEATURES, weight=models.WEIGHT)
+    return models.fit_or_load_saved(spark, "release",
+                                    lambda: models.boosted_trees(weighted=True, **models.RELEASE_SETTINGS),
+                                    settings, train, FEATURES, weight=models.WEIGHT)
 
 
 def train_final_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit and save the released model, then score the test split with the reloaded copy."""
-    final_model(spark, root)
-    model, _ = models.load_model(spark, models.model_path(spark, "release"))
+    _, path = final_model(spark, root)
+    model, _ = models.load_model(spark, path)
     return models.score(model, scoring_rows(spark, root))
 
 
 def score_subscribers(spark: SparkSession, root: str) -> DataFrame:
     """Score the prepared test split with the saved released model and write the scores."""
-    final_model(spark, root)
-    model, _ = models.load_model(spark, models.model_path(spark, "release"))
+    _, path = final_model(spark, root)
+    model, _ = models.load_model(spark, path)
     scores = models.score(model, scoring_rows(spark, root))
     return storage.save_table(spark, scores, storage.table_location(spark, storage.dataset_key(root), "scores",
                                                                    "latest", "test"))
@@ -92,8 +93,8 @@ def churn_model_release(spark: SparkSession, root: str) -> DataFrame:
     """Prepare both splits, fit the released model, score both splits and report metrics per split."""
     train = prepared.build_training_table(spark, root)
     test = prepared.build_scoring_table(spark, root)
-    final_model(spark, root)
-    model, _ = models.load_model(spark, models.model_path(spark, "release"))
+    _, path = final_model(spark, root)
+    model, _ = models.load_model(spark, path)
     scored = []
     for split, table in (("train", train), ("test", test)):
         scores = models.score(model, table).withColumn("split", F.lit(split))
