@@ -8,10 +8,10 @@ ranks computed with bucketed running totals
 whole class.
 
 SMOTE finds exact k nearest minority neighbours without comparing all pairs:
-rows are projected on the widest feature; each row's k-th distance among its
-neighbours in projection order bounds its true k-NN radius r; since the
-projection never increases distances, every true neighbour lies within r of
-it on the projection, so a band join on projection buckets finds them all.
+rows are projected on their principal directions; each row's k-th distance
+among its neighbours in projection order bounds its true k-NN radius r; since
+a projection never increases distances, every true neighbour lies within r of
+it on each axis, so a join on grid cells of the top three axes finds them all.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,9 +99,28 @@ def _distance(a: str, b: str) -> Column:
                               F.lit(0.0), lambda acc, v: acc + v))
 
 
-def _widest_feature(df: DataFrame, features: list[str]) -> str:
-    spreads = df.agg(*[(F.max(f) - F.min(f)).alias(f) for f in features]).first()
-    return max(features, key=lambda f: (spreads[f] or 0.0, -features.index(f)))
+def principal_axes(df: DataFrame, features: list[str], count: int = 3) -> list[list[float]]:
+    """Unit vectors along the ``count`` directions of largest spread, largest first.
+
+    The covariance matrix comes from one aggregate pass (features^2 numbers
+    reach the driver).  Projecting on a unit vector never lengthens a
+    distance, so every axis bounds neighbour searches; the principal
+    directions separate the points best.
+    """
+    d = len(features)
+    pairs = [(i, j) for i in range(d) for j in range(i, d)]
+    row = df.agg(*[F.covar_pop(F.col(features[i]).cast("double"), F.col(features[j]).cast("double")).alias(f"c{i}_{j}")
+                   for i, j in pairs]).first()
+    cov = np.zeros((d, d))
+    for i, j in pairs:
+        value = row[f"c{i}_{j}"] or 0.0
+        cov[i, j] = cov[j, i] = value
+    _, vectors = np.linalg.eigh(cov)
+    axes = []
+    for a in range(1, min(count, d) + 1):
+        v = vectors[:, -a]
+        axes.append([float(x) for x in v / (np.linalg.norm(v) or 1.0)])
+    return axes
 
 
 def _projection_ranks(points: DataFrame) -> DataFrame:
@@ -137,29 +158,41 @@ def nearest_neighbours(points: DataFrame, features: list[str], k: int, exact: bo
     the neighbours are the nearest among ``candidates`` rows on each side in
     projection order.
     """
-    axis = _widest_feature(points, features)
-    pts = points.select(F.col(key).alias("_pid"), _vector(features).alias("_vec"), F.col(axis).cast("double").alias("_p"))
+    axes = principal_axes(points, features, 3)
+    projections = [sum((F.col(f).cast("double") * F.lit(w) for f, w in zip(features, axis)), F.lit(0.0))
+                   .alias(f"_p{a}") for a, axis in enumerate(axes)]
+    pts = (points.select(F.col(key).alias("_pid"), _vector(features).alias("_vec"), *projections)
+           .withColumn("_p", F.col("_p0")))
     ranked = _projection_ranks(pts)
     window = max(k, candidates if not exact else k)
     near = _top_k(_rank_window_candidates(ranked, window), k)
     if not exact:
         return ranked.join(near, "_pid", "inner").select("_pid", "_vec", "_r", "_nbrs")
-    # Band join: any y with |p_y - p_x| <= radius_x is a candidate; buckets of
-    # width w make it an equi-join on bucket ids.
+    # Grid join: a true neighbour y of x lies within radius_x of x on every
+    # axis, so x probes the grid cells of the box around it on the principal
+    # axes and only points in those cells are compared.  Cell widths are at
+    # least 1/16 of each axis's span, bounding the cells one point probes.
     # A hair of slack keeps a neighbour exactly on the boundary despite rounding.
     slack = F.col("_radius") * F.lit(1 + 1e-9) + F.lit(1e-12)
     bounded = ranked.join(near.select("_pid", slack.alias("_radius")), "_pid", "inner")
-    stats = bounded.agg(F.percentile_approx("_radius", 0.5).alias("med"), F.min("_p").alias("lo"),
-                        F.max("_p").alias("hi")).first()
-    span = (stats["hi"] or 0.0) - (stats["lo"] or 0.0)
-    width = max(stats["med"] or 0.0, span / 4096.0, 1e-9)
-    first = F.floor((F.col("_p") - F.col("_radius")) / F.lit(width)).cast("long")
-    last = F.floor((F.col("_p") + F.col("_radius")) / F.lit(width)).cast("long")
-    probes = bounded.select("_pid", "_vec", "_p", "_radius", F.explode(F.sequence(first, last)).alias(BUCKET))
-    others = ranked.select(F.floor(F.col("_p") / F.lit(width)).cast("long").alias(BUCKET),
-                           F.col("_pid").alias("_nid"), F.col("_vec").alias("_nvec"), F.col("_p").alias("_np"))
-    pairs = (probes.join(others, BUCKET, "inner")
-             .filter((F.col("_nid") != F.col("_pid")) & (F.abs(F.col("_np") - F.col("_p")) <= F.col("_radius")))
+    dims = range(len(axes))
+    stats = bounded.agg(F.percentile_approx("_radius", 0.5).alias("med"),
+                        *[e for a in dims for e in (F.min(f"_p{a}").alias(f"lo{a}"), F.max(f"_p{a}").alias(f"hi{a}"))]
+                        ).first()
+    widths = [max(stats["med"] or 0.0, ((stats[f"hi{a}"] or 0.0) - (stats[f"lo{a}"] or 0.0)) / 16.0, 1e-9)
+              for a in dims]
+    probes = bounded.select("_pid", "_vec", "_radius", *[f"_p{a}" for a in dims])
+    for a in dims:
+        first = F.floor((F.col(f"_p{a}") - F.col("_radius")) / F.lit(widths[a])).cast("long")
+        last = F.floor((F.col(f"_p{a}") + F.col("_radius")) / F.lit(widths[a])).cast("long")
+        probes = probes.select("*", F.explode(F.sequence(first, last)).alias(f"_c{a}"))
+    others = ranked.select(F.col("_pid").alias("_nid"), F.col("_vec").alias("_nvec"),
+                           *[F.col(f"_p{a}").alias(f"_np{a}") for a in dims],
+                           *[F.floor(F.col(f"_p{a}") / F.lit(widths[a])).cast("long").alias(f"_c{a}") for a in dims])
+    inside = F.col("_nid") != F.col("_pid")
+    for a in dims:
+        inside = inside & (F.abs(F.col(f"_np{a}") - F.col(f"_p{a}")) <= F.col("_radius"))
+    pairs = (probes.join(others, [f"_c{a}" for a in dims], "inner").filter(inside)
              .select("_pid", "_vec", "_nid", "_nvec"))
     exact_near = _top_k(pairs, k)
     return ranked.join(exact_near.select("_pid", "_nbrs"), "_pid", "inner").select("_pid", "_vec", "_r", "_nbrs")
