@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.sources.storage import save_table, scratch_location
+from churnkit.sources.storage import scratch_location
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -16,7 +16,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared work folder and read it back: later steps
     and retries after a lost executor start from storage."""
-    return save_table(spark, df, scratch_location(spark, "llm", name))
+    path = scratch_location(spark, "llm", name)
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)
 
 
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:

@@ -6,9 +6,12 @@ every corpus table, and returns a DataFrame over the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from churnkit.llm import exact, simhash, url_rules, vectors
+from churnkit.llm import bpe, exact, packing, simhash, url_rules, vectors
 from churnkit.llm.common import read_table
 
 # Sites by language: Spanish and part of the English pages of one site, and German ones of
@@ -17,6 +20,11 @@ URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.
              ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 
 
+def tokenizer_file(folder: str | None, name: str) -> str:
+    """A file of the tokenizer folder, which TOKENIZER_DIR names unless given."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def judge_urls(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page by the longest URL rule that fits it."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
@@ -36,3 +44,25 @@ def group_near_vectors(spark: SparkSession, root: str) -> DataFrame:
 def group_near_texts(spark: SparkSession, root: str) -> DataFrame:
     """Documents grouped by SimHash fingerprints over three-word shingles, two bits apart at most."""
     return simhash.near_duplicates(spark, read_table(spark, root, "documents"))
+
+
+def encode_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    vocabulary = bpe.read_vocabulary(spark, tokenizer_file(tokenizers, "byte_bpe_50k.tiktoken"))
+    encoded = bpe.encode_texts(read_table(spark, root, "documents"), vocabulary)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return bpe.decode_ids(encoded, vocabulary).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def pack_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Pieces of all documents, packed into sequences of 1024 tokens by source."""
+    return packed_pieces(spark, read_table(spark, root, "documents"), tokenizers)
+
+
+def packed_pieces(spark: SparkSession, documents: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    with open(tokenizer_file(tokenizers, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        model = file.read()
+    return packing.pack(spark, documents, model).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
