@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm import bpe, exact, packing, simhash, url_rules, vectors
-from churnkit.llm.common import read_table
+from churnkit.llm import bpe, chat, exact, packing, simhash, url_rules, vectors, warc
+from churnkit.llm.common import read_table, stage
 
 # Sites by language: Spanish and part of the English pages of one site, and German ones of
 # commercial hosts, are left out.
@@ -66,3 +66,19 @@ def packed_pieces(spark: SparkSession, documents: DataFrame, tokenizers: str | N
         model = file.read()
     return packing.pack(spark, documents, model).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to dictionary-compressed WARC files and list the records read back from them."""
+    files = warc.write_archives(spark, read_table(spark, root, "pages"), warc.new_folder(spark))
+    return warc.read_archives(files).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def format_conversations(spark: SparkSession, conversations: DataFrame) -> DataFrame:
+    """Format ``conversations`` for training and describe what is read back from the result."""
+    read = chat.read_formatted(chat.format_branches(spark, stage(spark, chat.chain_turns(conversations), "turns")))
+    whole = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        F.col("tree_id").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
+        exact.sha256_hex(whole).alias("turns_sha256"), F.length("loss_text").cast("long").alias("loss_chars"),
+        exact.sha256_hex(F.col("loss_text")).alias("loss_sha256"), "formatted_chars")
