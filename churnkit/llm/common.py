@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
+from churnkit.llm.tokens import text_slices
+from churnkit.operators.lookups import bounded_broadcast
 from churnkit.sources.storage import scratch_location
 
 
@@ -78,3 +85,35 @@ def star_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         label = new
     moved = label != np.arange(len(nodes))
     return nodes[moved], nodes[label[moved]]
+
+
+def map_texts(documents: DataFrame, compute: Callable[[list[str]], list], added: str,
+              carry: list[str] | None = None) -> DataFrame:
+    """``documents`` with the columns ``added`` (a schema) that ``compute`` derives from lists of texts.
+
+    ``carry`` names the columns to keep, by default all; one that clashes with an added column
+    gives way to it.  Null texts are passed as empty.
+    """
+    new = StructType.fromDDL(added)
+    kept = [f for f in documents.schema if (carry is None or f.name in carry) and f.name not in new.names]
+
+    def run(batches):
+        for batch, texts in text_slices(batches):
+            columns = [pa.array(v, to_arrow_type(f.dataType)) for v, f in zip(compute(texts), new)]
+            yield pa.RecordBatch.from_arrays([batch.column(f"c{i}") for i in range(len(kept))] + columns,
+                                             [f.name for f in kept] + new.names)
+
+    rows = documents.select(*(F.col(f"`{f.name}`").alias(f"c{i}") for i, f in enumerate(kept)), "text")
+    return rows.mapInArrow(run, StructType(kept + new.fields))
+
+
+def keep_documents(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``documents`` whose ``doc_id`` (null included) is among ``ids``; of repeated rows one stays."""
+    chosen = bounded_broadcast(ids.select(F.col("doc_id").alias("chosen")).distinct())
+    kept = documents.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi")
+    again = documents.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("again"))
+    if again.isEmpty():
+        return kept
+    repeats = F.col("doc_id").eqNullSafe(F.col("again"))
+    return kept.join(again, repeats, "left_anti").union(
+        kept.join(again, repeats, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm import bpe, chat, exact, packing, simhash, url_rules, vectors, warc
+from churnkit.llm import bpe, chat, exact, language, packing, quality, simhash, url_rules, vectors, warc
 from churnkit.llm.common import read_table, stage
 
 # Sites by language: Spanish and part of the English pages of one site, and German ones of
@@ -82,3 +82,21 @@ def format_conversations(spark: SparkSession, conversations: DataFrame) -> DataF
         F.col("tree_id").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
         exact.sha256_hex(whole).alias("turns_sha256"), F.length("loss_text").cast("long").alias("loss_chars"),
         exact.sha256_hex(F.col("loss_text")).alias("loss_sha256"), "formatted_chars")
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document; a fifth of them is held out from training."""
+    rows = read_table(spark, root, "documents").withColumn("held_out", _fold(5) == 0)
+    model = language.learn_language(rows.filter("not held_out"))
+    return language.identify_languages(rows, model, ["doc_id", "held_out"])
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document; a quarter of them is held out from training."""
+    rows = read_table(spark, root, "documents").withColumn("held_out", _fold(4) == 2)
+    model = quality.learn_quality(rows.filter("not held_out"), read_table(spark, root, "labels"))
+    return quality.score_quality(rows, model, carry=["doc_id", "held_out"])
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
