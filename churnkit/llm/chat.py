@@ -70,8 +70,12 @@ def best_branches(spark: SparkSession, messages: DataFrame, branches: int = 1) -
             .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= branches)
             .select("tree_id", F.col("message_id").alias("leaf_id"), "message_id", (F.col("steps") - 1).alias("depth")))
     for distance, jump in reversed([(2 ** i, jump) for i, jump in enumerate(jumps)]):
-        path = path.union(path.join(jump, ["tree_id", "message_id"]).select(
-            "tree_id", "leaf_id", F.col("up").alias("message_id"), F.col("depth") - distance))
+        # Each message stays and adds the one it jumps to, if any.
+        both = F.array(F.struct("message_id", "depth"),
+                       F.struct(F.col("up").alias("message_id"), (F.col("depth") - distance).alias("depth")))
+        path = (path.join(jump, ["tree_id", "message_id"], "left")
+                .select("tree_id", "leaf_id", F.explode(both).alias("at"))
+                .select("tree_id", "leaf_id", "at.message_id", "at.depth").filter("message_id is not null"))
     return path
 
 
