@@ -54,19 +54,21 @@ def best_branches(spark: SparkSession, messages: DataFrame, branches: int = 1) -
     leaves = node.select("tree_id", "message_id").join(
         node.select("tree_id", F.col("up").alias("message_id")), ["tree_id", "message_id"], "left_anti")
     jumps, longest = [], node.count()
-    while not node.filter("up is not null").isEmpty() and 2 ** len(jumps) <= longest:
-        jumps.append(node.filter("up is not null").select("tree_id", "message_id", "up"))
-        above = node.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("higher"),
-                            F.col("steps").alias("more"), F.col("total").alias("rest"))
-        node = stage(spark, node.join(above, ["tree_id", "up"], "left").select(
-            "tree_id", "message_id", F.col("higher").alias("up"),
-            (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
-            (F.col("total") + F.coalesce("rest", F.lit(0.0))).alias("total")), "reply-links")
+    # A message that has reached its root is done; only the others go on looking.
+    done, active = node.filter("up is null"), node.filter("up is not null")
+    while not active.isEmpty() and 2 ** len(jumps) <= longest:
+        jumps.append(active.select("tree_id", "message_id", "up"))
+        above = done.union(active).select(
+            "tree_id", F.col("message_id").alias("up"), F.col("up").alias("higher"),
+            F.col("steps").alias("more"), F.col("total").alias("rest"))
+        node = stage(spark, active.join(above, ["tree_id", "up"]).select(
+            "tree_id", "message_id", F.col("higher").alias("up"), (F.col("steps") + F.col("more")).alias("steps"),
+            (F.col("total") + F.col("rest")).alias("total")), "reply-links")
+        done, active = done.union(node.filter("up is null")), node.filter("up is not null")
 
     best = Window.partitionBy("tree_id").orderBy(F.desc(F.col("total") / F.col("steps")), F.desc("steps"), "message_id")
-    # What still looks further up answers itself in a circle and has no root.
-    depth = node.filter("up is null").select("tree_id", "message_id", "steps", "total")
-    path = (depth.join(leaves, ["tree_id", "message_id"], "left_semi")
+    # Messages that answer each other in a circle are never done and have no root.
+    path = (done.join(leaves, ["tree_id", "message_id"], "left_semi")
             .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= branches)
             .select("tree_id", F.col("message_id").alias("leaf_id"), "message_id", (F.col("steps") - 1).alias("depth")))
     for distance, jump in reversed([(2 ** i, jump) for i, jump in enumerate(jumps)]):
