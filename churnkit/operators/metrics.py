@@ -68,7 +68,7 @@ def approx_roc_auc(df: DataFrame, groups: list[str], label: str = LABEL, score:
     """
     labelled = df.filter(F.col(label).isNotNull()).select(*groups, label, score)
     while True:
-        binned = quantile_bucket(labelled, score, bins, rel_error=0.25 / bins)
+        binned = quantile_bucket(labelled, score, bins, rel_error=0.25 / bins, own_bounds=True)
         counts = binned.groupBy(*groups, BUCKET).agg(
             F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"),
             (F.min(score) < F.max(score)).alias("_mixed"))
@@ -84,7 +84,7 @@ def approx_roc_auc(df: DataFrame, groups: list[str], label: str = LABEL, score:
             F.coalesce(F.try_divide(F.col("_within"), 2.0 * pn), F.lit(0.0)).alias("_bound"),
             F.col("positives").cast("bigint"), F.col("negatives").cast("bigint")).cache()
         worst = result.agg(F.max("_bound")).first()[0] or 0.0
-        if worst <= max_error or bins >= 1 << 16:
+        if worst <= max_error:
             return result.drop("_bound")
         result.unpersist()
         bins *= 4

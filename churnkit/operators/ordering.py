@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import math
 
+import math
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,13 +33,17 @@ def hash_bucket(hash_col: Column, bits: int = HASH_BUCKET_BITS) -> Column:
     return F.shiftright(hash_col, 64 - bits) + F.lit(1 << (bits - 1))
 
 
-def quantile_bucket(df: DataFrame, col: str, buckets: int = 256, rel_error: float = 0.001) -> DataFrame:
+def quantile_bucket(df: DataFrame, col: str, buckets: int = 256, rel_error: float = 0.001,
+                    own_bounds: bool = False) -> DataFrame:
     """Add a bucket id monotone in ``col`` from approximate quantile boundaries.
 
-    Only the ``buckets - 1`` boundary values reach the driver.
+    Only the ``buckets - 1`` boundary values reach the driver.  With ``own_bounds``
+    each of them gets a bucket for itself, so that a frequent value shares it with no other.
     """
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(b for b in df.approxQuantile(col, probs, rel_error) if b is not None))
+    if own_bounds:
+        bounds = sorted({x for b in bounds for x in (b, math.nextafter(b, math.inf))})
     splits = [float("-inf"), *bounds, float("inf")]
     if len(splits) < 3:
         return df.withColumn(BUCKET, F.lit(0))
@@ -84,25 +90,30 @@ def hashed_rank(df: DataFrame, groups: list[str], key: str, seed: int, purpose:
     return ranked.withColumnRenamed("_rank_before", "_rank").drop("_h")
 
 
+def _tamed(column: str) -> Column:
+    value = F.col(column).cast("double")
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
 def wide_buckets(df: DataFrame, columns: list[str], buckets: int = 64, prefix: str = "_bk_") -> DataFrame:
     """Add ``<prefix><column>``: a bucket id monotone in each column.
 
-    Buckets split ``asinh(value)`` evenly between the column's extremes: one
-    min/max pass (2 x columns numbers reach the driver) and constant work per
-    row.  ``asinh`` compresses heavy tails so skewed measures still spread
+    Buckets split ``sign(value) * log(1 + |value|)`` evenly between the column's
+    extremes: one min/max pass (2 x columns numbers reach the driver) and constant
+    work per row.  The logarithm compresses heavy tails so skewed measures still spread
     over the buckets; the buckets only balance the work and never change a
     result, since each is ranked exactly.
     """
     stats = df.agg(*[e for c in columns for e in (
-        F.min(F.asinh(F.col(c).cast("double"))).alias(f"lo_{c}"),
-        F.max(F.asinh(F.col(c).cast("double"))).alias(f"hi_{c}"))]).first()
+        F.min(_tamed(c)).alias(f"lo_{c}"),
+        F.max(_tamed(c)).alias(f"hi_{c}"))]).first()
     cols = []
     for c in columns:
         lo, hi = stats[f"lo_{c}"], stats[f"hi_{c}"]
         if lo is None or hi is None or hi <= lo:
             cols.append(F.lit(0).alias(f"{prefix}{c}"))
             continue
-        scaled = (F.asinh(F.col(c).cast("double")) - F.lit(lo)) / F.lit(hi - lo) * F.lit(float(buckets))
+        scaled = (_tamed(c) - F.lit(lo)) / F.lit(hi - lo) * F.lit(float(buckets))
         cols.append(F.least(F.floor(scaled), F.lit(buckets - 1)).cast("int").alias(f"{prefix}{c}"))
     return df.select("*", *cols)
 

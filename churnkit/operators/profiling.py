@@ -36,9 +36,7 @@ def bucketed_unpivot(df: DataFrame, columns: list[str], keep: list[str], name: s
     narrow = df.select(*keep, *columns)
     # Unpivoting multiplies rows by the column count; spread a table held in
     # few partitions over every core first.
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if narrow.rdd.getNumPartitions() < cores:
-        narrow = narrow.repartition(cores)
+    narrow = narrow.hint("rebalance")
     wide = wide_buckets(narrow, columns)
     long = wide.select(*keep, F.inline(F.array(*[
         F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias("value"), F.col(f"_bk_{c}").alias("bucket"))

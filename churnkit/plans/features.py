@@ -78,30 +78,18 @@ def assemble(cleaned: DataFrame, blocks: FeatureBlocks, features: list[str]) ->
     return joined.select(ID, LABEL, *[F.col(f).cast("double").alias(f) for f in features]).fillna(0.0, subset=features)
 
 
-# Tables built in this process, by (application, raw folder, split, features, output folder).
-_BUILT: dict[tuple, DataFrame] = {}
-
-
 def build_feature_table(spark: SparkSession, root: str, split: str, features: list[str] | None = None,
-                        out_dir: str | None = None, refresh: bool = False) -> DataFrame:
-    """Prepare one split as a model-ready table, written under ``out_dir`` and read back.
-
-    The table is written once per session: a later call with the same
-    arguments returns the table already written instead of overwriting files
-    that DataFrames from the first call may still read.  ``refresh`` rebuilds
-    it (DataFrames from earlier builds must not be used afterwards).  A new
-    session rebuilds and replaces the earlier output.
+                        out_dir: str | None = None) -> DataFrame:
+    """Prepare one split as a model-ready table, written and read back.
+
+    Every call builds the table from the rows as they are now.  With ``out_dir`` it replaces
+    what an earlier call wrote there, and DataFrames from that call must not be used afterwards;
+    without it each call writes to a folder of its own.
     """
     features = list(features or RELEASE_FEATURES)
-    out_dir = out_dir or storage.table_location(spark, storage.dataset_key(root), split)
-    key = (spark.sparkContext.applicationId, root.rstrip("/"), split, tuple(features), out_dir)
-    if not refresh and key in _BUILT:
-        return _BUILT[key]
+    out_dir = out_dir or storage.scratch_location(spark, "prepared", split)
     raw, blocks = build_blocks(spark, root, split, out_dir)
-    cleaned = cleaning.clean_subscribers(raw)
-    table = assemble(cleaned, blocks, features)
-    _BUILT[key] = storage.save_table(spark, table, f"{out_dir}/features")
-    return _BUILT[key]
+    return storage.save_table(spark, assemble(cleaning.clean_subscribers(raw), blocks, features), f"{out_dir}/features")
 
 
 def build_training_table(spark: SparkSession, root: str, features: list[str] | None = None,

@@ -12,8 +12,8 @@ fits from a small thread pool: each fit is a chain of small Spark jobs, and
 running a few chains side by side keeps the cluster busy.
 
 ``fit_or_load`` keeps a model with a fingerprint of its training rows and
-settings; a later call with identical rows and settings loads it instead of
-fitting again.
+settings; jobs that use a model load it if rows and settings are the same, and
+jobs whose purpose is the fit pass ``fresh``.
 """
 
 from __future__ import annotations
@@ -134,14 +134,14 @@ def model_path(spark: SparkSession, name: str) -> str:
 
 def fit_or_load_saved(spark: SparkSession, name: str, make: Callable[[], object], settings: dict,
                       df: DataFrame, features: list[str],
-                      weight: str | None = None) -> tuple[PipelineModel, str]:
+                      weight: str | None = None, fresh: bool = False) -> tuple[PipelineModel, str]:
     """Fit ``make()`` on ``df`` and save it, unless a model fitted on identical
     rows with identical settings is already saved; returns the model and the
     folder it is saved in (``models/<name>/<fingerprint>``), so models fitted
-    on different data keep their own folders."""
+    on different data keep their own folders.  ``fresh`` fits in any case."""
     digest = fingerprint(df.select(*features, LABEL, *([weight] if weight else [])), settings)
     path = f"{model_path(spark, name)}/{digest[:16]}"
-    if _exists(spark, f"{path}/features"):
+    if not fresh and _exists(spark, f"{path}/features"):
         meta = storage.read_json(spark, f"{path}/features")
         if meta.get("fingerprint") == digest and meta.get("features") == features:
             return load_model(spark, path)[0], path
@@ -151,9 +151,9 @@ def fit_or_load_saved(spark: SparkSession, name: str, make: Callable[[], object]
 
 
 def fit_or_load(spark: SparkSession, name: str, make: Callable[[], object], settings: dict, df: DataFrame,
-                features: list[str], weight: str | None = None) -> PipelineModel:
+                features: list[str], weight: str | None = None, fresh: bool = False) -> PipelineModel:
     """:func:`fit_or_load_saved` without the folder."""
-    return fit_or_load_saved(spark, name, make, settings, df, features, weight)[0]
+    return fit_or_load_saved(spark, name, make, settings, df, features, weight, fresh)[0]
 
 
 def run_parallel(tasks: list[Callable[[], object]], workers: int = MAX_PARALLEL_FITS) -> list:

@@ -38,31 +38,31 @@ def scoring_rows(spark: SparkSession, root: str) -> DataFrame:
 
 # --- single models ---------------------------------------------------------------
 
-def boosted_trees_model(spark: SparkSession, train: DataFrame) -> PipelineModel:
+def boosted_trees_model(spark: SparkSession, train: DataFrame, fresh: bool = False) -> PipelineModel:
     return models.fit_or_load(spark, "boosted_trees", lambda: models.boosted_trees(**models.BASIC_SETTINGS),
-                              models.BASIC_SETTINGS, train, FEATURES)
+                              models.BASIC_SETTINGS, train, FEATURES, fresh=fresh)
 
 
 def train_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
     """Boosted trees (100 trees, depth 5, rate 0.1) fitted on the training
     table, saved with their feature list, scoring the test split."""
-    model = boosted_trees_model(spark, training_rows(spark, root))
+    model = boosted_trees_model(spark, training_rows(spark, root), fresh=True)
     return models.score(model, scoring_rows(spark, root))
 
 
-def final_model(spark: SparkSession, root: str) -> tuple[PipelineModel, str]:
+def final_model(spark: SparkSession, root: str, fresh: bool = False) -> tuple[PipelineModel, str]:
     """The released model, weighted boosted trees with the published settings,
     and the folder it is saved in with its feature list."""
     train = sampling.class_weights(training_rows(spark, root), weight=models.WEIGHT)
     settings = {**models.RELEASE_SETTINGS, "weighted": True}
     return models.fit_or_load_saved(spark, "release",
                                     lambda: models.boosted_trees(weighted=True, **models.RELEASE_SETTINGS),
-                                    settings, train, FEATURES, weight=models.WEIGHT)
+                                    settings, train, FEATURES, weight=models.WEIGHT, fresh=fresh)
 
 
 def train_final_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit and save the released model, then score the test split with the reloaded copy."""
-    _, path = final_model(spark, root)
+    _, path = final_model(spark, root, fresh=True)
     model, _ = models.load_model(spark, path)
     return models.score(model, scoring_rows(spark, root))
 
@@ -125,7 +125,7 @@ def train_random_forest(spark: SparkSession, root: str) -> DataFrame:
     settings = {"numTrees": 200, "maxDepth": 12, "featureSubsetStrategy": "sqrt", "minInstancesPerNode": 5,
                 "seed": 42}
     model = models.fit_or_load(spark, "random_forest", lambda: models.random_forest(**settings), settings,
-                               training_rows(spark, root), FEATURES)
+                               training_rows(spark, root), FEATURES, fresh=True)
     return models.score(model, scoring_rows(spark, root))
 
 
@@ -142,7 +142,7 @@ def soft_vote(spark: SparkSession, root: str) -> DataFrame:
     train = training_rows(spark, root)
     fitted = models.run_parallel([
         (lambda i=i, s=s: models.fit_or_load(spark, f"soft_vote_{i}", lambda: models.boosted_trees(**s), s,
-                                             train, FEATURES))
+                                             train, FEATURES, fresh=True))
         for i, s in enumerate(SOFT_VOTE_MEMBERS, start=1)], models.cpu_workers())
     # One assembled vector, then each member's tree model adds its own probability column.
     test = scoring_rows(spark, root)
@@ -158,20 +158,23 @@ def soft_vote(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_early_stopping(spark: SparkSession, root: str) -> DataFrame:
-    """Boosted trees (up to 350, rate 0.05, depth 5) that stop when the holdout
-    part of a stratified split stops improving; AUC on that part and on test."""
+    """Boosted trees (up to 350, rate 0.05, depth 5), cut after the tree with the least loss
+    on the holdout part of a stratified split; AUC on that part and on test."""
     split = sampling.stratified_split(training_rows(spark, root), 0.2, seed=42)
     split = storage.save_table(spark, split, storage.scratch_location(spark, "early_stopping", "split"))
-    data = split.withColumn("_is_validation", F.col("part") == "holdout")
-    gbt = GBTClassifier(featuresCol=models.FEATURES_COL, labelCol=models.ML_LABEL, maxIter=350, stepSize=0.05,
-                        maxDepth=5, seed=42, validationIndicatorCol="_is_validation")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol=models.FEATURES_COL)
-    inputs = data.select(*[F.col(f).cast("double").alias(f) for f in FEATURES],
-                         F.col(LABEL).cast("double").alias(models.ML_LABEL), "_is_validation")
-    model = Pipeline(stages=[assembler, gbt]).fit(inputs)
+    inputs = assembler.transform(split.select(
+        "part", *[F.col(f).cast("double").alias(f) for f in FEATURES], F.col(LABEL).cast("double").alias(models.ML_LABEL)))
+    fit_rows, held_rows = inputs.filter("part <> 'holdout'"), inputs.filter("part = 'holdout'")
+    gbt = GBTClassifier(featuresCol=models.FEATURES_COL, labelCol=models.ML_LABEL, maxIter=350, stepSize=0.05,
+                        maxDepth=5, seed=42)
+    losses = gbt.fit(fit_rows).evaluateEachIteration(held_rows)
+    # The same seed grows the same trees, so the second fit is the best prefix of the first.
+    best = gbt.copy({gbt.maxIter: losses.index(min(losses)) + 1}).fit(fit_rows)
+    model = PipelineModel(stages=[assembler, best])
     models.save_model(spark, model, models.model_path(spark, "early_stopping"))
     trees = model.stages[-1].getNumTrees
-    validation = models.score(model, data.filter(F.col("part") == "holdout")).withColumn("part", F.lit("validation"))
+    validation = models.score(model, split.filter(F.col("part") == "holdout")).withColumn("part", F.lit("validation"))
     test = models.score(model, scoring_rows(spark, root)).withColumn("part", F.lit("test"))
     aucs = metrics.roc_auc(validation.unionByName(test).withColumnRenamed("probability", "score"), ["part"])
     return aucs.agg(F.lit(trees).cast("int").alias("trees_used"),
@@ -185,10 +188,10 @@ CV_SETTINGS = {"maxIter": 100, "maxDepth": 5, "stepSize": 0.1, "seed": 42}
 
 
 def cross_validation_runs(spark: SparkSession, root: str, k: int = 5, seed: int = 42,
-                          rebalance_size: float = 1.0) -> list[tuple[str, PipelineModel, DataFrame]]:
+                          rebalance_size: float = 1.0, fresh: bool = False) -> list[tuple[str, PipelineModel, DataFrame]]:
     """Fit the six runs: one per fold on the other folds (rebalanced inside
-    them only) and a holdout run on all training rows, evaluated on the test
-    split.  Returns (run, model, evaluation rows)."""
+    them only) and a holdout run on all training rows as they are, evaluated on
+    the test split.  Returns (run, model, evaluation rows)."""
     rows = training_rows(spark, root)
     scratch = storage.scratch_location(spark, "cv")
     folds = storage.save_table(spark, sampling.kfold_assign(rows, k, seed), f"{scratch}/folds")
@@ -196,13 +199,12 @@ def cross_validation_runs(spark: SparkSession, root: str, k: int = 5, seed: int
     for fold in range(k):
         fit_rows = sampling.rebalance(folds.filter(F.col("fold") != fold), FEATURES, rebalance_size, seed=seed)
         plans.append((f"fold_{fold}", fit_rows, folds.filter(F.col("fold") == fold)))
-    holdout_rows = sampling.rebalance(rows, FEATURES, rebalance_size, seed=seed)
-    plans.append(("holdout", holdout_rows, scoring_rows(spark, root).filter(F.col(LABEL).isNotNull())))
+    plans.append(("holdout", rows, scoring_rows(spark, root).filter(F.col(LABEL).isNotNull())))
 
     def fit_run(name: str, fit_rows: DataFrame):
         table = storage.save_table(spark, fit_rows, f"{scratch}/{name}/rows")
         return models.fit_or_load(spark, f"cv_{name}", lambda: models.boosted_trees(**CV_SETTINGS),
-                                  CV_SETTINGS, table, FEATURES)
+                                  CV_SETTINGS, table, FEATURES, fresh=fresh)
 
     fitted = models.run_parallel([(lambda n=n, r=r: fit_run(n, r)) for n, r, _ in plans], models.cpu_workers())
     return [(name, model, evaluation) for (name, _, evaluation), model in zip(plans, fitted)]
@@ -210,7 +212,7 @@ def cross_validation_runs(spark: SparkSession, root: str, k: int = 5, seed: int
 
 def cross_validate(spark: SparkSession, root: str) -> DataFrame:
     """AUC and F1 of each of the six cross-validation runs."""
-    runs = cross_validation_runs(spark, root)
+    runs = cross_validation_runs(spark, root, fresh=True)
     scored = None
     for name, model, evaluation in runs:
         part = models.score(model, evaluation).withColumn("run", F.lit(name))

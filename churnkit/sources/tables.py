@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,15 +82,9 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def _footer_names(path: str) -> list[str]:
-    """Column names from the Parquet footer of the first data file."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    import glob
-    import os
-    if os.path.isdir(local):
-        files = sorted(glob.glob(os.path.join(local, "**", "*.parquet"), recursive=True))
-        local = files[0]
-    return list(pq.read_schema(local).names)
+def _column_names(spark: SparkSession, path: str) -> list[str]:
+    """Column names over all data files of a table, wherever Spark can read it."""
+    return spark.read.option("mergeSchema", "true").parquet(path).columns
 
 
 def subscribers_schema(names: list[str]) -> T.StructType:
@@ -124,7 +117,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema; float NaN becomes null."""
     path = table_path(root, name)
     if name == "subscribers":
-        schema = subscribers_schema(_footer_names(path))
+        schema = subscribers_schema(_column_names(spark, path))
     else:
         schema = FIXED_SCHEMAS[name]
     return nan_to_null(spark.read.schema(schema).parquet(path))

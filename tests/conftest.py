@@ -6,16 +6,11 @@ import os
 import sys
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ["subscribers", "contacts", "app_usage", "sender_categories", "category_topics", "app_sets",
-          "column_notes"]
-
-
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -34,11 +29,3 @@ def spark() -> SparkSession:
     if not (sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="churnkit-tests-"))
     yield session
-
-
-def duck_views(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con

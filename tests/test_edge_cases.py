@@ -235,3 +235,18 @@ def test_rating_needs_every_run(spark):
                                 "run string, feature string, importance double")
     out = selection.fold_importance_rating(imp, ["r1", "r2"]).collect()
     assert [(r["feature"], round(r["rating"], 6), r["rank"]) for r in out] == [("x", 0.4, 1)]
+
+
+def test_quantiles_of_large_negative_values(spark):
+    from churnkit.operators.ordering import wide_buckets
+    rows = spark.range(2001).select((-6e7 + F.col("id") * 25_000.0).alias("x"))
+    buckets = [r[0] for r in wide_buckets(rows, ["x"]).orderBy("x").select("_bk_x").collect()]
+    assert buckets == sorted(buckets) and len(set(buckets)) > 10
+
+
+def test_binned_auc_keeps_its_bound_with_a_dominant_score(spark):
+    from churnkit.operators import metrics
+    rows = spark.range(4000).selectExpr("'a' as part", "cast(id % 3 = 0 as int) as target",
+                                        "if(id % 2 = 0, 0.5, id / 4000) as score")
+    exact = metrics.roc_auc(rows, ["part"]).first()["auc"]
+    assert abs(metrics.approx_roc_auc(rows, ["part"], bins=16).first()["auc"] - exact) <= 0.005
