@@ -157,7 +157,7 @@ def fit_language(texts: list[str], labels: list[str], seed: int = 7) -> Language
     code, types = pd.factorize(words)
     counts = np.zeros((len(types), len(languages)))
     np.add.at(counts, (code, owner), 1)
-    typical = (counts.sum(1) >= LEXICON_COUNT) & (counts.max(1) >= LEXICON_SHARE * counts.sum(1))
+    typical = (counts.sum(1) >= LEXICON_COUNT) & (counts.max(1, initial=0) >= LEXICON_SHARE * counts.sum(1))
     typical = np.flatnonzero(typical)[np.argsort(-counts.sum(1)[typical], kind="stable")][:LEXICON_WORDS]
     model = LanguageModel(languages, {types[i]: int(counts[i].argmax()) for i in typical},
                           np.zeros((BUCKETS + len(languages), len(languages))), np.zeros((len(languages),) * 2))
