@@ -11,8 +11,10 @@ from __future__ import annotations
 import base64
 from array import array
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from hashlib import sha256
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -28,6 +30,7 @@ WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
          r"| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 WORD_END = -1               # stands between the words of a row
 GONE = -2                   # the right half of a merged pair
+DECODED_AT_ONCE = 100       # texts
 
 
 @dataclass(eq=False)
@@ -38,6 +41,10 @@ class Vocabulary:
     pairs: dict[int, tuple[int, int]]
     whole: dict[bytes, int]         # tokens that no pair leads to: only a whole word becomes one
 
+    def spellings(self) -> pa.Array:
+        """The bytes of every id, in the order of ids."""
+        return pa.array([self.tokens.get(i, b"") for i in range(max(self.tokens) + 1)], pa.binary())
+
 
 def read_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
     """Read a file of base64 tokens and ranks, and recover each token's pair from the ranks."""
@@ -149,16 +156,49 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
 
+def _spelled(ids: pa.ListArray, words: pa.Array) -> pa.Array:
+    """For each list of ``ids`` the ``words`` of its ids, one behind the other."""
+    ends = ids.offsets.to_numpy()
+    flat = words.take(ids.values[ends[0]:ends[-1]])
+    places = np.frombuffer(flat.buffers()[1], np.int32)[ends - ends[0]]
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(places), flat.buffers()[2]])
+
+
+def _lists_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(i, DECODED_AT_ONCE) for batch in batches for i in range(0, batch.num_rows, DECODED_AT_ONCE))
+
+
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``encoded`` (``doc_id``, ``ids``) with the bytes that the ids stand for, as ``decoded``."""
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def decode(batches):
-        token = shared.value.tokens.__getitem__
-        for whole in batches:
-            for batch in (whole.slice(i, 500) for i in range(0, whole.num_rows, 500)):
-                decoded = [b"".join(map(token, ids or ())) for ids in batch.column("ids").to_pylist()]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(
-                    decoded, pa.binary())], ["doc_id", "ids", "decoded"])
+        tokens = shared.value.spellings()
+        for batch in _lists_at_once(batches):
+            yield pa.RecordBatch.from_arrays([*batch.columns, _spelled(batch.column("ids"), tokens)],
+                                             ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
+
+
+def round_trip_digests(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Digests that tell whether two encodings agree and whether they decode to the same text.
+
+    Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids, joined by spaces)
+    and ``decoded_sha256`` (of the decoded bytes) for every row of ``encoded``.
+    """
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def digest(batches):
+        tokens = shared.value.spellings()
+        numbers = pa.array([b"%d " % i for i in range(len(tokens))], pa.binary())
+        for batch in _lists_at_once(batches):
+            ids = batch.column("ids")
+            listed = [sha256(memoryview(x.as_buffer())[:-1]).hexdigest() for x in _spelled(ids, numbers)]
+            decoded = [sha256(x.as_buffer()).hexdigest() for x in _spelled(ids, tokens)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(np.diff(ids.offsets.to_numpy()), pa.int64()), pa.array(listed),
+                 pa.array(decoded)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return encoded.select("doc_id", "ids").mapInArrow(
+        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -50,10 +50,7 @@ def encode_documents(spark: SparkSession, root: str, tokenizers: str | None = No
     """Digests of every document's token ids and of the text decoded from them."""
     vocabulary = bpe.read_vocabulary(spark, tokenizer_file(tokenizers, "byte_bpe_50k.tiktoken"))
     encoded = bpe.encode_texts(read_table(spark, root, "documents"), vocabulary)
-    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return bpe.decode_ids(encoded, vocabulary).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.round_trip_digests(encoded, vocabulary)
 
 
 def pack_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:

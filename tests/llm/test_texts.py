@@ -21,7 +21,8 @@ LONG = "alpha beta gamma " * 3000
 # Nulls, blanks, repeated rows and texts, one id with two texts, marks of other languages, a long text.
 ROWS = [(1, "One  two three", "a"), (2, "One two\tthree", "a"), (3, None, None), (4, "", "b"), (5, " \n", "b"),
         (6, "it's <|endoftext|> l'été 漢字 \x1c ½", "b"), (7, LONG, "a"), (8, LONG + "delta", "a"),
-        (2, "One two\tthree", "a"), (9, "same id", "c"), (9, "other text", "c"), (None, "no id", "c")]
+        (2, "One two\tthree", "a"), (9, "same id", "c"), (9, "other text", "c"), (None, "no id", "c"),
+        (10, "wide" + " " * 3000 + "gap", "a")]
 
 
 @pytest.fixture(scope="module")
@@ -85,9 +86,13 @@ def test_tokens_equal_those_of_tiktoken(spark, documents):
     vocabulary = bpe.read_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     reference = tiktoken.Encoding("own", pat_str=bpe.WORDS, special_tokens={},
                                   mergeable_ranks={t: i for i, t in vocabulary.tokens.items()})
-    rows = bpe.decode_ids(bpe.encode_texts(documents, vocabulary), vocabulary).collect()
-    assert sorted(str(r.ids) for r in rows) == sorted(str(reference.encode_ordinary(t or "")) for _, t, _ in ROWS)
-    assert sorted(bytes(r.decoded) for r in rows) == sorted((t or "").encode() for _, t, _ in ROWS)
+    encoded = bpe.encode_texts(documents, vocabulary)
+    rows = bpe.decode_ids(encoded, vocabulary).collect()
+    want = [(reference.encode_ordinary(t or ""), (t or "").encode()) for _, t, _ in ROWS]
+    assert sorted((r.ids, bytes(r.decoded)) for r in rows) == sorted(want)
+    digests = {(r.n_tokens, r.ids_sha256, r.decoded_sha256) for r in bpe.round_trip_digests(encoded, vocabulary).collect()}
+    assert digests == {(len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
+                        hashlib.sha256(text).hexdigest()) for ids, text in want}
 
 
 def test_packing_places_every_token_once(spark, documents):
