@@ -59,9 +59,8 @@ def pack_documents(spark: SparkSession, root: str, tokenizers: str | None = None
 
 
 def packed_pieces(spark: SparkSession, documents: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    with open(tokenizer_file(tokenizers, "byte_bpe_50k.json"), encoding="utf-8") as file:
-        model = file.read()
-    return packing.pack(spark, documents, model).select(
+    vocabulary = bpe.read_vocabulary(spark, tokenizer_file(tokenizers, "byte_bpe_50k.tiktoken"))
+    return packing.pack(spark, documents, vocabulary).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

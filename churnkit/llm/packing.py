@@ -10,16 +10,18 @@ for another.  The stream has no gaps: only its last sequence is padded.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from churnkit.llm import bpe
 from churnkit.llm.common import stage
 from churnkit.llm.tokens import ChunkEncoder, text_slices
 from churnkit.operators.lookups import bounded_broadcast
@@ -27,32 +29,46 @@ from churnkit.operators.lookups import bounded_broadcast
 END = 0                     # id that closes every document
 RUN = 256                   # tokens a queue serves at a time
 MOST_QUEUES = 256           # the largest sources have a queue each, all others share one
+LONG_SPACE = re.compile(r"\s{1000}")
 UNIT = 1 << 16              # quotas are whole numbers of 1/UNIT tokens
 
 
-@lru_cache(maxsize=1)
-def _encoder(model: str) -> ChunkEncoder:
-    tokenizer = Tokenizer.from_str(model)
-    tokenizer.encode_special_tokens = True      # their strings in a text are ordinary text
+class TextEncoder:
+    """Encode whole texts natively.
+
+    The native split runs out of stack on very long white space, so texts with such a
+    run are encoded by merge replay, which gives the same ids.
+    """
 
-    def encode(chunks: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in
-                tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+    def __init__(self, vocabulary: bpe.Vocabulary):
+        ranks = {token: rank for rank, token in vocabulary.tokens.items()}
+        self.native = tiktoken.Encoding("packing", pat_str=bpe.WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.replay = ChunkEncoder(bpe.MergeReplay(vocabulary).encode)
 
-    return ChunkEncoder(encode)
+    def encode(self, text: str) -> bytes:
+        """The ids of ``text`` as unsigned 32-bit numbers; marks of special tokens are ordinary text."""
+        if LONG_SPACE.search(text):
+            return self.replay.encode([text])[0]
+        return self.native.encode_to_numpy(text).astype("<u4", copy=False).tobytes()
+
+
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: bpe.Vocabulary) -> TextEncoder:
+    return TextEncoder(vocabulary)
 
 
-def tokenise(documents: DataFrame, tokenizer: str) -> DataFrame:
+def tokenise(documents: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     """``doc_id``, ``ids`` (bytes of unsigned 32-bit ids, closed by END) and the document's place.
 
     ``task`` and ``start`` say how many tokens of the same ``source`` the task had before.
     """
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
     end = np.array([END], "<u4").tobytes()
 
     def encode(batches):
-        encoder, task, served = _encoder(tokenizer), TaskContext.get().partitionId(), {}
+        encoder, task, served = _encoder(shared.value), TaskContext.get().partitionId(), {}
         for batch, texts in text_slices(batches):
-            ids, starts = [x + end for x in encoder.encode(texts)], []
+            ids, starts = [encoder.encode(t) + end for t in texts], []
             for source, x in zip(batch.column("source").to_pylist(), ids):
                 starts.append(served.get(source, 0))
                 served[source] = starts[-1] + len(x) // 4
@@ -126,18 +142,18 @@ def cut(mixture: Mixture, queue: np.ndarray, start: np.ndarray, tokens: np.ndarr
                          "sequence_id": sequence[first], "offset": low[first] - sequence[first] * length})
 
 
-def pack(spark: SparkSession, documents: DataFrame, tokenizer: str, length: int = 1024,
+def pack(spark: SparkSession, documents: DataFrame, vocabulary: bpe.Vocabulary, length: int = 1024,
          shares: dict[str, float] | None = None) -> DataFrame:
     """Pack all ``documents`` (``doc_id``, ``text``, ``source``) into sequences of ``length`` tokens.
 
-    ``tokenizer`` is the JSON text of a byte-level BPE tokenizer.  ``shares`` gives the wanted
+    ``shares`` gives the wanted
     proportion of sources in each window; sources that it leaves out share the rest by their size,
     and without it all take part by their size.  Returns one row for each piece: ``doc_id``,
     ``start``, ``length``, ``ids`` (unsigned 32-bit, little-endian), ``doc_tokens``,
     ``sequence_id`` and ``offset``.  A null or empty text is the closing id alone, a null source
     counts as an empty one, repeated rows are packed each; other columns are ignored.
     """
-    rows = stage(spark, tokenise(documents, tokenizer), "packing-tokens")
+    rows = stage(spark, tokenise(documents, vocabulary), "packing-tokens")
     parts = stage(spark, rows.groupBy("source", "task").agg(F.sum("tokens").alias("tokens")), "packing-parts")
     sources = parts.groupBy("source").agg(F.sum("tokens").alias("tokens"))
     # At most MOST_QUEUES rows; the last queue takes all other sources.

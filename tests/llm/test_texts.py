@@ -96,21 +96,21 @@ def test_tokens_equal_those_of_tiktoken(spark, documents):
 
 
 def test_packing_places_every_token_once(spark, documents):
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        model = file.read()
-    tokenizer = Tokenizer.from_str(model)
+    folder = os.environ["TOKENIZER_DIR"]
+    vocabulary = bpe.read_vocabulary(spark, os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
     for shares in (None, {"b": 0.5}):
-        pieces = packing.pack(spark, documents, model, 128, shares).collect()
+        pieces = packing.pack(spark, documents, vocabulary, 128, shares).collect()
         places = sorted((p.sequence_id, p.offset, p.length) for p in pieces)
         ends = np.cumsum([p[2] for p in places])
         assert [s * 128 + o for s, o, _ in places] == [0, *ends[:-1]]
-        texts = {i: t for i, t, _ in ROWS if i in (1, 6, 7, 8)}
+        texts = {i: t for i, t, _ in ROWS if i in (1, 6, 7, 8, 10)}
         for i, text in texts.items():
             own = sorted((p.start, bytes(p.ids)) for p in pieces if p.doc_id == i)
             ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4").tobytes()
             assert b"".join(x for _, x in own) == ids and zlib.crc32(ids)
-    assert packing.pack(spark, documents.filter("false"), model).count() == 0
+    assert packing.pack(spark, documents.filter("false"), vocabulary).count() == 0
 
 
 def test_forward_backward_over_blocks():
