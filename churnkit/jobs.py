@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 
 from churnkit.functions import periods
 from churnkit.functions.expressions import numeric_columns
-from churnkit.operators import apps, cleaning, integrity, lookups, metrics, profiling, ranking, sampling
+from churnkit.operators import apps, cleaning, integrity, lookups, metrics, profiling, ranking, sampling, upkeep
 from churnkit.operators import contacts as contact_ops
 from churnkit.plans import features
 from churnkit.sources import storage
@@ -456,6 +456,31 @@ def _labelled_train(spark: SparkSession, root: str) -> DataFrame:
     return _subscribers(spark, root, "train").filter(F.col(LABEL).isNotNull()).select(ID, LABEL)
 
 
+def contact_partner_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct counterparties per subscriber and topic."""
+    return contact_ops.partner_counts(read_table(spark, root, "contacts"), *_taxonomy(spark, root))
+
+
+def taxonomy_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Counterparties that the sender taxonomy misses, with traffic and a suggested category."""
+    return upkeep.taxonomy_gaps(read_table(spark, root, "contacts"), read_table(spark, root, "sender_categories"))
+
+
+def top_app_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Usage totals per subscriber over the top applications, with the churn label."""
+    return apps.top_app_totals(*(read_table(spark, root, t) for t in ("app_usage", "app_sets", "subscribers")))
+
+
+def find_suspicious_apps(spark: SparkSession, root: str) -> DataFrame:
+    """Leading applications with their share per class; the suspicious ones are saved as an application set."""
+    train = read_table(spark, root, "subscribers").filter(F.col(SPLIT) == "train")
+    key = storage.dataset_key(root)
+    found = storage.save_table(spark, upkeep.suspicious_apps(spark, read_table(spark, root, "app_usage"), train),
+                               storage.table_location(spark, "app_shares", key))
+    storage.write_table(upkeep.as_item_set(found), storage.table_location(spark, "suspicious_apps", key))
+    return found
+
+
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
     """Seeded, class-proportional 80/20 split of the labelled training subscribers."""
     return sampling.stratified_split(_labelled_train(spark, root), 0.2, seed=42)

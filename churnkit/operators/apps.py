@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.functions.expressions import safe_share, sum_or_zero, sum_where
-from churnkit.operators.lookups import attach_label, flag_sets
+from churnkit.operators.lookups import attach_label, bounded_broadcast, flag_sets
 from churnkit.sources.tables import APP_MEASURES, ID, LABEL
 
 SUSPICIOUS = "suspicious"
@@ -92,6 +92,13 @@ def entity_totals(app_usage: DataFrame, subscribers: DataFrame,
     return labelled.select(ID, LABEL, *measures)
 
 
+def top_app_totals(app_usage: DataFrame, app_sets: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """:func:`entity_totals` over the top applications only; subscribers who use none have no row."""
+    top = bounded_broadcast(app_sets.filter(F.col("set_name") == TOP)
+                            .select(F.col("application").alias("Application")).distinct())
+    return entity_totals(app_usage.join(top, "Application", "left_semi"), subscribers)
+
+
 def _sets_sql() -> str:
     return """sets AS (
   SELECT application,
@@ -145,13 +152,19 @@ SELECT abon_id,
        {_sum_sql(None, 'MAX_of_day_cnt')} AS MAX_of_day_cnt_sum
 FROM flagged GROUP BY abon_id"""
 
-ENTITY_TOTALS_SQL = f"""
+
+def _totals_sql(condition: str) -> str:
+    return f"""
 WITH sums AS (
   SELECT abon_id, {', '.join(f'{_sum_sql(None, m)} AS {m}' for m in APP_MEASURES)}
-  FROM app_usage GROUP BY abon_id)
+  FROM app_usage WHERE {condition} GROUP BY abon_id)
 SELECT abon_id, s.target, {', '.join(APP_MEASURES)}
 FROM sums LEFT JOIN subscribers s USING (abon_id)"""
 
+
+ENTITY_TOTALS_SQL = _totals_sql("true")
+TOP_APP_TOTALS_SQL = _totals_sql("Application IN (SELECT application FROM app_sets WHERE set_name = 'top')")
+
 FLAG_ITEM_SETS_SQL = f"""WITH {_sets_sql()}
 SELECT abon_id, Application, SUM_of_Count_events, loaded_at, susp AS is_susp_app, high AS is_high_churn
 FROM flagged"""

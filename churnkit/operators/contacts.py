@@ -164,6 +164,16 @@ def topic_usage_by_class(categorised: DataFrame, subscribers: DataFrame, measure
         F.col("subscribers").cast("bigint"))
 
 
+def partner_counts(contacts: DataFrame, sender_categories: DataFrame, category_topics: DataFrame) -> DataFrame:
+    """Distinct counterparties per subscriber and topic; rows without a counterparty are left out.
+
+    Each (subscriber, counterparty) pair is reduced to one row before the taxonomy joins.
+    """
+    pairs = contacts.filter(F.col("bnum").isNotNull()).select(ID, "bnum").distinct()
+    return (categorise_contacts(pairs, sender_categories, category_topics)
+            .groupBy(ID, "topic").agg(F.count("*").alias("partners")))
+
+
 def _sql_taxonomy_ctes() -> str:
     return """
 sender_dim AS (
@@ -218,6 +228,10 @@ ASSIGN_TOPIC_SQL = f"""WITH {_sql_taxonomy_ctes()}
 SELECT abon_id, bnum, cnt_sms_in, loaded_at, category, topic, carrier_flag, casual_flag
 FROM categorised"""
 
+PARTNER_COUNTS_SQL = f"""WITH {_sql_taxonomy_ctes()}
+SELECT abon_id, topic, count(DISTINCT bnum) AS partners
+FROM categorised WHERE bnum IS NOT NULL GROUP BY abon_id, topic"""
+
 SAFE_SHARE_SQL = """
 SELECT abon_id,
        coalesce(sum(CASE WHEN bnum = '5050' THEN CAST(cnt_sms_in AS DOUBLE) END), 0) AS value,

@@ -50,13 +50,11 @@ def item_share(facts: DataFrame, measure: str = "SUM_of_Volume_kb", item: str =
     return values.select(item, "value", share.alias("share"))
 
 
-def top_items_by_class(facts: DataFrame, subscribers: DataFrame, k: int = 25, item: str = "Application",
-                       measures: list[str] | None = None) -> DataFrame:
-    """Top-k items by mean of each measure within each class.
+def class_totals(facts: DataFrame, subscribers: DataFrame, item: str = "Application",
+                 measures: list[str] | None = None) -> DataFrame:
+    """Sum (``total``) and number of non-null values (``n``) per class, measure and item.
 
-    Sums and counts of every measure are taken per (subscriber, item) first,
-    so the label join sees one row per pair; the class means are the summed
-    sums over the summed counts of non-null values.
+    Both are taken per (subscriber, item) first, so the label join sees one row per pair.
     """
     measures = measures or APP_MEASURES
     pairs = facts.filter(F.col(item).isNotNull()).groupBy(ID, item).agg(
@@ -65,15 +63,25 @@ def top_items_by_class(facts: DataFrame, subscribers: DataFrame, k: int = 25, it
     labelled = attach_label(pairs, subscribers).filter(F.col(LABEL).isNotNull())
     totals = labelled.groupBy(LABEL, item).agg(
         *[e for m in measures for e in (F.sum(f"_s_{m}").alias(f"_s_{m}"), F.sum(f"_n_{m}").alias(f"_n_{m}"))])
-    means = totals.select(LABEL, item, F.inline(F.array(*[
-        F.struct(F.lit(m).alias("measure"),
-                 F.when(F.col(f"_n_{m}") > 0, F.col(f"_s_{m}") / F.col(f"_n_{m}")).alias("mean_value"))
-        for m in measures]))).filter(F.col("mean_value").isNotNull())
+    return totals.select(LABEL, item, F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(f"_s_{m}").alias("total"), F.col(f"_n_{m}").alias("n"))
+        for m in measures])))
+
+
+def leading_items(totals: DataFrame, k: int, item: str = "Application") -> DataFrame:
+    """The k items with the highest mean per class and measure of :func:`class_totals`; ties by smaller item."""
+    means = totals.filter(F.col("n") > 0).withColumn("mean_value", F.col("total") / F.col("n"))
     order = Window.partitionBy(LABEL, "measure").orderBy(F.desc("mean_value"), F.asc(item))
     ranked = means.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return ranked.select(LABEL, "measure", F.col("rank").cast("int"), item, "mean_value")
 
 
+def top_items_by_class(facts: DataFrame, subscribers: DataFrame, k: int = 25, item: str = "Application",
+                       measures: list[str] | None = None) -> DataFrame:
+    """Top-k items by mean of each measure within each class."""
+    return leading_items(class_totals(facts, subscribers, item, measures), k, item)
+
+
 def item_share_by_class(facts: DataFrame, subscribers: DataFrame, shortlist: DataFrame,
                         measure: str = "SUM_of_Count_events", item: str = "Application") -> DataFrame:
     """Per class and shortlisted item: the measure's total and its percentage of
