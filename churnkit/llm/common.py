@@ -97,13 +97,15 @@ def map_texts(documents: DataFrame, compute: Callable[[list[str]], list], added:
     new = StructType.fromDDL(added)
     kept = [f for f in documents.schema if (carry is None or f.name in carry) and f.name not in new.names]
 
+    sent = ["text" if f.name == "text" else f"c{i}" for i, f in enumerate(kept)]    # the text goes out once
+
     def run(batches):
         for batch, texts in text_slices(batches):
             columns = [pa.array(v, to_arrow_type(f.dataType)) for v, f in zip(compute(texts), new)]
-            yield pa.RecordBatch.from_arrays([batch.column(f"c{i}") for i in range(len(kept))] + columns,
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in sent] + columns,
                                              [f.name for f in kept] + new.names)
 
-    rows = documents.select(*(F.col(f"`{f.name}`").alias(f"c{i}") for i, f in enumerate(kept)), "text")
+    rows = documents.select(*(F.col(f"`{f.name}`").alias(c) for f, c in zip(kept, sent) if c != "text"), "text")
     return rows.mapInArrow(run, StructType(kept + new.fields))
 
 

@@ -10,11 +10,13 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # White space as the split pattern has it: without the separators U+001C to U+001F.
 CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-SLICE_CHARS = 1_000_000     # characters that are split at once
+SLICE_BYTES = 1_000_000     # text that is split at once
 KNOWN_CHUNKS = 400_000      # chunks remembered by one worker
 KNOWN_LENGTH = 40           # longer chunks are encoded anew each time
 
@@ -41,12 +43,13 @@ class ChunkEncoder:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Cut Arrow batches so that each part holds about SLICE_CHARS of ``text``; null is empty."""
+    """Cut Arrow batches so that each part holds about SLICE_BYTES of ``text``; null is empty.
+
+    Only the texts of one part are Python strings at a time.
+    """
     for batch in batches:
-        texts = [t or "" for t in batch.column("text").to_pylist()]
-        begin = size = 0
-        for end, text in enumerate(texts, 1):
-            size += len(text)
-            if size >= SLICE_CHARS or end == len(texts):
-                yield batch.slice(begin, end - begin), texts[begin:end]
-                begin, size = end, 0
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        begins = np.unique(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES, return_index=True)[1].tolist()
+        for begin, end in zip(begins, [*begins[1:], batch.num_rows]):
+            part = batch.slice(begin, end - begin)
+            yield part, [t or "" for t in part.column("text").to_pylist()]
