@@ -1,11 +1,11 @@
 """Packing tokenised documents into training sequences with a controlled mixture.
 
-Every source is a queue of tokens.  In each window (one sequence long) a queue earns its
-share of the window and serves a run once its deficit reaches a whole run; the rest of
-the deficit stays for later windows.  What a queue has served after any number of windows
-is therefore a formula of that number, so every task places its own documents on the
-common stream, and the deficits carry over between partitions without any task waiting
-for another.  The stream has no gaps: only its last sequence is padded.
+Every source is a queue of tokens.  In each sequence a queue serves all whole tokens that its
+share has earned; only the fraction of a token stays as a deficit for later sequences.  What
+a queue has served before any sequence is therefore a formula of the sequence's number, so
+every task places its own documents on the common stream, and the deficits carry over between
+partitions without any task waiting for another.  The stream has no gaps: only its last
+sequence is padded.
 """
 
 from __future__ import annotations
@@ -27,10 +27,9 @@ from churnkit.llm.tokens import ChunkEncoder, text_slices
 from churnkit.operators.lookups import bounded_broadcast
 
 END = 0                     # id that closes every document
-RUN = 256                   # tokens a queue serves at a time
 MOST_QUEUES = 256           # the largest sources have a queue each, all others share one
 LONG_SPACE = re.compile(r"\s{1000}")
-UNIT = 1 << 16              # quotas are whole numbers of 1/UNIT tokens
+BLOCK = 4096                # parts of documents that are placed at once
 
 
 class TextEncoder:
@@ -42,14 +41,16 @@ class TextEncoder:
 
     def __init__(self, vocabulary: bpe.Vocabulary):
         ranks = {token: rank for rank, token in vocabulary.tokens.items()}
-        self.native = tiktoken.Encoding("packing", pat_str=bpe.WORDS, mergeable_ranks=ranks, special_tokens={})
+        # Without any special token the native search for them would stop at every character.
+        self.native = tiktoken.Encoding("packing", pat_str=bpe.WORDS, mergeable_ranks=ranks,
+                                        special_tokens={"<|endoftext|>": max(vocabulary.tokens) + 1})
         self.replay = ChunkEncoder(bpe.MergeReplay(vocabulary).encode)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as unsigned 32-bit numbers; marks of special tokens are ordinary text."""
         if LONG_SPACE.search(text):
             return self.replay.encode([text])[0]
-        return self.native.encode_to_numpy(text).astype("<u4", copy=False).tobytes()
+        return self.native.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -84,62 +85,81 @@ def tokenise(documents: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
 
 
 class Mixture:
-    """Where the tokens of each queue stand on the common stream.
+    """How many tokens of each queue every sequence of the common stream holds.
 
-    ``sizes`` are the queues' tokens and ``shares`` their parts of a window.  A queue that
-    has run dry leaves its part to the others, whose proportions stay.
+    ``sizes`` are the queues' tokens and ``shares`` their parts of a sequence of ``length``
+    tokens.  A queue that has run dry leaves its part to the others, whose proportions stay.
     """
 
-    def __init__(self, sizes: np.ndarray, shares: np.ndarray, window: int):
-        self.sizes = np.asarray(sizes, np.int64)
-        shares = np.asarray(shares, float)
-        self.quotas = np.maximum(1, np.round(shares / shares.sum() * window * UNIT)).astype(np.int64)
-        self.dry = self._window(self.sizes + RUN - 1, self.quotas)      # the window that empties each queue
-
-    @staticmethod
-    def _window(tokens: np.ndarray, quotas: np.ndarray) -> np.ndarray:
-        """First number of windows after which the whole runs in ``tokens`` are served."""
-        return -(-(tokens // RUN * RUN * UNIT) // quotas)
-
-    def served(self, windows: np.ndarray) -> np.ndarray:
-        """Tokens that each queue (column) has served after each number of ``windows`` (row)."""
-        earned = np.minimum(windows[:, None], self.dry) * self.quotas // UNIT
-        return np.minimum(earned // RUN * RUN, self.sizes)
-
-    def place(self, queue: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """Stream position of the token ``start`` of each ``queue``."""
-        window = self._window(start + RUN, self.quotas[queue])
-        before, after = self.served(window - 1), self.served(window)
-        rows = np.arange(len(queue))
-        earlier = np.cumsum(after - before, axis=1)[rows, queue] - (after - before)[rows, queue]
-        return before.sum(1) + earlier + start - before[rows, queue]
-
-
-def cut(mixture: Mixture, queue: np.ndarray, start: np.ndarray, tokens: np.ndarray, length: int) -> pd.DataFrame:
+    def __init__(self, sizes: np.ndarray, shares: np.ndarray, length: int):
+        self.sizes, self.length = np.asarray(sizes, np.int64), length
+        self.total = int(self.sizes.sum())
+        self.rates = np.asarray(shares, float) / np.sum(shares)
+        # Queues of equal shares earn their tokens one after the other, not all at once.
+        self.phases = (np.arange(len(self.sizes)) + 0.5) / len(self.sizes)
+        # Queues run dry at these times; until the next time the others serve at one speed together.
+        dry = self.sizes / self.rates
+        order = np.argsort(dry, kind="stable")
+        self.times = np.r_[0, dry[order]]
+        self.speeds = np.r_[np.cumsum(self.rates[order][::-1])[::-1], 0]
+        self.levels = np.maximum.accumulate(np.r_[0, np.cumsum(self.sizes[order])] + self.times * self.speeds)
+
+    def _earned(self, level: np.ndarray) -> np.ndarray:
+        """Whole tokens that each queue (column) has earned when all have about ``level`` (row) together."""
+        step = np.minimum(np.searchsorted(self.levels, level, "right"), len(self.sizes)) - 1
+        time = np.minimum(self.times[step] + (level - self.levels[step]) / self.speeds[step], self.times[step + 1])
+        earned = np.minimum(np.floor(time[:, None] * self.rates + self.phases), self.sizes).astype(np.int64)
+        return np.where(level[:, None] < self.total, earned, self.sizes)
+
+    def served(self, sequences: np.ndarray) -> np.ndarray:
+        """Tokens that each queue (column) has served in the first ``sequences`` (row) of the stream."""
+        place = np.minimum(sequences * self.length, self.total)
+        # The least level at which the queues have earned that many; rounding moves it by a token for each queue.
+        low = np.maximum(place - len(self.sizes), 0)
+        high = np.minimum(place + len(self.sizes), self.total)
+        while (low < high).any():
+            middle = (low + high) // 2
+            enough = self._earned(middle).sum(1) >= place
+            low, high = np.where(enough, low, middle + 1), np.where(enough, middle, high)
+        before = self._earned(np.maximum(low - 1, 0))
+        last = self._earned(low) - before
+        missing = (place - before.sum(1))[:, None] - (np.cumsum(last, axis=1) - last)
+        return before + np.clip(missing, 0, last)
+
+    def near(self, queue: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and last sequence that may hold the ``token`` of each ``queue``."""
+        time = np.maximum(token + 1 - self.phases[queue], 0) / self.rates[queue]
+        step = np.searchsorted(self.times, time, "right") - 1
+        level = (self.levels[step] + (time - self.times[step]) * self.speeds[step]).astype(np.int64)
+        slack = len(self.sizes) + 2
+        return (np.maximum(level - slack, 0) // self.length,
+                np.minimum(level + slack, self.total - 1) // self.length)
+
+
+def cut(mixture: Mixture, queue: np.ndarray, start: np.ndarray, tokens: np.ndarray) -> pd.DataFrame:
     """Pieces of documents that take ``tokens`` of their ``queue`` from ``start`` on.
 
     Returns for each piece: ``row`` (of the document), ``start``, ``length``, ``sequence_id``, ``offset``.
     """
-    def spread(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each row number once for every number from first to last, and these numbers."""
-        n = last - first + 1
-        row = np.repeat(np.arange(len(n)), n)
-        return row, np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n) + first[row]
-
-    row, run = spread(start // RUN, (start + tokens - 1) // RUN)
-    begin = np.maximum(run * RUN, start[row])
-    size = np.minimum((run + 1) * RUN, start[row] + tokens[row]) - begin
-    place = mixture.place(queue[row], begin)
-    # Runs that follow each other on the stream are one piece again, up to the end of a sequence.
-    part, sequence = spread(place // length, (place + size - 1) // length)
-    low = np.maximum(sequence * length, place[part])
-    high = np.minimum((sequence + 1) * length, place[part] + size[part])
-    row, begin = row[part], (begin - start[row])[part] + low - place[part]
-    new = np.r_[True, (row[1:] != row[:-1]) | (sequence[1:] != sequence[:-1]) | (low[1:] != high[:-1])][:len(row)]
-    first = np.flatnonzero(new)
-    last = np.r_[first[1:], len(row)][:len(first)] - 1
-    return pd.DataFrame({"row": row[first], "start": begin[first], "length": high[last] - low[first],
-                         "sequence_id": sequence[first], "offset": low[first] - sequence[first] * length})
+    first, last = mixture.near(queue, start)[0], mixture.near(queue, start + tokens - 1)[1]
+    count = last - first + 1
+    row = np.repeat(np.arange(len(count)), count)
+    sequence = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count) + first[row]
+    before, after, offset = np.empty((3, len(row)), np.int64)
+    order = np.argsort(sequence, kind="stable")
+    for begin in range(0, len(row), BLOCK):
+        part = order[begin:begin + BLOCK]
+        numbers, at = np.unique(sequence[part], return_inverse=True)
+        edges = np.union1d(numbers, numbers + 1)
+        served, here = mixture.served(edges), np.searchsorted(edges, numbers)
+        dealt = served[here + 1] - served[here]
+        own = at, queue[row[part]]
+        before[part], after[part] = served[here][own], served[here + 1][own]
+        offset[part] = (np.cumsum(dealt, axis=1) - dealt)[own]
+    low, high = np.maximum(start[row], before), np.minimum((start + tokens)[row], after)
+    pieces = pd.DataFrame({"row": row, "start": low - start[row], "length": high - low,
+                           "sequence_id": sequence, "offset": offset + low - before})
+    return pieces[high > low]
 
 
 def pack(spark: SparkSession, documents: DataFrame, vocabulary: bpe.Vocabulary, length: int = 1024,
@@ -147,7 +167,7 @@ def pack(spark: SparkSession, documents: DataFrame, vocabulary: bpe.Vocabulary,
     """Pack all ``documents`` (``doc_id``, ``text``, ``source``) into sequences of ``length`` tokens.
 
     ``shares`` gives the wanted
-    proportion of sources in each window; sources that it leaves out share the rest by their size,
+    proportion of sources in each sequence; sources that it leaves out share the rest by their size,
     and without it all take part by their size.  Returns one row for each piece: ``doc_id``,
     ``start``, ``length``, ``ids`` (unsigned 32-bit, little-endian), ``doc_tokens``,
     ``sequence_id`` and ``offset``.  A null or empty text is the closing id alone, a null source
@@ -173,7 +193,7 @@ def pack(spark: SparkSession, documents: DataFrame, vocabulary: bpe.Vocabulary,
     def place(batches):
         for batch in batches:
             queue, start, tokens = (batch.column(c).to_numpy().astype(np.int64) for c in ("queue", "start", "tokens"))
-            pieces = cut(mixture, queue, start, tokens, length)
+            pieces = cut(mixture, queue, start, tokens)
             ids = batch.column("ids")
             row = None
             data = []

@@ -113,6 +113,25 @@ def test_packing_places_every_token_once(spark, documents):
     assert packing.pack(spark, documents.filter("false"), vocabulary).count() == 0
 
 
+@pytest.mark.parametrize("shares", [None, {"hot": 0.2, "s3": 0.0005}])
+def test_every_sequence_has_the_wanted_proportions(spark, shares):
+    # Words made up for the test: one source has a third of all tokens, 19 others share the rest.
+    sources = ["hot"] * 190 + [f"s{i}" for i in range(19) for _ in range(20)]
+    documents = spark.createDataFrame([(i, "red fox " * 60, s) for i, s in enumerate(sources)],
+                                      "doc_id long, text string, source string").repartition(5)
+    vocabulary = bpe.read_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    counts = {}
+    for p in packing.pack(spark, documents, vocabulary, 1024, shares).collect():
+        counts.setdefault(p.sequence_id, dict.fromkeys(sources, 0))[sources[p.doc_id]] += p.length
+    sizes = {s: sum(c[s] for c in counts.values()) for s in counts[0]}
+    named = shares or {}
+    free = sum(n for s, n in sizes.items() if s not in named)
+    want = {s: named.get(s, (1 - sum(named.values())) * n / free) for s, n in sizes.items()}
+    for number in range(len(counts) // 2):      # all sources still have tokens there
+        assert sum(counts[number].values()) == 1024
+        assert all(abs(counts[number][s] - 1024 * want[s]) < 2 for s in want)
+
+
 def test_forward_backward_over_blocks():
     rng = np.random.default_rng(5)
     lengths, pair = np.array([0, 130, 1, 64, 65]), rng.random((3, 3)) + 0.1
