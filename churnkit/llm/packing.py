@@ -6,6 +6,9 @@ a queue has served before any sequence is therefore a formula of the sequence's
 every task places its own documents on the common stream, and the deficits carry over between
 partitions without any task waiting for another.  The stream has no gaps: only its last
 sequence is padded.
+
+Beyond a number of sources the small ones share a queue, on which short runs of each are
+spread evenly from its beginning to its end.
 """
 
 from __future__ import annotations
@@ -16,20 +19,24 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnkit.llm import bpe
 from churnkit.llm.common import stage
 from churnkit.llm.tokens import ChunkEncoder, text_slices
 from churnkit.operators.lookups import bounded_broadcast
+from churnkit.operators.ordering import running_totals
 
 END = 0                     # id that closes every document
-MOST_QUEUES = 256           # the largest sources have a queue each, all others share one
+MOST_QUEUES = 256           # named and the largest sources have a queue each, all others share one
+RUN = 256                   # tokens that a source on the shared queue serves at a time
+BUCKET_TOKENS = 1 << 20     # tokens of the shared queue that one task orders at a time
 LONG_SPACE = re.compile(r"\s{1000}")
-BLOCK = 4096                # parts of documents that are placed at once
+BLOCK = 1 << 18             # numbers in a table of sequences and queues
 
 
 class TextEncoder:
@@ -147,8 +154,9 @@ def cut(mixture: Mixture, queue: np.ndarray, start: np.ndarray, tokens: np.ndarr
     sequence = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count) + first[row]
     before, after, offset = np.empty((3, len(row)), np.int64)
     order = np.argsort(sequence, kind="stable")
-    for begin in range(0, len(row), BLOCK):
-        part = order[begin:begin + BLOCK]
+    block = max(BLOCK // len(mixture.sizes), 1)
+    for begin in range(0, len(row), block):
+        part = order[begin:begin + block]
         numbers, at = np.unique(sequence[part], return_inverse=True)
         edges = np.union1d(numbers, numbers + 1)
         served, here = mixture.served(edges), np.searchsorted(edges, numbers)
@@ -162,6 +170,31 @@ def cut(mixture: Mixture, queue: np.ndarray, start: np.ndarray, tokens: np.ndarr
     return pieces[high > low]
 
 
+def interleave(rows: DataFrame, total: int) -> DataFrame:
+    """Runs of the documents in ``rows``, in an order that spreads each source over all of it.
+
+    ``start`` is the document's place among the ``size`` tokens of its ``source`` and becomes
+    the run's place among all ``total`` tokens; ``skip`` counts the document's tokens before the run.
+    """
+    first, last = F.expr(f"start div {RUN}"), F.expr(f"(start + tokens - 1) div {RUN}")
+
+    def run(number: Column) -> Column:
+        skip = F.greatest(number * RUN - F.col("start"), F.lit(0))
+        tokens = F.least((number + 1) * RUN - F.col("start"), F.col("tokens")) - skip
+        ids = F.col("ids").substr((4 * skip + 1).cast("int"), (4 * tokens).cast("int"))
+        return F.struct(number.alias("run"), skip.alias("skip"), tokens.alias("part"), ids.alias("ids"))
+
+    # A source begins at a random point of its first step, or all single runs would meet in one place.
+    phase = F.pmod(F.xxhash64("source"), F.lit(1 << 30)) / (1 << 30)
+    runs = (rows.select("doc_id", "source", "size", "start", "tokens",
+                        F.explode(F.transform(F.sequence(first, last), run)).alias("r"))
+            .select("doc_id", "source", "tokens", "r.*", (F.col("start") + F.col("r.skip")).alias("begin"),
+                    ((F.col("r.run") + phase) / F.ceil(F.col("size") / RUN)).alias("place")))
+    placed = running_totals(runs, [], [F.col("place"), F.col("source"), F.col("begin")], {"tokens": F.col("part")},
+                            bucket=F.floor(F.col("place") * (total // BUCKET_TOKENS + 1)))
+    return placed.select("doc_id", F.col("tokens_before").alias("start"), "tokens", "ids", "skip")
+
+
 def pack(spark: SparkSession, documents: DataFrame, vocabulary: bpe.Vocabulary, length: int = 1024,
          shares: dict[str, float] | None = None) -> DataFrame:
     """Pack all ``documents`` (``doc_id``, ``text``, ``source``) into sequences of ``length`` tokens.
@@ -176,25 +209,26 @@ def pack(spark: SparkSession, documents: DataFrame, vocabulary: bpe.Vocabulary,
     rows = stage(spark, tokenise(documents, vocabulary), "packing-tokens")
     parts = stage(spark, rows.groupBy("source", "task").agg(F.sum("tokens").alias("tokens")), "packing-parts")
     sources = parts.groupBy("source").agg(F.sum("tokens").alias("tokens"))
-    # At most MOST_QUEUES rows; the last queue takes all other sources.
+    # Every named source and the largest others; the last queue takes all that are left.
     wanted = F.col("source").isin(list(shares or {}))
-    large = sources.orderBy(wanted.desc(), F.desc("tokens"), "source").limit(MOST_QUEUES - 1).toPandas()
+    most = max(MOST_QUEUES - 1, len(shares or {}))
+    large = sources.orderBy(wanted.desc(), F.desc("tokens"), "source").limit(most).toPandas()
     total = parts.agg(F.sum("tokens")).first()[0] or 0
     sizes = np.array([*large["tokens"], total - large["tokens"].sum()], np.int64)
     mixture = Mixture(sizes, _targets([*large["source"], None], sizes, shares), length)
 
     queues = spark.createDataFrame([(s, i) for i, s in enumerate(large["source"])], "source string, queue int")
-    order = Window.partitionBy("queue").orderBy("source", "task")
+    own = Window.partitionBy("source")
     bases = (parts.join(F.broadcast(queues), "source", "left")
-             .withColumn("queue", F.coalesce("queue", F.lit(len(large))))
-             .withColumn("base", F.sum("tokens").over(order) - F.col("tokens")).drop("tokens"))
+             .withColumn("base", F.sum("tokens").over(own.orderBy("task")) - F.col("tokens"))
+             .withColumn("size", F.sum("tokens").over(own)).drop("tokens"))
     bases = bounded_broadcast(stage(spark, bases, "packing-bases"))
 
     def place(batches):
         for batch in batches:
-            queue, start, tokens = (batch.column(c).to_numpy().astype(np.int64) for c in ("queue", "start", "tokens"))
-            pieces = cut(mixture, queue, start, tokens)
+            queue, start, skip = (batch.column(c).to_numpy().astype(np.int64) for c in ("queue", "start", "skip"))
             ids = batch.column("ids")
+            pieces = cut(mixture, queue, start, pc.binary_length(ids).to_numpy().astype(np.int64) // 4)
             row = None
             data = []
             for i, begin, size in zip(pieces["row"], pieces["start"], pieces["length"]):
@@ -202,17 +236,22 @@ def pack(spark: SparkSession, documents: DataFrame, vocabulary: bpe.Vocabulary,
                     row, text = i, ids[i].as_py()
                 data.append(text[4 * begin:4 * (begin + size)])
             of = pa.array(pieces["row"])
+            pieces["start"] += skip[pieces["row"]]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(of), *(pa.array(pieces[c], pa.int64()) for c in ("start", "length")),
                  pa.array(data, pa.binary()), batch.column("tokens").take(of),
                  *(pa.array(pieces[c], pa.int64()) for c in ("sequence_id", "offset"))],
                 ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-    return (rows.join(bases, ["source", "task"])
-            .select("doc_id", "queue", (F.col("start") + F.col("base")).alias("start"), "tokens", "ids")
-            .mapInArrow(lambda batches: place(b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)),
-                        "doc_id long, start long, length long, ids binary, doc_tokens long, "
-                        "sequence_id long, offset long"))
+    based = rows.join(bases, ["source", "task"]).withColumn("start", F.col("start") + F.col("base"))
+    queued = based.filter("queue is not null").select(
+        "doc_id", "queue", "start", "tokens", "ids", F.lit(0).alias("skip"))
+    if sizes[-1]:
+        shared = interleave(based.filter("queue is null"), int(sizes[-1])).withColumn("queue", F.lit(len(large)))
+        queued = queued.unionByName(shared)
+    return queued.mapInArrow(
+        lambda batches: place(b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)),
+        "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
 def _targets(sources: list[str | None], sizes: np.ndarray, shares: dict[str, float] | None) -> np.ndarray:

@@ -132,6 +132,38 @@ def test_every_sequence_has_the_wanted_proportions(spark, shares):
         assert all(abs(counts[number][s] - 1024 * want[s]) < 2 for s in want)
 
 
+def test_small_sources_are_spread_over_the_stream(spark, monkeypatch):
+    # Words made up for the test: more sources than queues, and more named ones too.
+    monkeypatch.setattr(packing, "MOST_QUEUES", 3)
+    monkeypatch.setattr(packing, "BUCKET_TOKENS", 5000)
+    names = ["big"] * 60 + [f"s{i}" for i in range(8) for _ in range(12)] + [f"t{i}" for i in range(40)]
+    documents = spark.createDataFrame([(i, f"red fox {i} " * 150, s) for i, s in enumerate(names)],
+                                      "doc_id long, text string, source string").repartition(3)
+    vocabulary = bpe.read_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    ids = {r.doc_id: bytes(r.ids) for r in packing.tokenise(documents, vocabulary).collect()}
+    for shares in (None, {f"s{i}": 0.05 + i / 100 for i in range(4)}):
+        pieces = sorted(packing.pack(spark, documents, vocabulary, 1024, shares).collect(),
+                        key=lambda p: (p.sequence_id, p.offset))
+        ends = np.cumsum([p.length for p in pieces])
+        assert [p.sequence_id * 1024 + p.offset for p in pieces] == [0, *ends[:-1]]
+        read = {}
+        for p in sorted(pieces, key=lambda p: p.start):
+            assert p.doc_tokens == len(ids[p.doc_id]) // 4 and p.start == len(read.get(p.doc_id, b"")) // 4
+            read[p.doc_id] = read.get(p.doc_id, b"") + bytes(p.ids)
+        assert read == ids
+        held = {s: [] for s in names}
+        for p in pieces:
+            held[names[p.doc_id]] += [p.sequence_id] * p.length
+        if shares:
+            first = [p for p in pieces if p.sequence_id < 10]
+            for s, share in shares.items():
+                assert abs(sum(p.length for p in first if names[p.doc_id] == s) - 10240 * share) < 20
+        else:       # every quarter of the stream has about a quarter of each source
+            for i in range(8):
+                quarters = np.bincount(np.array(held[f"s{i}"]) * 4 // (pieces[-1].sequence_id + 1), minlength=4)
+                assert quarters.min() > 0.15 * quarters.sum() and quarters.max() < 0.35 * quarters.sum()
+
+
 def test_forward_backward_over_blocks():
     rng = np.random.default_rng(5)
     lengths, pair = np.array([0, 130, 1, 64, 65]), rng.random((3, 3)) + 0.1
