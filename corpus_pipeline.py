@@ -29,7 +29,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without letters and those in no language that the corpus has."""
-    named = language.identify_languages(_aside(docs), language.learn_language(docs))
+    model = language.learn_language(docs)
+    if not model.languages:     # no document says its language, so letters alone count
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    named = language.identify_languages(_aside(docs), model)
     known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return named.filter(known).select("text", "rest.*").select(docs.columns)
 
