@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from churnkit.llm import exact, jobs, language, quality, simhash
 from churnkit.llm.common import keep_documents, read_table, stage
 
-LEAST_LANGUAGE_SCORE = 0.3      # a text of which less than this is in one language is no prose
-
 
 def _aside(docs: DataFrame) -> DataFrame:
     """The text beside all other columns, so that none clashes with what an operator adds."""
@@ -28,13 +26,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without letters and those in no language that the corpus has."""
+    """Drop documents in which no language is found, which are those without a letter.
+
+    The score rejects nothing: it tells the learned languages apart, not prose from other text.
+    """
     model = language.learn_language(docs)
     if not model.languages:     # no document says its language, so letters alone count
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     named = language.identify_languages(_aside(docs), model)
-    known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return named.filter(known).select("text", "rest.*").select(docs.columns)
+    return named.filter(F.col("lang_pred") != language.UNKNOWN).select("text", "rest.*").select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

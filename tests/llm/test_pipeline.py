@@ -13,3 +13,11 @@ def test_documents_without_languages_are_kept(spark, tmp_path):
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {1, 2, 5}
+
+
+def test_no_text_is_dropped_for_an_even_score(spark):
+    # Too few words to tell four languages apart: each has a quarter of the score.
+    rows = [(1, "red fox", "a", "en"), (2, "roter Fuchs", "a", "de"), (3, "renard roux", "a", "fr"),
+            (4, "zorro rojo", "a", "es"), (5, "12 + 30", "a", "en")]
+    kept = corpus_pipeline.keep_known_language(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert {r.doc_id for r in kept.collect()} == {1, 2, 3, 4}
