@@ -23,7 +23,7 @@ import pandas as pd
 import zstandard
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.llm.common import stage
@@ -38,14 +38,18 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def plan_records(spark: SparkSession, pages: DataFrame, least_bytes: int) -> DataFrame:
-    """Choose which record holds each payload: ``page_id``, ``refers_to`` (null for responses)."""
-    rows = stage(spark, pages.select("page_id", F.sha2(F.encode("html", "UTF-8"), 256).alias("sha256"),
+    """The records whose payload another one holds: ``page_id``, ``sha256`` and ``refers_to``."""
+    rows = stage(spark, pages.select("page_id", _payload_digest(),
                                      F.octet_length("html").alias("size")).filter(F.col("size") >= least_bytes),
                  "warc-payloads")
     shared = (rows.groupBy("sha256").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
               .filter("n > 1").select("sha256", "refers_to"))
     return (rows.join(shared, "sha256").filter("page_id <> refers_to")
-            .select("page_id", "refers_to").distinct())
+            .select("page_id", "sha256", "refers_to").distinct())
+
+
+def _payload_digest() -> Column:
+    return F.sha2(F.encode("html", "UTF-8"), 256).alias("sha256")
 
 
 def _record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
@@ -114,7 +118,9 @@ def write_archives(spark: SparkSession, pages: DataFrame, folder: str, least_byt
         yield pd.DataFrame({"path": [f"{folder}/{name}"], "records": [number], "bytes": [size]})
 
     # Ids as text: pandas would turn a column with nulls into floating-point numbers.
-    rows = pages.join(revisits.withColumn("refers_to", F.col("refers_to").cast("string")), "page_id", "left")
+    revisits = revisits.withColumn("refers_to", F.col("refers_to").cast("string"))
+    # An id may come with several payloads, of which only some are stored elsewhere.
+    rows = pages.select("*", _payload_digest()).join(revisits, ["page_id", "sha256"], "left").drop("sha256")
     return stage(spark, rows.mapInPandas(write, "path string, records long, bytes long"), "warc-files")
 
 

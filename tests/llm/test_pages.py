@@ -42,6 +42,16 @@ def test_archives_round_trip(spark):
     assert warc.read_archives(empty).count() == 0
 
 
+def test_every_payload_of_a_repeated_id_is_stored(spark, tmp_path):
+    # Pages made up for the test: id 1 has two payloads, one of which id 2 has too.
+    rows = [(1, "http://a.example/", "x" * 2000), (1, "http://a.example/", "y" * 2000),
+            (2, "http://b.example/", "x" * 2000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    read = warc.read_archives(warc.write_archives(spark, pages, str(tmp_path / "warc"))).collect()
+    stored = {(r.page_id, bytes(r.payload[:1])) for r in read if r.record_type == "response"}
+    assert len(read) == 3 and stored == {(1, b"y"), (2, b"x")}
+
+
 def test_vector_links_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK_ROWS", 40)      # so that full directions are split
     rng = np.random.default_rng(6)
