@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm import bpe, chat, exact, language, packing, quality, simhash, url_rules, vectors, warc
+from churnkit.llm import (
+    alignment, bpe, chat, exact, infill, language, packing, personal, quality, simhash, url_rules, vectors, warc,
+)
 from churnkit.llm.common import read_table, stage
 
 # Sites by language: Spanish and part of the English pages of one site, and German ones of
@@ -94,5 +96,43 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.score_quality(rows, model, carry=["doc_id", "held_out"])
 
 
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, places and a digest of the personal data in every document."""
+    model = personal.learn_personal_data(spark.createDataFrame(personal.EXAMPLES, "text string"))
+    found = personal.find_personal_data(read_table(spark, root, "documents"), model)
+    certain = F.filter("spans", lambda s: s["by_pattern"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal.KINDS), exact.sha256_hex(listed(certain)).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def align_tokenizers(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how usual these pairs are in the corpus."""
+    aligned = alignment.align_tokens(
+        read_table(spark, root, "documents"),
+        bpe.read_vocabulary(spark, tokenizer_file(tokenizers, "byte_bpe_50k.tiktoken")),
+        alignment.read_pieces(spark, tokenizer_file(tokenizers, "piece_bpe_32k.model")))
+    aligned = stage(spark, aligned.withColumn("row", F.monotonically_increasing_id()), "aligned")
+    totals = alignment.link_totals(aligned, stage(spark, alignment.pair_counts(aligned), "pairs"), "row")
+    return alignment.describe_groups(aligned, ["row", "doc_id"]).join(totals, "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
+        F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")
+
+
+def move_middles(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text: its form, its parts' lengths and digests of both texts."""
+    moved = infill.move_middle(read_table(spark, root, "documents"))
+    restored = infill.restored_text(F.col("output"), F.col("form"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        exact.sha256_hex(F.col("output")).alias("output_sha256"),
+                        exact.sha256_hex(restored).alias("restored_sha256"))
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
