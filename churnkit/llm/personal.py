@@ -29,72 +29,24 @@ LABELS = 1 + 2 * len(KINDS)         # none, then the first word and any further
 MOST_EXAMPLES = 2000                # labelled rows that are learned from
 PIECE, MARGIN = 1 << 19, 2000       # characters labelled at once, and of context on both sides
 
-# Made-up sentences, each finding between marks of its kind.
-EXAMPLES = [(text,) for text in """\
-Write to <email>jane.roe@example.com</email> for details.
-Her address is <email>j-roe99@mail.example.org</email>, his <email>tom@example.net</email>.
-<email>info@shop.example.com</email>
-Contact: <email>first.last+news@example.co.uk</email> or the front desk.
-Mail <email>admin@localhost</email> when the disk is full.
-Reports go to <email>root@backup</email> every night.
-Send it to <email>jane.roe @ example.com</email> please.
-or ask <email>tom @ example.org</email> about it
-The host <ip>192.0.2.17</ip> did not answer.
-Blocked <ip>198.51.100.4</ip> and <ip>203.0.113.250</ip> after ten tries.
-login from <ip>10.0.0.8</ip>, port 22
-ping <ip>127.0.0.1</ip>
-Server <ip>192 . 0 . 2 . 44</ip> is down.
-Card <card>4111 1111 1111 1111</card> was declined.
-They charged <card>4111111111111111</card> twice.
-Pay with <card>5500-0000-0000-0004</card>, valid until 09/27.
-number <card>4111.1111.1111.1111</card> on the receipt
-The card <card>3400 000000 00009</card> has expired.
-old card: <card>5500.0000.0000.0004</card>.
-Paid by <card>4111/1111/1111/1111</card> on Monday.
-Call <phone>+1 (202) 555-0134</phone> after six.
-Phone: <phone>+44 20 7946 0018</phone>
-Ring <phone>+49 30 5550 1234</phone> or <phone>+49.30.5550.1235</phone> instead.
-Call <phone>(202) 555-0171 22</phone> in the morning.
-Office <phone>(202) 555-0134</phone>, home <phone>(303) 555-0199</phone>.
-My number is <phone>202-555-0134</phone>.
-Her number, <phone>303-555-0188</phone>, has changed.
-<phone>202.555.0147</phone> is the night line.
-fax <phone>(020) 7946 0018</phone>
-The desk answers on <phone>303.555.0122</phone> all day.
-Dial <phone>(404) 555-0123</phone>; ask for Ann.
-Or ring <phone>(0221) 5550-1234</phone>, extension 7.
-Tel.: <phone>(040) 5550-4321</phone>, floor 3
-branch office: <phone>(0711) 5550 4321</phone>.
-The meeting is on 2024-03-15 at 10:30.
-Logged 2023-11-02 08:15:59 on the second node.
-From 01.02.2023 to 28.02.2023 the shop is closed.
-It costs 1,250.00 or 1.250,00 in total.
-Version 3.14.2 replaces 3.13.
-See chapters 3, 4 and 12 on pages 210-245.
-Order 20240315-0007 has 3 items.
-In 1984 there were 1,204,567 people here.
-The ratio was 0.4571 to 1.
-It weighs 12 kg and is 30 x 40 x 50 cm.
-They won 3-1 and then 2-0.
-ISBN 978-3-16-148410-0 is out of print.
-Room 404, building 7, floor 2.
-token = "a94a8fe5ccb19ba61c4c0873d391e987982fbbd3"
-id 550e8400-e29b-41d4-a716-446655440000 not found
-Follow @jane on the site.
-Up 12% since 2019, down 3% since 2021.
-(see note 4) and (1999) in the list
-100 200 300 400 500 600
-1 2 3 4 5 6 7 8 9 10 11 12
-The sum of 123456789 and 987654321 is 1111111110.
-a+b = c, 2+2 = 4
-x = (a - b) / (c + 1.5)
-This is a plain sentence without any number.
-A short one.
-And this, too; it has marks: some, and more!
-WHAT A DAY!! THEY SAID!! NO!!
-He said "no" - and left (for good).
-one two three four five six seven eight nine ten
-Plain words. More words. Words again.""".splitlines()]
+# Made-up findings, and numbers that are none; each stands once in every frame.
+FINDINGS = {
+    "email": ["jane.roe@example.com", "tom@example.net", "j-roe99@mail.example.org", "first.last+news@example.co.uk",
+              "admin@localhost", "root@backup", "jane.roe @ example.com", "tom @ example.org"],
+    "ip": ["192.0.2.17", "203.0.113.250", "10.0.0.8", "192 . 0 . 2 . 44"],
+    "card": ["4111 1111 1111 1111", "4111111111111111", "5500-0000-0000-0004", "3400 000000 00009",
+             "4111.1111.1111.1111", "4111/1111/1111/1111"],
+    "phone": ["+1 (202) 555-0134", "+44 20 7946 0018", "+49.30.5550.1235", "(202) 555-0134", "202-555-0134",
+              "202.555.0147", "(020) 7946 0018", "(040) 5550-1234", "(0221) 5550-1234", "(0711) 5550 4321"],
+    "": ["2024-03-15", "2024-03-15 10:30", "2023-11-02 08:15:59", "01.02.2023", "01.02.2023 - 28.02.2023", "1,250.00",
+         "1.250,00", "3.14.2", "3.14159265358979", "20240315-0007", "978-3-16-148410-0", "2019-2021", "0.4571",
+         "100 200 300 400 500 600", "1 2 3 4 5 6 7 8 9 10 11 12", "10:30 - 12:45", "12", "1984", "9876543210",
+         "a94a8fe5ccb19ba61c4c0873d391e987982fbbd3", "550e8400-e29b-41d4-a716-446655440000", "@jane", "a + b = c",
+         "2+2=4", "(a - b) / (c + 1.5)", "(1999)", "30 x 40 x 50 cm", "12%", "No. 7/2024", "plain words"]}
+FRAMES = ["%s", "Write to %s for details.", "so we used %s, and then (in the end) left", "Number: %s", "of 3 items, %s too",
+          'THEY SAID "%s"!! NO!!', "It is %s or another; ask Ann in room 404"]
+EXAMPLES = [(frame % (f"<{kind}>{text}</{kind}>" if kind else text),)
+            for kind, texts in FINDINGS.items() for text in texts for frame in FRAMES]
 
 MARK = re.compile(r"<(/?)(%s)>" % "|".join(KINDS))
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -160,6 +112,7 @@ LENGTHS = np.searchsorted([1, 2, 3, 4, 7, 11, 19], np.arange(21)).astype(np.uint
 BUCKETS = 1 << 12
 ORDINARY = 1.0                      # what each shape says for an ordinary word before anything is learned
 WINDOW = 2                          # words on both sides whose shapes matter
+FEATURES = 4 * WINDOW + 2             # shapes and pairs of shapes in that window, and the blanks around the word
 EDGES = "\0" * WINDOW               # stands between texts
 
 
@@ -167,7 +120,7 @@ EDGES = "\0" * WINDOW               # stands between texts
 class Words:
     starts: np.ndarray
     ends: np.ndarray
-    features: np.ndarray            # per word (column) the shapes of its window, and the blanks around it
+    features: np.ndarray            # FEATURES rows, a column for each word
 
 
 def shaped_words(text: str) -> Words:
@@ -187,7 +140,7 @@ def shaped_words(text: str) -> Words:
     at, lengths = bounds[runs], lengths[runs]
     first = np.flatnonzero(begins[at])          # run with which each word begins
     if not len(first):
-        return Words(np.empty(0, int), np.empty(0, int), np.empty((2 * WINDOW + 2, 0), int))
+        return Words(np.empty(0, int), np.empty(0, int), np.empty((FEATURES, 0), int))
     place = np.minimum(np.arange(len(at)) - np.repeat(first, np.diff(np.r_[first, len(at)])), 7).astype(np.uint64)
     codes = (kind[at] << np.uint64(3) | LENGTHS[np.minimum(lengths, 20)]) + np.uint64(1)
     codes = codes * (np.uint64(0x9E3779B97F4A7C15) ** (place + np.uint64(1)))
@@ -196,7 +149,9 @@ def shaped_words(text: str) -> Words:
     ends = at[last] + lengths[last]
     padded = np.r_[shapes[:1].repeat(WINDOW), shapes, shapes[-1:].repeat(WINDOW)]
     gaps = np.r_[True, starts[1:] > ends[:-1], True]
+    pairs = (padded[:-1] * 31 + padded[1:]) % BUCKETS
     return Words(starts, ends, np.stack([*(padded[i:i + len(shapes)] for i in range(2 * WINDOW + 1)),
+                                         *(pairs[i:i + len(shapes)] for i in range(2 * WINDOW)),
                                          gaps[:-1] * 2 + gaps[1:]]))
 
 
@@ -265,7 +220,7 @@ class ShapeModel:
 
 def fit_shapes(examples: list[str], rounds: int = 150) -> ShapeModel:
     """Fit on texts whose findings stand between marks such as ``<phone>`` and ``</phone>``."""
-    model = ShapeModel(np.zeros((2 * WINDOW + 2, BUCKETS, LABELS)), np.zeros((LABELS, LABELS)))
+    model = ShapeModel(np.zeros((FEATURES, BUCKETS, LABELS)), np.zeros((LABELS, LABELS)))
     model.weights[..., 0] = ORDINARY
     if not examples:
         return model

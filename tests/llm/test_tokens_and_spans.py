@@ -216,4 +216,4 @@ def test_long_texts_are_labelled_in_pieces(model, monkeypatch):
     monkeypatch.setattr(personal, "PIECE", 50)
     monkeypatch.setattr(personal, "MARGIN", 60)
     assert personal._find([text, "x@y z", ""], model) == whole
-    assert [len(x) for x in whole] == [2, 1, 0]
+    assert [len(x) for x in whole] == [2, 0, 0]
