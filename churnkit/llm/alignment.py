@@ -9,6 +9,7 @@ same byte, the text falls into groups that stand for the same characters.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 from hashlib import sha256
 
@@ -24,7 +25,6 @@ from churnkit.llm.packing import TextEncoder
 from churnkit.llm.tokens import text_slices
 
 COMMON_PAIRS = 1_000_000    # id pairs that every task holds in memory, with their counts
-ROWS_AT_ONCE = 100          # aligned texts that are written out as groups at once
 
 
 def read_pieces(spark: SparkSession, path: str) -> bytes:
@@ -86,17 +86,33 @@ def align_tokens(documents: DataFrame, vocabulary: Vocabulary, pieces: bytes) ->
     Returns ``doc_id``, ``a_ids`` and ``b_ids``, the number of tokens of each group (``a_sizes``,
     ``b_sizes``), and ``links``: for each pair of overlapping tokens the id of a times 2^32 plus that of b.
     """
+    return _map_aligned(documents, vocabulary, pieces, lambda aligned: aligned, {
+        "a_ids": "array<int>", "b_ids": "array<int>", "a_sizes": "array<int>", "b_sizes": "array<int>",
+        "links": "array<long>"})
+
+
+def describe_alignment(documents: DataFrame, vocabulary: Vocabulary, pieces: bytes) -> DataFrame:
+    """The alignment of :func:`align_tokens` as counts, a digest of its groups, and its links.
+
+    The groups are written as ``a1,a2|b1;a3|b2,b3`` in decimal ids and hashed; without tokens the
+    digest is empty.  Returns ``doc_id``, ``n_a``, ``n_b``, ``n_groups``, ``groups_sha256`` and ``links``.
+    """
+    return _map_aligned(documents, vocabulary, pieces, _describe, {
+        "n_a": "long", "n_b": "long", "n_groups": "long", "groups_sha256": "string", "links": "array<long>"})
+
+
+def _map_aligned(documents: DataFrame, vocabulary: Vocabulary, pieces: bytes,
+                 finish: Callable[[list[pa.ListArray]], list[pa.Array]], columns: dict[str, str]) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast((vocabulary, pieces))
 
     def align(batches):
         sides = _sides(*shared.value)
         for batch, texts in text_slices(batches):
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *_align(texts, *sides)],
-                                             ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes", "links"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *finish(_align(texts, *sides))],
+                                             ["doc_id", *columns])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        align, "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>, "
-               "links array<long>")
+        align, ", ".join(f"{name} {kind}" for name, kind in {"doc_id": "long", **columns}.items()))
 
 
 def _align(texts: list[str], *sides: TokenSide) -> list[pa.ListArray]:
@@ -131,46 +147,29 @@ def _lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType = pa.int32()
     return pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), pa.array(values, kind))
 
 
-def describe_groups(aligned: DataFrame, keep: list[str]) -> DataFrame:
-    """``aligned`` as counts and a digest of its groups, with the columns ``keep``.
-
-    The groups are written as ``a1,a2|b1;a3|b2,b3`` in decimal ids and hashed; without tokens
-    the digest is empty.  Adds ``n_a``, ``n_b``, ``n_groups``, ``n_links`` and ``groups_sha256``.
-    """
-    lists = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
-    chosen = aligned.select(*keep, F.size("links").cast("long").alias("n_links"), *lists)
-
-    def describe(batches):
-        numbers = pa.array([], pa.binary())
-        for whole in batches:
-            for begin in range(0, whole.num_rows, ROWS_AT_ONCE):
-                batch = whole.slice(begin, ROWS_AT_ONCE)
-                a, b, a_sizes, b_sizes = (batch.column(c).flatten().to_numpy() for c in lists)
-                known = 1 + max(a.max(initial=0), b.max(initial=0))
-                if known * 3 > len(numbers):
-                    numbers = pa.array([b"%d%c" % (i, mark) for i in range(known) for mark in b",|;"], pa.binary())
-                # Behind each id stands a comma, a bar after the last of a group's first side, or a semicolon.
-                a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
-                written = np.empty(len(a) + len(b), np.int64)
-                a_places = np.arange(len(a)) + np.repeat(b_ends - b_sizes, a_sizes)
-                b_places = np.arange(len(b)) + np.repeat(a_ends, b_sizes)
-                written[a_places], written[b_places] = a * 3, b * 3
-                written[a_places[a_ends - 1]] += 1
-                written[b_places[b_ends - 1]] += 2
-                n_a, n_b, groups = (np.diff(batch.column(c).offsets.to_numpy()) for c in lists[:3])
-                text = numbers.take(pa.array(written))
-                bounds = np.frombuffer(text.buffers()[1], np.int32) if len(text) else np.zeros(1, np.int32)
-                ends = bounds[np.r_[0, np.cumsum(n_a + n_b)]].tolist()
-                data = memoryview(text.buffers()[2]) if len(text) else b""
-                digests = [sha256(data[s:e - 1]).hexdigest() if e > s else "" for s, e in zip(ends, ends[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c) for c in keep), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()),
-                     pa.array(groups, pa.int64()), batch.column("n_links"), pa.array(digests)],
-                    [*keep, "n_a", "n_b", "n_groups", "n_links", "groups_sha256"])
-
-    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in chosen.schema if f.name in keep)
-    return chosen.mapInArrow(
-        describe, f"{kept}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string")
+@lru_cache(maxsize=1)
+def _written_ids(known: int) -> pa.Array:
+    """Every id in decimal, followed by a comma, a bar or a semicolon."""
+    return pa.array([b"%d%c" % (i, mark) for i in range(known) for mark in b",|;"], pa.binary())
+
+
+def _describe(aligned: list[pa.ListArray]) -> list[pa.Array]:
+    a, b, a_sizes, b_sizes = (column.values.to_numpy() for column in aligned[:4])
+    n_a, n_b, groups = (np.diff(column.offsets.to_numpy()) for column in aligned[:3])
+    # A bar follows the last id of a group's first side, a semicolon that of its second, and a comma any other.
+    a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
+    a_places = np.arange(len(a)) + np.repeat(b_ends - b_sizes, a_sizes)
+    b_places = np.arange(len(b)) + np.repeat(a_ends, b_sizes)
+    written = np.empty(len(a) + len(b), np.int64)
+    written[a_places], written[b_places] = a * 3, b * 3
+    written[a_places[a_ends - 1]] += 1
+    written[b_places[b_ends - 1]] += 2
+    known = 1 << int(max(a.max(initial=0), b.max(initial=0))).bit_length()
+    _, bounds, data = pa.array(_written_ids(known).take(pa.array(written))).buffers()
+    bounds = np.frombuffer(bounds, np.int32) if len(written) else np.zeros(1, np.int32)
+    ends, data = bounds[np.r_[0, np.cumsum(n_a + n_b)]].tolist(), memoryview(data or b"")
+    digests = [sha256(data[s:e - 1]).hexdigest() if e > s else "" for s, e in zip(ends, ends[1:])]
+    return [*(pa.array(n, pa.int64()) for n in (n_a, n_b, groups)), pa.array(digests, pa.string()), aligned[4]]
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:

@@ -114,14 +114,14 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
 
 def align_tokenizers(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """How the tokens of two tokenizers overlap in every document, and how usual these pairs are in the corpus."""
-    aligned = alignment.align_tokens(
+    aligned = alignment.describe_alignment(
         read_table(spark, root, "documents"),
         bpe.read_vocabulary(spark, tokenizer_file(tokenizers, "byte_bpe_50k.tiktoken")),
         alignment.read_pieces(spark, tokenizer_file(tokenizers, "piece_bpe_32k.model")))
     aligned = stage(spark, aligned.withColumn("row", F.monotonically_increasing_id()), "aligned")
     totals = alignment.link_totals(aligned, stage(spark, alignment.pair_counts(aligned), "pairs"), "row")
-    return alignment.describe_groups(aligned, ["row", "doc_id"]).join(totals, "row", "left").select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
+    return aligned.join(totals, "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), F.coalesce("n_best", F.lit(0)).alias("n_best"),
         F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")
 
 
