@@ -95,10 +95,11 @@ def describe_alignment(documents: DataFrame, vocabulary: Vocabulary, pieces: byt
     """The alignment of :func:`align_tokens` as counts, a digest of its groups, and its links.
 
     The groups are written as ``a1,a2|b1;a3|b2,b3`` in decimal ids and hashed; without tokens the
-    digest is empty.  Returns ``doc_id``, ``n_a``, ``n_b``, ``n_groups``, ``groups_sha256`` and ``links``.
+    digest is empty.  Returns ``doc_id``, ``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``groups_sha256``
+    and ``links``.
     """
     return _map_aligned(documents, vocabulary, pieces, _describe, {
-        "n_a": "long", "n_b": "long", "n_groups": "long", "groups_sha256": "string", "links": "array<long>"})
+        "n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long", "groups_sha256": "string", "links": "array<long>"})
 
 
 def _map_aligned(documents: DataFrame, vocabulary: Vocabulary, pieces: bytes,
@@ -155,7 +156,7 @@ def _written_ids(known: int) -> pa.Array:
 
 def _describe(aligned: list[pa.ListArray]) -> list[pa.Array]:
     a, b, a_sizes, b_sizes = (column.values.to_numpy() for column in aligned[:4])
-    n_a, n_b, groups = (np.diff(column.offsets.to_numpy()) for column in aligned[:3])
+    n_a, n_b, groups, _, links = (np.diff(column.offsets.to_numpy()) for column in aligned)
     # A bar follows the last id of a group's first side, a semicolon that of its second, and a comma any other.
     a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
     a_places = np.arange(len(a)) + np.repeat(b_ends - b_sizes, a_sizes)
@@ -169,7 +170,7 @@ def _describe(aligned: list[pa.ListArray]) -> list[pa.Array]:
     bounds = np.frombuffer(bounds, np.int32) if len(written) else np.zeros(1, np.int32)
     ends, data = bounds[np.r_[0, np.cumsum(n_a + n_b)]].tolist(), memoryview(data or b"")
     digests = [sha256(data[s:e - 1]).hexdigest() if e > s else "" for s, e in zip(ends, ends[1:])]
-    return [*(pa.array(n, pa.int64()) for n in (n_a, n_b, groups)), pa.array(digests, pa.string()), aligned[4]]
+    return [*(pa.array(n, pa.int64()) for n in (n_a, n_b, groups, links)), pa.array(digests, pa.string()), aligned[4]]
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:

@@ -120,8 +120,8 @@ def align_tokenizers(spark: SparkSession, root: str, tokenizers: str | None = No
         alignment.read_pieces(spark, tokenizer_file(tokenizers, "piece_bpe_32k.model")))
     aligned = stage(spark, aligned.withColumn("row", F.monotonically_increasing_id()), "aligned")
     totals = alignment.link_totals(aligned, stage(spark, alignment.pair_counts(aligned), "pairs"), "row")
-    return aligned.join(totals, "row", "left").select(
-        "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), F.coalesce("n_best", F.lit(0)).alias("n_best"),
+    return aligned.drop("links").join(totals, "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
         F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")
 
 
