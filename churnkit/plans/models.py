@@ -22,6 +22,7 @@ import hashlib
 import json
 import os
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, replace
 from typing import Callable
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -31,21 +32,20 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnkit.operators import boosting, sampling
+from churnkit.operators.boosting import Forest, Settings
 from churnkit.sources import storage
 from churnkit.sources.tables import ID, LABEL
 from churnkit.session import work_path
 
 FEATURES_COL = "features"
 ML_LABEL = "label"
-WEIGHT = "weight"
 
-# The released model's settings: 350 trees, learning rate 0.018, depth at most
-# 11, at least 30 rows per leaf, row fraction 0.67, feature fraction 0.68,
-# seed 42, with positives weighted by negatives / positives.
-RELEASE_SETTINGS = {
-    "maxIter": 350, "stepSize": 0.018, "maxDepth": 11, "minInstancesPerNode": 30,
-    "subsamplingRate": 0.67, "featureSubsetStrategy": "0.68", "seed": 42,
-}
+# The released model's settings: 350 trees, learning rate 0.018, at most 14 leaves and
+# depth 11, at least 30 rows per leaf, row fraction 0.67, feature fraction 0.68, L1 penalty 8,
+# L2 penalty 5, seed 42.  Positives are weighted by negatives / positives when it is fitted.
+RELEASE_SETTINGS = Settings(trees=350, rate=0.018, depth=11, min_rows=30, row_fraction=0.67, feature_fraction=0.68,
+                            leaves=14, l1=8.0, l2=5.0, seed=42)
 
 # Plain boosted trees used for comparisons, folds and explanations.
 BASIC_SETTINGS = {"maxIter": 100, "maxDepth": 5, "stepSize": 0.1, "seed": 42}
@@ -53,40 +53,37 @@ BASIC_SETTINGS = {"maxIter": 100, "maxDepth": 5, "stepSize": 0.1, "seed": 42}
 MAX_PARALLEL_FITS = 8
 
 
-def boosted_trees(weighted: bool = False, **settings) -> GBTClassifier:
-    gbt = GBTClassifier(featuresCol=FEATURES_COL, labelCol=ML_LABEL, **settings)
-    if weighted:
-        gbt.setWeightCol(WEIGHT)
-    return gbt
+def boosted_trees(**settings) -> GBTClassifier:
+    return GBTClassifier(featuresCol=FEATURES_COL, labelCol=ML_LABEL, **settings)
 
 
 def random_forest(**settings) -> RandomForestClassifier:
     return RandomForestClassifier(featuresCol=FEATURES_COL, labelCol=ML_LABEL, **settings)
 
 
-def model_input(df: DataFrame, features: list[str], label: str = LABEL, weight: str | None = None) -> DataFrame:
-    """Feature columns as doubles plus the label (and weight) MLlib expects."""
-    cols = [F.col(f).cast("double").alias(f) for f in features]
-    cols.append(F.col(label).cast("double").alias(ML_LABEL))
-    if weight:
-        cols.append(F.col(weight).cast("double").alias(WEIGHT))
-    return df.select(*cols)
+def model_input(df: DataFrame, features: list[str], label: str = LABEL) -> DataFrame:
+    """Feature columns as doubles plus the label MLlib expects."""
+    return df.select(*[F.col(f).cast("double").alias(f) for f in features],
+                     F.col(label).cast("double").alias(ML_LABEL))
 
 
-def fit(estimator, df: DataFrame, features: list[str], label: str = LABEL,
-        weight: str | None = None) -> PipelineModel:
+def fit(estimator, df: DataFrame, features: list[str], label: str = LABEL) -> PipelineModel:
     assembler = VectorAssembler(inputCols=features, outputCol=FEATURES_COL, handleInvalid="error")
-    return Pipeline(stages=[assembler, estimator]).fit(model_input(df, features, label, weight))
+    return Pipeline(stages=[assembler, estimator]).fit(model_input(df, features, label))
 
 
 def model_features(model: PipelineModel) -> list[str]:
     return list(model.stages[0].getInputCols())
 
 
-def score(model: PipelineModel, df: DataFrame, keep: list[str] | None = None, threshold: float = 0.5,
+def score(model: PipelineModel | Forest, df: DataFrame, keep: list[str] | None = None, threshold: float = 0.5,
           inclusive: bool = True, prob: str = "probability", pred: str = "prediction") -> DataFrame:
     """Project the model's features in order, add the churn probability and a 0/1 label."""
     keep = keep if keep is not None else [ID, LABEL]
+    if isinstance(model, Forest):
+        scored = boosting.score_forest(model, df, keep, prob)
+        reached = F.col(prob) >= threshold if inclusive else F.col(prob) > threshold
+        return scored.withColumn(pred, reached.cast("int"))
     features = model_features(model)
     inputs = df.select(*keep, *[F.col(f).cast("double").alias(f) for f in features])
     scored = model.transform(inputs)
@@ -112,13 +109,6 @@ def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, list[str]
     return model, features
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def fingerprint(df: DataFrame, settings: dict) -> str:
     """Digest of a table's rows (order-free) and of the fit settings."""
     row = df.agg(F.count("*").alias("n"),
@@ -132,28 +122,34 @@ def model_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, "models", name)
 
 
-def fit_or_load_saved(spark: SparkSession, name: str, make: Callable[[], object], settings: dict,
-                      df: DataFrame, features: list[str],
-                      weight: str | None = None, fresh: bool = False) -> tuple[PipelineModel, str]:
-    """Fit ``make()`` on ``df`` and save it, unless a model fitted on identical
-    rows with identical settings is already saved; returns the model and the
-    folder it is saved in (``models/<name>/<fingerprint>``), so models fitted
-    on different data keep their own folders.  ``fresh`` fits in any case."""
-    digest = fingerprint(df.select(*features, LABEL, *([weight] if weight else [])), settings)
+def fit_or_load(spark: SparkSession, name: str, make: Callable[[], object], settings: dict, df: DataFrame,
+                features: list[str], fresh: bool = False) -> PipelineModel:
+    """Fit ``make()`` on ``df`` and save it, unless a model fitted on identical rows with identical
+    settings is already saved.  Models lie in ``models/<name>/<fingerprint>``, so those fitted on
+    different data keep their own folders.  ``fresh`` fits in any case."""
+    digest = fingerprint(df.select(*features, LABEL), settings)
     path = f"{model_path(spark, name)}/{digest[:16]}"
-    if not fresh and _exists(spark, f"{path}/features"):
+    if not fresh and storage.exists(spark, f"{path}/features"):
         meta = storage.read_json(spark, f"{path}/features")
         if meta.get("fingerprint") == digest and meta.get("features") == features:
-            return load_model(spark, path)[0], path
-    model = fit(make(), df, features, weight=weight)
+            return load_model(spark, path)[0]
+    model = fit(make(), df, features)
     save_model(spark, model, path, {"fingerprint": digest, "settings": settings})
-    return model, path
+    return model
 
 
-def fit_or_load(spark: SparkSession, name: str, make: Callable[[], object], settings: dict, df: DataFrame,
-                features: list[str], weight: str | None = None, fresh: bool = False) -> PipelineModel:
-    """:func:`fit_or_load_saved` without the folder."""
-    return fit_or_load_saved(spark, name, make, settings, df, features, weight, fresh)[0]
+def release_forest(spark: SparkSession, rows: DataFrame, features: list[str], fresh: bool = False) -> str:
+    """Fit the released model on labelled ``rows`` and save it; returns the folder.
+
+    Without ``fresh`` a model that was fitted on identical rows with the same settings is kept.
+    """
+    counts = sampling.class_counts(rows)
+    weight = counts.get(0, 0) / counts[1] if counts.get(1) else 1.0
+    settings = replace(RELEASE_SETTINGS, positive_weight=weight)
+    path = f"{model_path(spark, 'release')}/{fingerprint(rows.select(ID, LABEL, *features), asdict(settings))[:16]}"
+    if fresh or not storage.exists(spark, f"{path}/features/_SUCCESS"):
+        boosting.save_forest(spark, boosting.fit_forests(rows, features, [settings], ID, LABEL)[0], path)
+    return path
 
 
 def run_parallel(tasks: list[Callable[[], object]], workers: int = MAX_PARALLEL_FITS) -> list:

@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import math
 import random
+from dataclasses import asdict, replace
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
+from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnkit.operators import metrics, sampling
+from churnkit.operators import boosting, metrics, sampling
+from churnkit.operators.boosting import Forest, Settings
 from churnkit.plans import features as prepared
 from churnkit.plans import models
 from churnkit.sources import storage
@@ -50,28 +52,20 @@ def train_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
     return models.score(model, scoring_rows(spark, root))
 
 
-def final_model(spark: SparkSession, root: str, fresh: bool = False) -> tuple[PipelineModel, str]:
-    """The released model, weighted boosted trees with the published settings,
-    and the folder it is saved in with its feature list."""
-    train = sampling.class_weights(training_rows(spark, root), weight=models.WEIGHT)
-    settings = {**models.RELEASE_SETTINGS, "weighted": True}
-    return models.fit_or_load_saved(spark, "release",
-                                    lambda: models.boosted_trees(weighted=True, **models.RELEASE_SETTINGS),
-                                    settings, train, FEATURES, weight=models.WEIGHT, fresh=fresh)
+def final_model(spark: SparkSession, root: str, train: DataFrame | None = None, fresh: bool = False) -> Forest:
+    """The released model as saved, fitted on the labelled rows of ``train`` (by default the training table)."""
+    rows = training_rows(spark, root) if train is None else train.filter(F.col(LABEL).isNotNull())
+    return boosting.load_forest(spark, models.release_forest(spark, rows, FEATURES, fresh))
 
 
 def train_final_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit and save the released model, then score the test split with the reloaded copy."""
-    _, path = final_model(spark, root, fresh=True)
-    model, _ = models.load_model(spark, path)
-    return models.score(model, scoring_rows(spark, root))
+    return models.score(final_model(spark, root, fresh=True), scoring_rows(spark, root))
 
 
 def score_subscribers(spark: SparkSession, root: str) -> DataFrame:
     """Score the prepared test split with the saved released model and write the scores."""
-    _, path = final_model(spark, root)
-    model, _ = models.load_model(spark, path)
-    scores = models.score(model, scoring_rows(spark, root))
+    scores = models.score(final_model(spark, root), scoring_rows(spark, root))
     return storage.save_table(spark, scores, storage.table_location(spark, storage.dataset_key(root), "scores",
                                                                    "latest", "test"))
 
@@ -93,8 +87,7 @@ def churn_model_release(spark: SparkSession, root: str) -> DataFrame:
     """Prepare both splits, fit the released model, score both splits and report metrics per split."""
     train = prepared.build_training_table(spark, root)
     test = prepared.build_scoring_table(spark, root)
-    _, path = final_model(spark, root)
-    model, _ = models.load_model(spark, path)
+    model = final_model(spark, root, train, fresh=True)
     scored = []
     for split, table in (("train", train), ("test", test)):
         scores = models.score(model, table).withColumn("split", F.lit(split))
@@ -157,29 +150,28 @@ def soft_vote(spark: SparkSession, root: str) -> DataFrame:
                       "p1", "p2", "p3")
 
 
+EARLY_STOPPING = Settings(trees=350, rate=0.05, depth=5, min_rows=30, l2=5.0, seed=42)
+
+
+def staged_auc(forest: Forest, rows: DataFrame) -> DataFrame:
+    """AUC of every number of first trees (``trees_used``) on the labelled ``rows``, from one pass over them."""
+    return metrics.roc_auc(boosting.staged_margins(forest, rows, [LABEL]), ["trees_used"], score="margin")
+
+
 def train_early_stopping(spark: SparkSession, root: str) -> DataFrame:
-    """Boosted trees (up to 350, rate 0.05, depth 5), cut after the tree with the least loss
+    """Boosted trees (up to 350, rate 0.05, depth 5), cut after the tree with the highest AUC
     on the holdout part of a stratified split; AUC on that part and on test."""
     split = sampling.stratified_split(training_rows(spark, root), 0.2, seed=42)
     split = storage.save_table(spark, split, storage.scratch_location(spark, "early_stopping", "split"))
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol=models.FEATURES_COL)
-    inputs = assembler.transform(split.select(
-        "part", *[F.col(f).cast("double").alias(f) for f in FEATURES], F.col(LABEL).cast("double").alias(models.ML_LABEL)))
-    fit_rows, held_rows = inputs.filter("part <> 'holdout'"), inputs.filter("part = 'holdout'")
-    gbt = GBTClassifier(featuresCol=models.FEATURES_COL, labelCol=models.ML_LABEL, maxIter=350, stepSize=0.05,
-                        maxDepth=5, seed=42)
-    losses = gbt.fit(fit_rows).evaluateEachIteration(held_rows)
-    # The same seed grows the same trees, so the second fit is the best prefix of the first.
-    best = gbt.copy({gbt.maxIter: losses.index(min(losses)) + 1}).fit(fit_rows)
-    model = PipelineModel(stages=[assembler, best])
-    models.save_model(spark, model, models.model_path(spark, "early_stopping"))
-    trees = model.stages[-1].getNumTrees
-    validation = models.score(model, split.filter(F.col("part") == "holdout")).withColumn("part", F.lit("validation"))
-    test = models.score(model, scoring_rows(spark, root)).withColumn("part", F.lit("test"))
-    aucs = metrics.roc_auc(validation.unionByName(test).withColumnRenamed("probability", "score"), ["part"])
-    return aucs.agg(F.lit(trees).cast("int").alias("trees_used"),
-                    F.max(F.when(F.col("part") == "validation", F.col("auc"))).alias("validation_auc"),
-                    F.max(F.when(F.col("part") == "test", F.col("auc"))).alias("test_auc"))
+    forest = boosting.fit_forests(split.filter("part = 'fit'"), FEATURES, [EARLY_STOPPING], ID, LABEL)[0]
+    stages = staged_auc(forest, split.filter("part = 'holdout'"))
+    best = stages.orderBy(F.desc_nulls_last("auc"), "trees_used").first()
+    kept = replace(forest, trees=forest.trees[:best["trees_used"]])
+    boosting.save_forest(spark, kept, models.model_path(spark, "early_stopping"))
+    test = models.score(kept, scoring_rows(spark, root)).withColumn("part", F.lit("test"))
+    return metrics.roc_auc(test, ["part"], score="probability").select(
+        F.lit(best["trees_used"]).cast("int").alias("trees_used"), F.lit(best["auc"]).cast("double").alias("validation_auc"),
+        F.col("auc").alias("test_auc"))
 
 
 # --- cross-validation ---------------------------------------------------------------
@@ -189,9 +181,9 @@ CV_SETTINGS = {"maxIter": 100, "maxDepth": 5, "stepSize": 0.1, "seed": 42}
 
 def cross_validation_runs(spark: SparkSession, root: str, k: int = 5, seed: int = 42,
                           rebalance_size: float = 1.0, fresh: bool = False) -> list[tuple[str, PipelineModel, DataFrame]]:
-    """Fit the six runs: one per fold on the other folds (rebalanced inside
-    them only) and a holdout run on all training rows as they are, evaluated on
-    the test split.  Returns (run, model, evaluation rows)."""
+    """Fit the six runs: one per fold on the other folds and a holdout
+    run on all training rows, evaluated on the test split.  The rows being fitted,
+    and only those, are rebalanced.  Returns (run, model, evaluation rows)."""
     rows = training_rows(spark, root)
     scratch = storage.scratch_location(spark, "cv")
     folds = storage.save_table(spark, sampling.kfold_assign(rows, k, seed), f"{scratch}/folds")
@@ -199,7 +191,8 @@ def cross_validation_runs(spark: SparkSession, root: str, k: int = 5, seed: int
     for fold in range(k):
         fit_rows = sampling.rebalance(folds.filter(F.col("fold") != fold), FEATURES, rebalance_size, seed=seed)
         plans.append((f"fold_{fold}", fit_rows, folds.filter(F.col("fold") == fold)))
-    plans.append(("holdout", rows, scoring_rows(spark, root).filter(F.col(LABEL).isNotNull())))
+    whole = sampling.rebalance(folds, FEATURES, rebalance_size, seed=seed)
+    plans.append(("holdout", whole, scoring_rows(spark, root).filter(F.col(LABEL).isNotNull())))
 
     def fit_run(name: str, fit_rows: DataFrame):
         table = storage.save_table(spark, fit_rows, f"{scratch}/{name}/rows")
@@ -225,37 +218,34 @@ def cross_validate(spark: SparkSession, root: str) -> DataFrame:
 
 # --- tuning --------------------------------------------------------------------------
 
-def draw_settings(seed: int, study: str, trial: int) -> dict:
+DRAWN = ("trees", "rate", "depth", "min_rows", "row_fraction", "feature_fraction")
+
+
+def draw_settings(seed: int, study: str, trial: int) -> Settings:
     """A trial's boosted-tree settings; the same (seed, study, trial) always
     draws the same settings, so a resumed study repeats nothing."""
     rng = random.Random(f"{seed}:{study}:{trial}")
-    return {
-        "maxIter": rng.randrange(100, 351, 25),
-        "stepSize": round(math.exp(rng.uniform(math.log(0.01), math.log(0.06))), 6),
-        "maxDepth": rng.randint(9, 15),
-        "minInstancesPerNode": rng.randrange(10, 151, 10),
-        "subsamplingRate": round(rng.uniform(0.2, 1.0), 4),
-        "featureSubsetStrategy": f"{rng.uniform(0.2, 1.0):.4f}",
-        "seed": seed,
-    }
-
-
-def trial_objective(model: PipelineModel, split: DataFrame) -> float:
-    """Objective of a fitted trial over its fit and validation parts."""
-    scored = models.score(model, split, keep=[ID, LABEL, "part"]).withColumnRenamed("probability", "score")
-    evaluated = metrics.evaluate_scores(scored, ["part"])
-    parts = evaluated.agg(
-        F.max(F.when(F.col("part") == "fit", F.col("auc"))).alias("a1"),
-        F.max(F.when(F.col("part") == "holdout", F.col("auc"))).alias("a2"),
-        F.max(F.when(F.col("part") == "fit", F.col("f05"))).alias("f1"),
-        F.max(F.when(F.col("part") == "holdout", F.col("f05"))).alias("f2"))
-    objective = metrics.tuning_objective((F.col("a1"), F.col("a2")), (F.col("f1"), F.col("f2")))
-    value = parts.select(objective.alias("o")).first()["o"]
-    return float(value) if value is not None else float("-inf")
+    return Settings(
+        trees=rng.randrange(100, 351, 25), rate=round(math.exp(rng.uniform(math.log(0.01), math.log(0.06))), 6),
+        depth=rng.randint(9, 15), min_rows=rng.randrange(10, 151, 10), row_fraction=round(rng.uniform(0.2, 1.0), 4),
+        feature_fraction=round(rng.uniform(0.2, 1.0), 4), seed=seed)
+
+
+def trial_objectives(scored: DataFrame) -> DataFrame:
+    """``trial`` and its ``objective`` over the fit and holdout ``part`` of scored rows."""
+    evaluated = metrics.evaluate_scores(scored, ["trial", "part"])
+
+    def of(column: str) -> tuple[Column, Column]:
+        return tuple(F.max(F.when(F.col("part") == part, F.col(column))) for part in ("fit", "holdout"))
+
+    parts = evaluated.groupBy("trial").agg(*(c.alias(f"{name}{i}") for name in ("auc", "f05")
+                                             for i, c in enumerate(of(name))))
+    objective = metrics.tuning_objective((F.col("auc0"), F.col("auc1")), (F.col("f050"), F.col("f051")))
+    return parts.select("trial", F.coalesce(objective, F.lit(float("-inf"))).alias("objective"))
 
 
 def _trial_numbers(spark: SparkSession, trials_dir: str) -> set[int]:
-    if not models._exists(spark, trials_dir):
+    if not storage.exists(spark, trials_dir):
         return set()
     return {r["trial"] for r in spark.read.parquet(trials_dir).select("trial").distinct().collect()}
 
@@ -264,42 +254,43 @@ def tune_model(spark: SparkSession, root: str, study: str = "gbt", n_trials: int
                seed: int = 42) -> DataFrame:
     """Seeded random search over boosted-tree settings, resumable by study name.
 
-    Each finished trial is written to its own folder of the study's trials
-    table, so a stopped study resumes with the trials it lacks and a trial
-    re-run after a failure replaces, never duplicates, its row.  The best
-    trial (largest objective, lowest number on ties) is refitted on all
-    training rows and its settings are written as JSON.
+    All trials grow together, tree by tree, over the same passes.  A trial is scored when its
+    last tree is grown and written to its own folder of the study's trials table, so a stopped
+    study resumes with the trials it lacks and a trial run again replaces, never duplicates, its
+    row.  The best trial (largest objective, lowest number on ties) is refitted on all training
+    rows, and its settings are written as JSON.
     """
     base = work_path(spark, "studies", storage.dataset_key(root), study)
     rows = training_rows(spark, root)
-    split = storage.save_table(spark, sampling.stratified_split(rows, 0.2, seed=seed),
-                               storage.scratch_location(spark, "studies", study, "split"))
-    fit_part = split.filter(F.col("part") == "fit")
     trials_dir = f"{base}/trials"
-    todo = [t for t in range(n_trials) if t not in _trial_numbers(spark, trials_dir)]
-
-    def run(trial: int) -> None:
-        settings = draw_settings(seed, study, trial)
-        model = models.fit(models.boosted_trees(**settings), fit_part, FEATURES)
-        objective = trial_objective(model, split)
-        params = {k: str(v) for k, v in settings.items()}
-        row = spark.createDataFrame([(study, trial, params, objective)],
-                                    "study string, trial int, params map<string,string>, objective double")
-        storage.write_table(row.coalesce(1), f"{trials_dir}/trial={trial}")
-
-    models.run_parallel([(lambda t=t: run(t)) for t in todo], models.cpu_workers())
-    trials = (spark.read.parquet(trials_dir).filter(F.col("study") == study)
-              .filter(F.col("trial") < n_trials)
+    todo = sorted(set(range(n_trials)) - _trial_numbers(spark, trials_dir))
+    if todo:
+        split = sampling.stratified_split(rows, 0.2, seed=seed).withColumn("fitted", F.col("part") == "fit")
+        split = storage.save_table(spark, split, storage.scratch_location(spark, "studies", study, "split"))
+        settings = [draw_settings(seed, study, t) for t in todo]
+
+        def record(done: list[int], forests: list[Forest], blocks: DataFrame) -> None:
+            chance = 1 / (1 + F.exp(-F.col("margin")))
+            scored = boosting.row_margins(blocks, done, len(FEATURES)).select(
+                F.col("model").alias("trial"), F.when(F.col("fitted"), "fit").otherwise("holdout").alias("part"),
+                F.col("label").alias(LABEL), chance.alias("score"), (chance >= 0.5).cast("int").alias("prediction"))
+            for r in trial_objectives(scored).collect():
+                params = {name: str(getattr(settings[r["trial"]], name)) for name in DRAWN}
+                row = spark.createDataFrame([(study, todo[r["trial"]], params, r["objective"])],
+                                            "study string, trial int, params map<string,string>, objective double")
+                storage.write_table(row.coalesce(1), f"{trials_dir}/trial={todo[r['trial']]}")
+
+        boosting.fit_forests(split, FEATURES, settings, ID, LABEL, "fitted", record)
+    trials = (spark.read.parquet(trials_dir).filter((F.col("study") == study) & (F.col("trial") < n_trials))
               .select("study", F.col("trial").cast("int"), "params", "objective"))
     order = Window.partitionBy("study").orderBy(F.desc("objective"), F.asc("trial"))
     ranked = trials.withColumn("is_best", F.row_number().over(order) == 1)
     ranked = storage.save_table(spark, ranked, storage.scratch_location(spark, "studies", study, "ranked"))
     best = ranked.filter("is_best").first()
-    best_settings = draw_settings(seed, study, best["trial"])
-    models.fit_or_load(spark, f"study_{study}", lambda: models.boosted_trees(**best_settings),
-                       best_settings, rows, FEATURES)
+    settings = draw_settings(seed, study, best["trial"])
+    boosting.save_forest(spark, boosting.fit_forests(rows, FEATURES, [settings], ID, LABEL)[0], f"{base}/best_model")
     storage.write_json(spark, f"{base}/best_settings", {"study": study, "trial": best["trial"],
-                                                        "objective": best["objective"], "settings": best_settings})
+                                                        "objective": best["objective"], "settings": asdict(settings)})
     return ranked
 
 

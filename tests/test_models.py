@@ -53,7 +53,7 @@ def test_model_learns_planted_label(spark, table):
 def test_trial_settings_are_repeatable():
     assert training.draw_settings(42, "gbt", 3) == training.draw_settings(42, "gbt", 3)
     s = training.draw_settings(42, "gbt", 0)
-    assert 100 <= s["maxIter"] <= 350 and (s["maxIter"] - 100) % 25 == 0
-    assert 0.01 <= s["stepSize"] <= 0.06 and 9 <= s["maxDepth"] <= 15
-    assert 10 <= s["minInstancesPerNode"] <= 150 and s["minInstancesPerNode"] % 10 == 0
-    assert 0.2 <= s["subsamplingRate"] <= 1.0 and 0.2 <= float(s["featureSubsetStrategy"]) <= 1.0
+    assert 100 <= s.trees <= 350 and (s.trees - 100) % 25 == 0
+    assert 0.01 <= s.rate <= 0.06 and 9 <= s.depth <= 15
+    assert 10 <= s.min_rows <= 150 and s.min_rows % 10 == 0
+    assert 0.2 <= s.row_fraction <= 1.0 and 0.2 <= s.feature_fraction <= 1.0
