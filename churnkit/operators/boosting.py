@@ -371,7 +371,7 @@ def fit_forests(rows: DataFrame, features: list[str], settings: list[Settings],
 
     Rows whose boolean column ``fitted`` is false only get margins.  ``finished`` is called with the
     numbers of the models whose last tree is grown, all models, and a table that :func:`row_margins`
-    reads.  Results do not depend on how the rows are stored, but for rounding.
+    reads, which is gone after the next trees.  Results do not depend on how the rows are stored, but for rounding.
     """
     spark = rows.sparkSession
     inside = F.col(fitted) if fitted else F.lit(True)
@@ -397,6 +397,7 @@ def fit_forests(rows: DataFrame, features: list[str], settings: list[Settings],
                                                  ["keys", "labels", "fitted", "bins", "margins"])
 
     blocks = storage.save_table(spark, table.mapInArrow(cut, BLOCK), f"{folder}/0")
+    written = f"{folder}/0"
     recent: dict[int, list[Tree]] = {m: [] for m in range(len(settings))}
     for number in range(max(s.trees for s in settings)):
         growing = {}
@@ -415,7 +416,8 @@ def fit_forests(rows: DataFrame, features: list[str], settings: list[Settings],
         if done or (number + 1) % WRITTEN_TREES == 0:
             path = f"{folder}/{number + 1}"
             blocks = storage.save_table(spark, blocks.mapInArrow(_add_margins(recent, width), BLOCK), path)
-            recent = {m: [] for m in recent}
+            storage.discard(spark, written)
+            recent, written = {m: [] for m in recent}, path
             if done and finished:
                 finished(done, forests, blocks)
     return forests

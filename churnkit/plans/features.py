@@ -19,6 +19,7 @@ joined, so the joins see one row per subscriber.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +62,7 @@ def build_blocks(spark: SparkSession, root: str, split: str, out_dir: str) -> tu
     return tables.subscribers, blocks
 
 
-def assemble(cleaned: DataFrame, blocks: FeatureBlocks, features: list[str]) -> DataFrame:
+def assemble(cleaned: DataFrame, blocks: Iterable[DataFrame], features: list[str]) -> DataFrame:
     """Join the needed block columns onto the cleaned subscribers and project
     ``abon_id``, ``target`` and the features in order; features left null are 0."""
     subscriber_cols = [f for f in features if f in cleaned.columns]
@@ -92,6 +93,15 @@ def build_feature_table(spark: SparkSession, root: str, split: str, features: li
     return storage.save_table(spark, assemble(cleaning.clean_subscribers(raw), blocks, features), f"{out_dir}/features")
 
 
+def static_features(spark: SparkSession, root: str, split: str, features: list[str] | None = None) -> DataFrame:
+    """Id, label and those of the ``features`` that do not come from contacts or app usage, as a written table."""
+    raw = load_split(spark, root, split).subscribers
+    cleaned, period = cleaning.clean_subscribers(raw), periods.period_features(raw)
+    chosen = [f for f in features or RELEASE_FEATURES if f in {*cleaned.columns, *period.columns}]
+    return storage.save_table(spark, assemble(cleaned, [period], chosen),
+                              storage.scratch_location(spark, "prepared", split, "static"))
+
+
 def build_training_table(spark: SparkSession, root: str, features: list[str] | None = None,
                          out_dir: str | None = None) -> DataFrame:
     return build_feature_table(spark, root, "train", features, out_dir)

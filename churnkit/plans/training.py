@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import random
 from dataclasses import asdict, replace
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
@@ -19,12 +20,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnkit.operators import boosting, metrics, sampling
+from churnkit.operators import boosting, cleaning, metrics, sampling
 from churnkit.operators.boosting import Forest, Settings
 from churnkit.plans import features as prepared
 from churnkit.plans import models
 from churnkit.sources import storage
-from churnkit.sources.tables import ID, LABEL
+from churnkit.sources.tables import ID, LABEL, load_split
 from churnkit.session import work_path
 
 FEATURES = prepared.RELEASE_FEATURES
@@ -113,43 +114,100 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return saved.join(again, ID, "inner")
 
 
+FOREST_SETTINGS = {"numTrees": 200, "maxDepth": 12, "featureSubsetStrategy": "sqrt", "minInstancesPerNode": 5,
+                   "seed": 42}
+
+
+def random_forest_model(spark: SparkSession, train: DataFrame, fresh: bool = False) -> PipelineModel:
+    return models.fit_or_load(spark, "random_forest", lambda: models.random_forest(**FOREST_SETTINGS), FOREST_SETTINGS,
+                              train, FEATURES, fresh=fresh)
+
+
 def train_random_forest(spark: SparkSession, root: str) -> DataFrame:
     """A random forest (200 trees, depth 12, square-root features, 5 rows per leaf)."""
-    settings = {"numTrees": 200, "maxDepth": 12, "featureSubsetStrategy": "sqrt", "minInstancesPerNode": 5,
-                "seed": 42}
-    model = models.fit_or_load(spark, "random_forest", lambda: models.random_forest(**settings), settings,
-                               training_rows(spark, root), FEATURES, fresh=True)
-    return models.score(model, scoring_rows(spark, root))
+    return models.score(random_forest_model(spark, training_rows(spark, root), fresh=True), scoring_rows(spark, root))
 
 
 # Three boosted-tree members of the soft vote.
-SOFT_VOTE_MEMBERS = [
-    {"maxIter": 50, "maxDepth": 3, "stepSize": 0.1, "seed": 1},
-    {"maxIter": 50, "maxDepth": 5, "stepSize": 0.1, "seed": 2},
-    {"maxIter": 50, "maxDepth": 7, "stepSize": 0.1, "seed": 3},
-]
+SOFT_VOTE_MEMBERS = [Settings(trees=100, rate=0.05, depth=depth, min_rows=30, row_fraction=0.7, feature_fraction=0.7,
+                              l2=5.0, seed=seed) for seed, depth in enumerate((3, 5, 7), start=1)]
 
 
-def soft_vote(spark: SparkSession, root: str) -> DataFrame:
-    """Mean churn probability of three boosted-tree models; churn when the mean is above 0.5."""
-    train = training_rows(spark, root)
-    fitted = models.run_parallel([
-        (lambda i=i, s=s: models.fit_or_load(spark, f"soft_vote_{i}", lambda: models.boosted_trees(**s), s,
-                                             train, FEATURES, fresh=True))
-        for i, s in enumerate(SOFT_VOTE_MEMBERS, start=1)], models.cpu_workers())
-    # One assembled vector, then each member's tree model adds its own probability column.
-    test = scoring_rows(spark, root)
-    out = VectorAssembler(inputCols=FEATURES, outputCol=models.FEATURES_COL).transform(
-        test.select(ID, LABEL, *FEATURES))
-    for i, pipeline in enumerate(fitted, start=1):
-        member = pipeline.stages[-1].copy()
-        member.setProbabilityCol(f"_prob{i}").setRawPredictionCol(f"_raw{i}").setPredictionCol(f"_pred{i}")
-        out = member.transform(out).withColumn(f"p{i}", vector_to_array(F.col(f"_prob{i}"))[1])
+def vote(spark: SparkSession, train: DataFrame, test: DataFrame) -> DataFrame:
+    """Mean churn probability of three boosted-tree models, grown together; churn when the mean is above 0.5."""
+    columns = [ID, LABEL, *FEATURES]
+    out = test.select(*columns)
+    for i, forest in enumerate(boosting.fit_forests(train, FEATURES, SOFT_VOTE_MEMBERS, ID, LABEL), start=1):
+        out = boosting.score_forest(forest, out, columns, f"p{i}")
+        columns.append(f"p{i}")
     mean = (F.col("p1") + F.col("p2") + F.col("p3")) / 3.0
     return out.select(ID, LABEL, mean.alias("probability"), (mean > 0.5).cast("int").alias("prediction"),
                       "p1", "p2", "p3")
 
 
+def soft_vote(spark: SparkSession, root: str) -> DataFrame:
+    """Test subscribers scored by the mean of three boosted-tree models."""
+    return vote(spark, training_rows(spark, root), scoring_rows(spark, root))
+
+
+def compare_models(spark: SparkSession, root: str) -> DataFrame:
+    """The candidate models on the same test subscribers, best AUC first.
+
+    Each candidate is fitted unless it is saved for the same rows.  All scores are kept as one
+    table (``tables/<dataset>/scores/candidates``), a row per subscriber and model.
+    """
+    train, test = prepared.build_training_table(spark, root), scoring_rows(spark, root)
+    rows = train.filter(F.col(LABEL).isNotNull())
+    scored = {
+        "train_final_model": models.score(final_model(spark, root, train), test),
+        "train_boosted_trees": models.score(boosted_trees_model(spark, rows), test),
+        "train_random_forest": models.score(random_forest_model(spark, rows), test),
+        "soft_vote": vote(spark, rows, test).select(ID, LABEL, "probability", "prediction"),
+    }
+    scores = reduce(DataFrame.unionByName, [df.withColumn("model", F.lit(name)) for name, df in scored.items()])
+    scores = storage.save_table(spark, scores, storage.table_location(
+        spark, storage.dataset_key(root), "scores", "candidates"))
+    return rank_models(scores)
+
+
+def rank_models(scores: DataFrame) -> DataFrame:
+    """Churn-class metrics of each ``model`` over labelled scores, ranked by AUC, ties by name."""
+    auc = metrics.roc_auc(scores, ["model"], score="probability").select("model", "auc")
+    rates = metrics.confusion_counts(scores, ["model"]).select(
+        "model", metrics.precision().alias("precision_1"), metrics.recall().alias("recall_1"),
+        metrics.f_beta(1.0).alias("f1_1"), metrics.f_beta(0.5).alias("f05_1"),
+        (F.col("tn") + F.col("fp")).cast("bigint").alias("support_0"),
+        (F.col("tp") + F.col("fn")).cast("bigint").alias("support_1"))
+    # One row per model, so the window over the whole result stays small.
+    rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("auc"), "model")).cast("int")
+    return auc.join(rates, "model").select("model", rank.alias("rank"), "auc", "precision_1", "recall_1", "f1_1", "f05_1",
+                                           "support_0", "support_1")
+
+
+# The first model on record: a missed churner weighs as much as 94 false alarms.
+BASELINE = Settings(trees=100, rate=0.1, depth=12, min_rows=20, leaves=110, l2=0.0, positive_weight=94.0, seed=42)
+
+
+def train_baseline_model(spark: SparkSession, root: str) -> DataFrame:
+    """Boosted trees on the cleaned subscriber columns alone, and their errors on both splits."""
+    splits = {}
+    for split in ("train", "test"):
+        cleaned = cleaning.clean_subscribers(load_split(spark, root, split).subscribers)
+        splits[split] = storage.save_table(spark, cleaned.filter(F.col(LABEL).isNotNull()),
+                                           storage.scratch_location(spark, "baseline", split))
+    features = [c for c in splits["train"].columns if c not in (ID, LABEL, "split")]
+    path = f"{models.model_path(spark, 'baseline')}/{storage.dataset_key(root)}"
+    boosting.save_forest(spark, boosting.fit_forests(splits["train"], features, [BASELINE], ID, LABEL)[0], path)
+    model = boosting.load_forest(spark, path)
+    scored = reduce(DataFrame.unionByName, [models.score(model, rows).withColumn("split", F.lit(split))
+                                            for split, rows in splits.items()])
+    auc = metrics.roc_auc(scored, ["split"], score="probability").select("split", "auc")
+    counts = metrics.confusion_counts(scored, ["split"]).select(
+        "split", *(F.col(c).cast("bigint").alias(c) for c in ("tp", "fp", "tn", "fn")), metrics.accuracy().alias("accuracy"),
+        metrics.precision().alias("precision"), metrics.ratio(F.col("fp"), F.col("fp") + F.col("tn")).alias("fpr"))
+    return counts.join(auc, "split")
+
+
 EARLY_STOPPING = Settings(trees=350, rate=0.05, depth=5, min_rows=30, l2=5.0, seed=42)
 
 

@@ -57,7 +57,26 @@ def read_json(spark: SparkSession, path: str) -> dict:
     return json.loads(spark.read.text(path).first()["value"])
 
 
+def _place(spark: SparkSession, path: str):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    place = jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+    files, place = _place(spark, path)
+    return files.exists(place)
+
+
+def finished_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the tables below ``folder`` that were written to their end."""
+    if not exists(spark, folder):
+        return []
+    files, place = _place(spark, folder)
+    names = [status.getPath().getName() for status in files.listStatus(place)]
+    return [name for name in names if exists(spark, f"{folder}/{name}/_SUCCESS")]
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate table.  Only for folders that the caller itself wrote in the same run."""
+    files, place = _place(spark, path)
+    files.delete(place, True)
