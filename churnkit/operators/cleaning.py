@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from churnkit.functions.expressions import numeric_columns
 from churnkit.operators.lookups import bounded_broadcast
-from churnkit.operators.ordering import exact_quantiles, wide_buckets
+from churnkit.operators.ordering import exact_quantiles
+from churnkit.sources.storage import save_table, scratch_location
 from churnkit.sources.tables import ID, LABEL
 
 # Subscriber columns known to be wholly blank in every extract.
@@ -108,14 +109,13 @@ def impute_group_median(df: DataFrame, columns: list[str] | None = None, group:
     """
     columns = columns if columns is not None else DEVICE_MEASURES
     if medians is None and exact:
-        # Exact medians from ranked buckets: no task holds a whole brand's values.
-        wide = wide_buckets(df.select(group, *columns), columns)
-        long = wide.select(group, F.inline(F.array(*[
-            F.struct(F.lit(c).alias("_measure"), F.col(c).cast("double").alias("_value"),
-                     F.col(f"_bk_{c}").alias("_bucket_id")) for c in columns])))
-        q = exact_quantiles(long, [group, "_measure"], "_value", [0.5], bucket="_bucket_id")
+        long = df.select(group, F.inline(F.array(*[
+            F.struct(F.lit(c).alias("_measure"), F.col(c).cast("double").alias("_value")) for c in columns])))
+        q = exact_quantiles(long, [group, "_measure"], "_value", [0.5])
         medians = q.groupBy(group).agg(*[F.max(F.when(F.col("_measure") == c, F.col("_q"))).alias(f"_median_{c}")
                                          for c in columns])
+        # A row per group, written so that the size check before the join does not compute it again.
+        medians = save_table(df.sparkSession, medians, scratch_location(df.sparkSession, "medians"))
     elif medians is None:
         medians = df.groupBy(group).agg(*[F.percentile_approx(c, 0.5, 10000).cast("double").alias(f"_median_{c}")
                                           for c in columns])

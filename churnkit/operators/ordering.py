@@ -12,13 +12,15 @@ bits of the hash, for scores from approximate quantiles.
 from __future__ import annotations
 
 import math
-
-import math
+from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnkit.operators.lookups import bounded_broadcast
+from churnkit.sources.storage import save_table, scratch_location
+
 BUCKET = "_bucket"
 HASH_BUCKET_BITS = 10
 
@@ -90,74 +92,44 @@ def hashed_rank(df: DataFrame, groups: list[str], key: str, seed: int, purpose:
     return ranked.withColumnRenamed("_rank_before", "_rank").drop("_h")
 
 
-def _tamed(column: str) -> Column:
-    value = F.col(column).cast("double")
-    return F.signum(value) * F.log1p(F.abs(value))
-
-
-def wide_buckets(df: DataFrame, columns: list[str], buckets: int = 64, prefix: str = "_bk_") -> DataFrame:
-    """Add ``<prefix><column>``: a bucket id monotone in each column.
-
-    Buckets split ``sign(value) * log(1 + |value|)`` evenly between the column's
-    extremes: one min/max pass (2 x columns numbers reach the driver) and constant
-    work per row.  The logarithm compresses heavy tails so skewed measures still spread
-    over the buckets; the buckets only balance the work and never change a
-    result, since each is ranked exactly.
-    """
-    stats = df.agg(*[e for c in columns for e in (
-        F.min(_tamed(c)).alias(f"lo_{c}"),
-        F.max(_tamed(c)).alias(f"hi_{c}"))]).first()
-    cols = []
-    for c in columns:
-        lo, hi = stats[f"lo_{c}"], stats[f"hi_{c}"]
-        if lo is None or hi is None or hi <= lo:
-            cols.append(F.lit(0).alias(f"{prefix}{c}"))
-            continue
-        scaled = (_tamed(c) - F.lit(lo)) / F.lit(hi - lo) * F.lit(float(buckets))
-        cols.append(F.least(F.floor(scaled), F.lit(buckets - 1)).cast("int").alias(f"{prefix}{c}"))
-    return df.select("*", *cols)
-
-
-def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[float],
-                    bucket: str | None = None, buckets: int = 64) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
+                    accuracy: int = 10_000) -> DataFrame:
     """Exact quantiles with linear interpolation (position p * (n - 1) from 0)
-    of ``value`` per group, as ``(groups..., _p, _q)``.
+    of ``value`` per combination of ``keys``, as ``(keys..., _p, _q)``.
 
-    No task ever holds a whole group: values are cut into ordered buckets,
-    ranked with running totals, and only the two order statistics around each
-    requested position are fetched.  ``bucket`` names a column already
-    monotone in the value within each group (e.g. from :func:`wide_buckets`);
-    without it, buckets are cut at approximate per-group quantiles.
+    A first pass sketches a narrow bracket around each position.  The second
+    counts what lies between the brackets as a whole and what lies inside them
+    value by value, so frequent values cost one row and nothing is sorted but
+    the few distinct values inside.  With at most ``accuracy`` rows every value counts
+    as inside.  The keys' nulls and null values are left out.
     """
-    if not groups:
-        whole = df.withColumn("_whole", F.lit(0))
-        return exact_quantiles(whole, ["_whole"], value, probs, bucket, buckets).drop("_whole")
-    keep = [F.col(bucket).alias(BUCKET)] if bucket else []
-    rows = df.select(*groups, F.col(value).cast("double").alias("_v"), *keep).filter(F.col("_v").isNotNull())
-    if bucket:
-        counts = rows.groupBy(*groups).agg(F.count("*").alias("_n"))
-        bucketed = rows
-    else:
-        edges = [i / buckets for i in range(1, buckets)]
-        counts = rows.groupBy(*groups).agg(
-            F.percentile_approx("_v", F.array(*[F.lit(e) for e in edges]), 10 * buckets).alias("_bounds"),
-            F.count("*").alias("_n"))
-        # One row per group: a small table, broadcast to the value rows.
-        with_bounds = rows.join(F.broadcast(counts), groups, "inner")
-        bucketed = with_bounds.withColumn(
-            BUCKET, F.size(F.filter(F.col("_bounds"), lambda b: b <= F.col("_v")))).drop("_bounds", "_n")
-        counts = counts.drop("_bounds")
-    ranked = running_totals(bucketed, groups, [F.col("_v")], {"_r": F.lit(1)})
-    targets = counts.select(*groups, F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("_p"), "_n")
-    pos = F.col("_p") * (F.col("_n") - 1)
-    targets = targets.select(*groups, "_p", F.floor(pos).cast("long").alias("_lo"),
-                             F.ceil(pos).cast("long").alias("_hi"), (pos - F.floor(pos)).alias("_frac"))
-    wanted = targets.select(*groups, "_p", "_frac", F.explode(F.array(
-        F.struct(F.col("_lo").alias("_rank"), F.lit(0).alias("_end")),
-        F.struct(F.col("_hi").alias("_rank"), F.lit(1).alias("_end")))).alias("_t")).select(
-        *groups, "_p", "_frac", "_t._rank", "_t._end")
-    picked = ranked.withColumnRenamed("_r_before", "_rank").join(F.broadcast(wanted), [*groups, "_rank"], "inner")
-    ends = picked.groupBy(*groups, "_p").agg(F.max("_frac").alias("_frac"),
-                                             F.max(F.when(F.col("_end") == 0, F.col("_v"))).alias("_a"),
-                                             F.max(F.when(F.col("_end") == 1, F.col("_v"))).alias("_b"))
-    return ends.select(*groups, "_p", (F.col("_a") + F.col("_frac") * (F.col("_b") - F.col("_a"))).alias("_q"))
+    spark = df.sparkSession
+    rows = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    # The sketch is off by at most 1 / accuracy of the rows, so a bracket of three times that holds the position.
+    edges = [min(max(p + side * 3 / accuracy, 0.0), 1.0) for p in probs for side in (-1, 1)]
+    sketch = rows.groupBy(*keys).agg(
+        F.count("*").alias("_n"), F.percentile_approx("_v", F.array(*map(F.lit, edges)), accuracy).alias("_edges"))
+    # One row per combination of keys, written because two sketches of the same rows may differ.
+    sketch = save_table(spark, sketch, scratch_location(spark, "quantiles"))
+    placed = rows.join(bounded_broadcast(sketch), keys) if keys else rows.crossJoin(F.broadcast(sketch))
+    brackets = [(F.col("_edges")[i], F.col("_edges")[i + 1]) for i in range(0, len(edges), 2)]
+    inside = reduce(Column.__or__, [F.col("_v").between(low, high) for low, high in brackets], F.col("_n") <= accuracy)
+    passed = sum(((high < F.col("_v")).cast("int") for _, high in brackets), F.lit(0))
+    counts = placed.groupBy(*keys, "_n", F.when(F.col("_n") <= accuracy, 0).otherwise(passed).alias("_passed"),
+                            F.when(inside, F.col("_v")).alias("_v")).agg(F.count("*").alias("_rows"))
+    order = Window.partitionBy(*keys).orderBy("_passed", F.asc_nulls_first("_v")).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = counts.withColumn("_before", F.coalesce(F.sum("_rows").over(order), F.lit(0)))
+
+    def ranked_at(place: Column) -> Column:
+        here = (F.col("_before") <= place) & (place < F.col("_before") + F.col("_rows"))
+        return F.max(F.when(here, F.col("_v")))
+
+    found = []
+    for p in probs:
+        place = F.lit(float(p)) * (F.col("_n") - 1)
+        found += [ranked_at(F.floor(place)), ranked_at(F.ceil(place)), F.max(place - F.floor(place))]
+    ends = ranked.groupBy(*keys).agg(*(c.alias(f"_{i}") for i, c in enumerate(found)))
+    return ends.select(*keys, F.inline(F.array(*(
+        F.struct(F.lit(float(p)).alias("_p"),
+                 (F.col(f"_{3 * i}") + F.col(f"_{3 * i + 2}") * (F.col(f"_{3 * i + 1}") - F.col(f"_{3 * i}"))).alias("_q"))
+        for i, p in enumerate(probs)))))

@@ -2,9 +2,9 @@
 
 Wide tables are profiled by unpivoting to ``(column_name, value)`` with
 ``inline`` and grouping by the column name: each column's moments are merged
-after a map-side partial aggregate.  Exact quantiles are computed from ranked
-buckets (:func:`churnkit.operators.ordering.exact_quantiles`), so no task
-holds a column's distinct values; the approximate profile uses
+after a map-side partial aggregate, and the long form is never stored.  Exact
+quantiles come from narrowed brackets (:func:`churnkit.operators.ordering.exact_quantiles`),
+so no task holds or sorts a column; the approximate profile uses
 ``percentile_approx`` with bounded memory instead.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from churnkit.functions.expressions import numeric_columns, sum_or_zero
 from churnkit.operators.lookups import attach_label, bounded_broadcast
-from churnkit.operators.ordering import exact_quantiles, wide_buckets
+from churnkit.operators.ordering import exact_quantiles
 from churnkit.sources.storage import save_table, scratch_location
 from churnkit.sources.tables import APP_MEASURES, ID, LABEL
 
@@ -30,23 +30,6 @@ def unpivot(df: DataFrame, columns: list[str], keep: list[str] | None = None,
         F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias(value)) for c in columns])))
 
 
-def bucketed_unpivot(df: DataFrame, columns: list[str], keep: list[str], name: str) -> DataFrame:
-    """Long form ``(keep..., name, value, bucket)`` where ``bucket`` is monotone
-    in the value within each column (cut in the wide table, before unpivoting)."""
-    narrow = df.select(*keep, *columns)
-    # Unpivoting multiplies rows by the column count; spread a table held in
-    # few partitions over every core first.
-    narrow = narrow.hint("rebalance")
-    wide = wide_buckets(narrow, columns)
-    long = wide.select(*keep, F.inline(F.array(*[
-        F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias("value"), F.col(f"_bk_{c}").alias("bucket"))
-        for c in columns])))
-    # Written once and read back: the moments, the counts and the ranking all
-    # read it, and none of them recomputes the scan and the bucketing.
-    spark = df.sparkSession
-    return save_table(spark, long, scratch_location(spark, "profile"))
-
-
 def _moments(value: str) -> list[Column]:
     v = F.col(value)
     return [F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
@@ -58,20 +41,18 @@ def describe(df: DataFrame, columns: list[str], groups: list[str] | None = None,
     """Count, mean, sample std, min, quartiles (linear interpolation) and max per column.
 
     Moments are one partial+final aggregate.  Exact quartiles come from
-    :func:`exact_quantiles` (ranked buckets, so no task holds a whole
-    column); ``exact=False`` uses ``percentile_approx`` in the same aggregate.
+    :func:`exact_quantiles` in two further passes; ``exact=False`` uses ``percentile_approx`` in the same aggregate.
     """
     groups = groups or []
     keys = [*groups, name]
+    long = unpivot(df, columns, groups, name=name)
     if not exact:
-        long = unpivot(df, columns, groups, name=name)
         q = F.percentile_approx("value", F.array(*[F.lit(p) for p in QUARTILES]), accuracy)
         stats = long.groupBy(*keys).agg(*_moments("value"), q.alias("_q"))
         quartiles = [F.col("_q")[i].cast("double").alias(a) for i, a in enumerate(("q25", "median", "q75"))]
     else:
-        long = bucketed_unpivot(df, columns, groups, name)
         stats = long.groupBy(*keys).agg(*_moments("value"))
-        q = exact_quantiles(long, keys, "value", QUARTILES, bucket="bucket").groupBy(*keys).agg(
+        q = exact_quantiles(long, keys, "value", QUARTILES).groupBy(*keys).agg(
             *[F.max(F.when(F.col("_p") == p, F.col("_q"))).alias(a)
               for p, a in zip(QUARTILES, ("q25", "median", "q75"))])
         stats = stats.join(q, keys, "left")
@@ -119,7 +100,11 @@ def class_balance(facts: DataFrame, subscribers: DataFrame) -> DataFrame:
 
 def describe_by_class(labelled: DataFrame, measures: list[str] | None = None) -> DataFrame:
     """The column profile of each measure within each class."""
-    return describe(labelled, measures or APP_MEASURES, groups=[LABEL], name="measure")
+    measures = measures or APP_MEASURES
+    spark = labelled.sparkSession
+    # Labels meet the fact rows once, not in every pass.
+    labelled = save_table(spark, labelled.select(LABEL, *measures), scratch_location(spark, "profile"))
+    return describe(labelled, measures, groups=[LABEL], name="measure")
 
 
 def entity_item_counts(facts: DataFrame, subscribers: DataFrame, item: str = "Application") -> DataFrame:
@@ -134,16 +119,18 @@ def box_stats(values: DataFrame, groups: list[str], measures: list[str]) -> Data
     Two passes: quartiles per (group, measure), then those few rows are
     broadcast back for one conditional aggregate of whiskers and outliers.
     """
-    long = bucketed_unpivot(values, measures, groups, "measure").filter(F.col("value").isNotNull())
+    spark = values.sparkSession
+    values = save_table(spark, values.select(*groups, *measures), scratch_location(spark, "profile"))
+    long = unpivot(values, measures, groups, "measure").filter(F.col("value").isNotNull())
     keys = [*groups, "measure"]
     counts = long.groupBy(*keys).agg(F.count("*").alias("n"))
-    q = exact_quantiles(long, keys, "value", QUARTILES, bucket="bucket").groupBy(*keys).agg(
+    q = exact_quantiles(long, keys, "value", QUARTILES).groupBy(*keys).agg(
         *[F.max(F.when(F.col("_p") == p, F.col("_q"))).alias(a) for p, a in zip(QUARTILES, ("q1", "median", "q3"))])
     quart = counts.join(q, keys, "inner")
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")
-    joined = long.drop("bucket").join(F.broadcast(quart), keys, "inner")
+    joined = long.join(F.broadcast(quart), keys, "inner")
     # The lower whisker is the smallest value at or above the lower fence, so a
     # value is below the whisker exactly when it is below the fence (same above).
     fences = joined.groupBy(*keys).agg(

@@ -237,11 +237,21 @@ def test_rating_needs_every_run(spark):
     assert [(r["feature"], round(r["rating"], 6), r["rank"]) for r in out] == [("x", 0.4, 1)]
 
 
-def test_quantiles_of_large_negative_values(spark):
-    from churnkit.operators.ordering import wide_buckets
-    rows = spark.range(2001).select((-6e7 + F.col("id") * 25_000.0).alias("x"))
-    buckets = [r[0] for r in wide_buckets(rows, ["x"]).orderBy("x").select("_bk_x").collect()]
-    assert buckets == sorted(buckets) and len(set(buckets)) > 10
+@pytest.mark.parametrize("accuracy", [40, 10_000])
+def test_quantiles_equal_numpy(spark, accuracy):
+    from churnkit.operators.ordering import exact_quantiles
+    rng = np.random.default_rng(8)
+    columns = {"negative": -6e7 + np.arange(2001) * 25_000.0, "zeros": np.where(rng.random(3000) < 0.9, 0.0, rng.normal(size=3000)),
+               "two": rng.integers(0, 2, 1000).astype(float), "spread": np.exp(rng.normal(size=2500) * 4),
+               "three": np.array([3.0, 1.0, 2.0]), "one": np.array([7.0]), "edge": np.arange(accuracy + 1.0)}
+    rows = [(name, float(v)) for name, values in columns.items() for v in values] + [("one", None), ("none", None)]
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    table = spark.createDataFrame(rows, "name string, v double").repartition(7)
+    found = {(r["name"], r["_p"]): r["_q"] for r in exact_quantiles(table, ["name"], "v", probs, accuracy).collect()}
+    assert found == {(name, p): pytest.approx(float(np.quantile(values, p)), rel=1e-12)
+                     for name, values in columns.items() for p in probs}
+    whole = exact_quantiles(table.filter("name = 'spread'"), [], "v", [0.5], accuracy).first()
+    assert whole["_q"] == pytest.approx(float(np.median(columns["spread"])), rel=1e-12)
 
 
 def test_binned_auc_keeps_its_bound_with_a_dominant_score(spark):
