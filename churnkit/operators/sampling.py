@@ -7,11 +7,8 @@ ranks computed with bucketed running totals
 (:func:`churnkit.operators.ordering.hashed_rank`), never from a window over a
 whole class.
 
-SMOTE finds exact k nearest minority neighbours without comparing all pairs:
-rows are projected on their principal directions; each row's k-th distance
-among its neighbours in projection order bounds its true k-NN radius r; since
-a projection never increases distances, every true neighbour lies within r of
-it on each axis, so a join on grid cells of the top three axes finds them all.
+SMOTE finds the nearest minority neighbours with
+:func:`churnkit.operators.neighbours.nearest_neighbours`, without comparing all pairs.
 """
 
 from __future__ import annotations
@@ -19,12 +16,11 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-import numpy as np
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnkit.operators.ordering import BUCKET, hashed_rank, quantile_bucket, running_totals
+from churnkit.operators.neighbours import nearest_neighbours
+from churnkit.operators.ordering import hashed_rank
 from churnkit.sources.tables import ID, LABEL
 
 SYNTHETIC = "is_synthetic"
@@ -94,110 +90,6 @@ def _vector(features: list[str]) -> Column:
     return F.array(*[F.col(f).cast("double") for f in features])
 
 
-def _distance(a: str, b: str) -> Column:
-    return F.sqrt(F.aggregate(F.zip_with(F.col(a), F.col(b), lambda x, y: (x - y) * (x - y)),
-                              F.lit(0.0), lambda acc, v: acc + v))
-
-
-def principal_axes(df: DataFrame, features: list[str], count: int = 3) -> list[list[float]]:
-    """Unit vectors along the ``count`` directions of largest spread, largest first.
-
-    The covariance matrix comes from one aggregate pass (features^2 numbers
-    reach the driver).  Projecting on a unit vector never lengthens a
-    distance, so every axis bounds neighbour searches; the principal
-    directions separate the points best.
-    """
-    d = len(features)
-    pairs = [(i, j) for i in range(d) for j in range(i, d)]
-    row = df.agg(*[F.covar_pop(F.col(features[i]).cast("double"), F.col(features[j]).cast("double")).alias(f"c{i}_{j}")
-                   for i, j in pairs]).first()
-    cov = np.zeros((d, d))
-    for i, j in pairs:
-        value = row[f"c{i}_{j}"] or 0.0
-        cov[i, j] = cov[j, i] = value
-    _, vectors = np.linalg.eigh(cov)
-    axes = []
-    for a in range(1, min(count, d) + 1):
-        v = vectors[:, -a]
-        axes.append([float(x) for x in v / (np.linalg.norm(v) or 1.0)])
-    return axes
-
-
-def _projection_ranks(points: DataFrame) -> DataFrame:
-    """Rank (0-based) of each point in (projection, id) order."""
-    bucketed = quantile_bucket(points, "_p", 256)
-    ranked = running_totals(bucketed, [], [F.col("_p"), F.col("_pid")], {"_r": F.lit(1)})
-    return ranked.withColumnRenamed("_r_before", "_r")
-
-
-def _rank_window_candidates(points: DataFrame, window: int) -> DataFrame:
-    """Pairs (x, y) whose projection ranks differ by 1..window."""
-    offsets = [o for o in range(-window, window + 1) if o != 0]
-    probes = points.select("_pid", "_vec", F.explode(F.array(*[F.col("_r") + F.lit(o) for o in offsets])).alias("_r"))
-    others = points.select(F.col("_r"), F.col("_pid").alias("_nid"), F.col("_vec").alias("_nvec"))
-    return probes.join(others, "_r", "inner").select("_pid", "_vec", "_nid", "_nvec")
-
-
-def _top_k(pairs: DataFrame, k: int) -> DataFrame:
-    """Each point's k nearest candidates (ties by neighbour id), as a list."""
-    with_d = pairs.withColumn("_d", _distance("_vec", "_nvec"))
-    order = Window.partitionBy("_pid").orderBy("_d", "_nid")
-    best = with_d.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= k)
-    return best.groupBy("_pid").agg(
-        F.max("_d").alias("_radius"),
-        F.sort_array(F.collect_list(F.struct("_n", "_nvec"))).alias("_nbrs"))
-
-
-def nearest_neighbours(points: DataFrame, features: list[str], k: int, exact: bool = True,
-                       candidates: int = 20, key: str = ID) -> DataFrame:
-    """For every point: its k nearest other points by Euclidean distance over
-    the unscaled features, as ``_nbrs`` (list of feature arrays), with ``_pid``
-    (the key), ``_vec`` and ``_r`` (rank in projection order).
-
-    ``exact`` adds the band join that proves the neighbours exact; otherwise
-    the neighbours are the nearest among ``candidates`` rows on each side in
-    projection order.
-    """
-    axes = principal_axes(points, features, 3)
-    projections = [sum((F.col(f).cast("double") * F.lit(w) for f, w in zip(features, axis)), F.lit(0.0))
-                   .alias(f"_p{a}") for a, axis in enumerate(axes)]
-    pts = (points.select(F.col(key).alias("_pid"), _vector(features).alias("_vec"), *projections)
-           .withColumn("_p", F.col("_p0")))
-    ranked = _projection_ranks(pts)
-    window = max(k, candidates if not exact else k)
-    near = _top_k(_rank_window_candidates(ranked, window), k)
-    if not exact:
-        return ranked.join(near, "_pid", "inner").select("_pid", "_vec", "_r", "_nbrs")
-    # Grid join: a true neighbour y of x lies within radius_x of x on every
-    # axis, so x probes the grid cells of the box around it on the principal
-    # axes and only points in those cells are compared.  Cell widths are at
-    # least 1/16 of each axis's span, bounding the cells one point probes.
-    # A hair of slack keeps a neighbour exactly on the boundary despite rounding.
-    slack = F.col("_radius") * F.lit(1 + 1e-9) + F.lit(1e-12)
-    bounded = ranked.join(near.select("_pid", slack.alias("_radius")), "_pid", "inner")
-    dims = range(len(axes))
-    stats = bounded.agg(F.percentile_approx("_radius", 0.5).alias("med"),
-                        *[e for a in dims for e in (F.min(f"_p{a}").alias(f"lo{a}"), F.max(f"_p{a}").alias(f"hi{a}"))]
-                        ).first()
-    widths = [max(stats["med"] or 0.0, ((stats[f"hi{a}"] or 0.0) - (stats[f"lo{a}"] or 0.0)) / 16.0, 1e-9)
-              for a in dims]
-    probes = bounded.select("_pid", "_vec", "_radius", *[f"_p{a}" for a in dims])
-    for a in dims:
-        first = F.floor((F.col(f"_p{a}") - F.col("_radius")) / F.lit(widths[a])).cast("long")
-        last = F.floor((F.col(f"_p{a}") + F.col("_radius")) / F.lit(widths[a])).cast("long")
-        probes = probes.select("*", F.explode(F.sequence(first, last)).alias(f"_c{a}"))
-    others = ranked.select(F.col("_pid").alias("_nid"), F.col("_vec").alias("_nvec"),
-                           *[F.col(f"_p{a}").alias(f"_np{a}") for a in dims],
-                           *[F.floor(F.col(f"_p{a}") / F.lit(widths[a])).cast("long").alias(f"_c{a}") for a in dims])
-    inside = F.col("_nid") != F.col("_pid")
-    for a in dims:
-        inside = inside & (F.abs(F.col(f"_np{a}") - F.col(f"_p{a}")) <= F.col("_radius"))
-    pairs = (probes.join(others, [f"_c{a}" for a in dims], "inner").filter(inside)
-             .select("_pid", "_vec", "_nid", "_nvec"))
-    exact_near = _top_k(pairs, k)
-    return ranked.join(exact_near.select("_pid", "_nbrs"), "_pid", "inner").select("_pid", "_vec", "_r", "_nbrs")
-
-
 def _unit_draw(seed: int, purpose: str, *cols: Column) -> Column:
     """A uniform draw in [0, 1) from a seeded hash (53 random bits)."""
     h = F.xxhash64(F.lit(seed), F.lit(purpose), *cols)
@@ -210,8 +102,9 @@ def smote(minority: DataFrame, features: list[str], n_synthetic: int, k: int = 5
     """``n_synthetic`` new rows, each x + u * (y - x) for a minority row x, one
     of its k nearest minority neighbours y and one u in [0, 1).
 
-    Rows are dealt to x in projection-rank order (n div m each, one more for
-    the first n mod m), so the count is exact; the neighbour and u are seeded
+    Without ``exact``, y is one of the ``candidates`` nearest, of which only the first must be
+    searched for, so that fewer cells are visited.  Rows are dealt to x in hashed order (n div m
+    each, one more for the first n mod m), so the count is exact; the neighbour and u are seeded
     hash draws of (x, j).  Synthetic rows have a null key.
     """
     cols = [F.lit(None).cast("long").alias(key), F.lit(label_value).cast("int").alias(label),
@@ -219,15 +112,16 @@ def smote(minority: DataFrame, features: list[str], n_synthetic: int, k: int = 5
     m = minority.count()
     if n_synthetic <= 0 or m < 2:
         return minority.sparkSession.createDataFrame([], minority.select(*cols).schema)
-    k = min(k, m - 1)
-    nbrs = nearest_neighbours(minority, features, k, exact=exact, candidates=candidates, key=key)
+    rows = hashed_rank(minority.select(F.col(key).alias("_pid"), _vector(features).alias("_vec")), [], "_pid", seed, "smote")
+    near = nearest_neighbours(rows, "_vec", min(k if exact else candidates, m - 1), None if exact else 1)
+    nbrs = rows.join(near.select(F.col("vector").alias("_vec"), F.col("neighbours").alias("_nbrs")), "_vec")
     per, extra = divmod(n_synthetic, m)
-    copies = F.lit(per) + F.when(F.col("_r") < extra, F.lit(1)).otherwise(F.lit(0))
+    copies = F.lit(per) + F.when(F.col("_rank") < extra, F.lit(1)).otherwise(F.lit(0))
     expanded = nbrs.filter(copies > 0).select("*", F.explode(F.sequence(F.lit(0), copies - 1)).alias("_j"))
     pick = (F.xxhash64(F.lit(seed), F.lit("neighbour"), F.col("_pid"), F.col("_j")).bitwiseAND(F.lit(0x7FFFFFFF))
             % F.size("_nbrs"))
     u = _unit_draw(seed, "gap", F.col("_pid"), F.col("_j"))
-    chosen = expanded.select("_vec", F.element_at("_nbrs", (pick + 1).cast("int"))["_nvec"].alias("_y"), u.alias("_u"))
+    chosen = expanded.select("_vec", F.element_at("_nbrs", (pick + 1).cast("int")).alias("_y"), u.alias("_u"))
     synth = chosen.select(F.zip_with("_vec", "_y", lambda a, b: a + F.col("_u") * (b - a)).alias("_s"))
     return synth.select(*cols[:3], *[F.col("_s")[i].alias(f) for i, f in enumerate(features)])
 

@@ -117,3 +117,21 @@ def test_smote_with_few_positives_uses_all_of_them(spark):
     out = sampling.oversample(df, ["a"], k=5, seed=1)
     synth = [r["a"] for r in out.filter("is_synthetic").collect()]
     assert len(synth) == 5 and all(0.0 <= s <= 3.0 for s in synth)
+
+
+@pytest.mark.parametrize("enough", [5, 1])
+def test_neighbours_over_many_cells(spark, enough, monkeypatch):
+    from churnkit.operators import neighbours
+    monkeypatch.setattr(neighbours, "CELL", 12)
+    rng = np.random.default_rng(9)
+    # Two crowds, far outliers, one point many times and a coarse grid with equal distances.
+    points = np.concatenate([rng.normal(size=(120, 3)), rng.normal(size=(60, 3)) * 0.01 + 5, rng.normal(size=(5, 3)) * 1e4,
+                             np.ones((30, 3)), rng.integers(0, 4, (80, 3)).astype(float)])
+    table = spark.createDataFrame([(p.tolist(),) for p in points], "v array<double>").repartition(4)
+    found = neighbours.nearest_neighbours(table, "v", 5, enough).collect()
+    assert len(found) == len(np.unique(points, axis=0))
+    for r in found:
+        distances = np.sort(np.sqrt(((points - np.array(r.vector)) ** 2).sum(1)))[1:]      # itself left out
+        got = np.sort(np.sqrt(((np.array(r.neighbours) - np.array(r.vector)) ** 2).sum(1)))
+        assert enough <= len(got) <= 5 and np.allclose(got, distances[:len(got)])
+    assert neighbours.nearest_neighbours(table.filter("false"), "v", 5).count() == 0
