@@ -355,9 +355,31 @@ def tune_model(spark: SparkSession, root: str, study: str = "gbt", n_trials: int
 # --- feed-forward network --------------------------------------------------------------
 
 NETWORK_LAYERS = [len(FEATURES), 16, 8, 2]
+EPOCH_STEPS = 5             # passes over the rows in one epoch
 
 
-def _probability_frame(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
+def network_epochs(rows: DataFrame, epochs: int, seed: int) -> list[PipelineModel]:
+    """The network after each epoch, on features standardised by the means and deviations of ``rows``.
+
+    An epoch is a short full-batch fit that starts from the weights of the one before.
+    """
+    data = models.model_input(rows, FEATURES)
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="_raw_features")
+    scaler = StandardScaler(inputCol="_raw_features", outputCol=models.FEATURES_COL, withMean=True, withStd=True)
+    prepared_rows = Pipeline(stages=[assembler, scaler]).fit(data)
+    data = prepared_rows.transform(data).select(models.FEATURES_COL, models.ML_LABEL).persist()
+    network = MultilayerPerceptronClassifier(featuresCol=models.FEATURES_COL, labelCol=models.ML_LABEL,
+                                             layers=NETWORK_LAYERS, maxIter=EPOCH_STEPS, tol=1e-9, seed=seed)
+    found = []
+    for _ in range(epochs):
+        fitted = network.fit(data)
+        network = network.setInitialWeights(fitted.weights)
+        found.append(PipelineModel(stages=[*prepared_rows.stages, fitted]))
+    data.unpersist()
+    return found
+
+
+def network_scores(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
     out = model.transform(df)
     return out.select(*keep, vector_to_array(F.col("probability"))[1].alias("probability"))
 
@@ -365,38 +387,19 @@ def _probability_frame(model: PipelineModel, df: DataFrame, keep: list[str]) ->
 def train_neural(spark: SparkSession, root: str, epochs: int = 20, seed: int = 42) -> DataFrame:
     """A small feed-forward network on standardised features.
 
-    Full-batch L-BFGS is deterministic for a seed, so the network after e
-    epochs equals a fit with ``maxIter = e``; fitting e = 1..epochs gives the
-    per-epoch history of loss and accuracy on the fit and held-out parts,
-    written beside the model.  Labels round the probability (0.5 gives 0).
+    Loss and accuracy after each epoch, on the fit and held-out parts, are written beside the
+    model.  Labels round the probability (0.5 gives 0).
     """
     base = work_path(spark, "models", "neural")
-    rows = training_rows(spark, root)
-    split = storage.save_table(spark, sampling.stratified_split(rows, 0.2, seed=seed),
+    split = storage.save_table(spark, sampling.stratified_split(training_rows(spark, root), 0.2, seed=seed),
                                storage.scratch_location(spark, "neural", "split"))
-    fit_part = split.filter(F.col("part") == "fit")
-    data = models.model_input(fit_part, FEATURES)
-
-    def fit_epochs(e: int) -> PipelineModel:
-        return Pipeline(stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="_raw_features"),
-            StandardScaler(inputCol="_raw_features", outputCol=models.FEATURES_COL, withMean=True, withStd=True),
-            MultilayerPerceptronClassifier(featuresCol=models.FEATURES_COL, labelCol=models.ML_LABEL,
-                                           layers=NETWORK_LAYERS, maxIter=e, seed=seed, blockSize=128),
-        ]).fit(data)
-
-    fitted = models.run_parallel([(lambda e=e: fit_epochs(e)) for e in range(1, epochs + 1)], models.cpu_workers())
-    history = None
-    for epoch, model in enumerate(fitted, start=1):
-        probs = _probability_frame(model, split.select(ID, LABEL, "part", *FEATURES), [ID, LABEL, "part"])
-        clipped = F.least(F.greatest(F.col("probability"), F.lit(1e-15)), F.lit(1 - 1e-15))
-        logit = F.log(clipped / (F.lit(1.0) - clipped))
-        epoch_stats = metrics.log_loss_accuracy(probs.withColumn("logit", logit), ["part"]).withColumn(
-            "epoch", F.lit(epoch))
-        history = epoch_stats if history is None else history.unionByName(epoch_stats)
+    fitted = network_epochs(split.filter("part = 'fit'"), epochs, seed)
+    keep = [ID, LABEL, "part"]
+    scored = reduce(DataFrame.unionByName, [network_scores(model, split, keep).withColumn("epoch", F.lit(epoch))
+                                            for epoch, model in enumerate(fitted, start=1)])
+    clipped = F.least(F.greatest(F.col("probability"), F.lit(1e-15)), F.lit(1 - 1e-15))
+    history = metrics.log_loss_accuracy(scored.withColumn("logit", F.log(clipped / (1 - clipped))), ["epoch", "part"])
     storage.write_table(history.select("epoch", "part", "loss", "accuracy", "rows"), f"{base}/history")
-    final = fitted[-1]
-    models.save_model(spark, final, f"{base}/model_final")
-    test = scoring_rows(spark, root)
-    probs = _probability_frame(final, test.select(ID, LABEL, *FEATURES), [ID, LABEL])
+    models.save_model(spark, fitted[-1], f"{base}/model_final")
+    probs = network_scores(fitted[-1], scoring_rows(spark, root), [ID, LABEL])
     return probs.select(ID, LABEL, "probability", (F.col("probability") > 0.5).cast("int").alias("prediction"))
