@@ -81,15 +81,25 @@ def best_branches(spark: SparkSession, messages: DataFrame, branches: int = 1) -
     return path
 
 
+def _single_messages(spark: SparkSession, messages: DataFrame) -> DataFrame:
+    keys, rest = ["tree_id", "message_id"], ["parent_id", "role", "text", "score"]
+    if messages.groupBy(*keys).count().filter("count > 1").isEmpty():
+        return messages
+    return stage(spark, messages.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("kept")).select(*keys, "kept.*"),
+                 "single-messages")
+
+
 def format_branches(spark: SparkSession, messages: DataFrame, branches: int = 1,
                     learn_from: tuple[str, ...] = ("assistant",)) -> DataFrame:
     """Format the best branches of reply trees, one conversation in each row.
 
     ``messages``: ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text``, ``score``; an answer to an
-    unknown message starts a path, and rows without a tree or message id are left out.  Returns
+    unknown message starts a path, and rows without a tree or message id are left out.  Of rows with
+    the same tree and message id one counts: that of the smallest parent, then role, text and score.  Returns
     ``tree_id``, ``leaf_id``, ``text`` and ``loss``: the spans of ``text`` (start and length in code
     points) that hold the texts of the roles in ``learn_from``.  Null roles and texts are empty.
     """
+    messages = _single_messages(spark, messages)
     path = best_branches(spark, messages, branches)
     turn = F.struct("depth", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     turns = (path.join(messages.select("tree_id", "message_id", "role", "text"), ["tree_id", "message_id"])

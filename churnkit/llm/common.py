@@ -109,13 +109,23 @@ def map_texts(documents: DataFrame, compute: Callable[[list[str]], list], added:
     return rows.mapInArrow(run, StructType(kept + new.fields))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` bears it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def keep_documents(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The ``documents`` whose ``doc_id`` (null included) is among ``ids``; of repeated rows one stays."""
-    chosen = bounded_broadcast(ids.select(F.col("doc_id").alias("chosen")).distinct())
-    kept = documents.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi")
-    again = documents.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("again"))
+    other = unused_name(documents, "id")
+    same = F.col("doc_id").eqNullSafe(F.col(other))
+    chosen = bounded_broadcast(ids.select(F.col("doc_id").alias(other)).distinct())
+    kept = documents.join(chosen, same, "left_semi")
+    again = documents.groupBy("doc_id").agg(F.count("*").alias(other)).filter(F.col(other) > 1).select(
+        F.col("doc_id").alias(other))
     if again.isEmpty():
         return kept
-    repeats = F.col("doc_id").eqNullSafe(F.col("again"))
-    return kept.join(again, repeats, "left_anti").union(
-        kept.join(again, repeats, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return kept.join(again, same, "left_anti").union(
+        kept.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
