@@ -260,10 +260,11 @@ BLOCK = "keys binary, labels binary, fitted binary, bins binary, margins binary"
 
 
 def _arrays(block: dict, width: int) -> tuple[np.ndarray, ...]:
-    keys, labels, fitted = (np.frombuffer(block[name], kind) for name, kind in (
-        ("keys", np.int64), ("labels", np.int8), ("fitted", np.bool_)))
-    return (keys, labels, fitted, np.frombuffer(block["bins"], np.uint8).reshape(-1, width),
-            np.frombuffer(block["margins"], np.float64).reshape(-1, len(keys)))
+    keys, labels, bins = (np.frombuffer(block[name], kind) for name, kind in (
+        ("keys", np.int64), ("labels", np.int8), ("bins", np.uint8)))
+    fitted, margins = (np.frombuffer(block[name], kind).reshape(-1, len(keys)) for name, kind in (
+        ("fitted", np.bool_), ("margins", np.float64)))     # a row for each model
+    return keys, labels, fitted, bins.reshape(-1, width), margins
 
 
 def _chosen(keys: np.ndarray, seed: int, tree: int, fraction: float) -> np.ndarray:
@@ -300,7 +301,7 @@ def _send(growing: dict[int, Growing], width: int) -> Callable:
                 keys, labels, fitted, bins, margins = _arrays(block, width)
                 sent = []
                 for model, g in growing.items():
-                    rows = np.flatnonzero(fitted & _chosen(keys, g.settings.seed, g.number, g.settings.row_fraction))
+                    rows = np.flatnonzero(fitted[model] & _chosen(keys, g.settings.seed, g.number, g.settings.row_fraction))
                     inside, slopes = bins[rows], g.slopes(labels[rows], margins[model][rows], bins[rows])
                     leaf = g.tree.leaf_of(inside)
                     for node, (count, _) in g.open.items():
@@ -365,25 +366,26 @@ def _grow_trees(blocks: DataFrame, growing: dict[int, Growing], width: int) -> N
 
 
 def fit_forests(rows: DataFrame, features: list[str], settings: list[Settings], key: str, label: str,
-                fitted: str | None = None, finished: Callable[[list[int], list[Forest], DataFrame], None] | None = None
+                fitted: list[str] | None = None, finished: Callable[[list[int], list[Forest], DataFrame], None] | None = None
                 ) -> list[Forest]:
     """Fit one model for each of ``settings`` on ``rows``: an integer ``key``, a 0/1 ``label`` and ``features``.
 
-    Rows whose boolean column ``fitted`` is false only get margins.  ``finished`` is called with the
+    ``fitted`` names a boolean column for each model: rows where it is false only get margins.  ``finished`` is called with the
     numbers of the models whose last tree is grown, all models, and a table that :func:`row_margins`
     reads, which is gone after the next trees.  Results do not depend on how the rows are stored, but for rounding.
     """
     spark = rows.sparkSession
-    inside = F.col(fitted) if fitted else F.lit(True)
+    inside = F.array(*(F.col(fitted[i]) if fitted else F.lit(True) for i in range(len(settings))))
     table = rows.select(F.col(key).cast("long").alias("key"), F.col(label).cast("byte").alias("label"),
                         inside.alias("fitted"), *(F.col(f).cast("double").alias(f"f{i}") for i, f in enumerate(features)))
     shares = [i / BINS for i in range(1, BINS)]
     columns = [f"f{i}" for i in range(len(features))]
-    bounds = [np.unique(q) for q in table.filter("fitted").approxQuantile(columns, shares, 0.1 / BINS)]
-    counts = {r["label"]: r["count"] for r in table.filter("fitted").groupBy("label").count().collect()}
-    none, some = counts.get(0, 0), counts.get(1, 0)
+    bounds = [np.unique(q) for q in table.filter("exists(fitted, x -> x)").approxQuantile(columns, shares, 0.1 / BINS)]
+    counts = table.agg(*(F.count_if(F.col("fitted")[i] & (F.col("label") == y)) for i in range(len(settings))
+                         for y in (0, 1))).first()
+    classes = list(zip(counts[::2], counts[1::2]))
     forests = [Forest(features, bounds, float(np.log((some * s.positive_weight + 1e-9) / (none + 1e-9))), s)
-               for s in settings]
+               for s, (none, some) in zip(settings, classes)]
     width, folder = len(features), storage.scratch_location(spark, "boosting")
 
     def cut(batches):
@@ -391,7 +393,7 @@ def fit_forests(rows: DataFrame, features: list[str], settings: list[Settings],
             values = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in columns], 1)
             margins = np.repeat([[f.base] for f in forests], len(values), 1)
             arrays = [batch.column("key").to_numpy(), batch.column("label").to_numpy(),
-                      batch.column("fitted").to_numpy(zero_copy_only=False), forests[0].bins(values), margins]
+                      batch.column("fitted").flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1).T, forests[0].bins(values), margins]
             if len(values):
                 yield pa.RecordBatch.from_arrays([pa.array([a.tobytes()]) for a in arrays],
                                                  ["keys", "labels", "fitted", "bins", "margins"])
@@ -405,7 +407,7 @@ def fit_forests(rows: DataFrame, features: list[str], settings: list[Settings],
             if number < s.trees:
                 draw = np.random.default_rng([s.seed, number])
                 chosen = np.sort(draw.permutation(width)[:max(1, round(width * s.feature_fraction))])
-                expected = int((none + some) * s.row_fraction)
+                expected = int(sum(classes[model]) * s.row_fraction)
                 growing[model] = Growing(s, number, recent[model], root(expected), chosen, {0: (expected, 0)})
         _grow_trees(blocks, growing, width)
         for model, g in growing.items():
@@ -444,7 +446,7 @@ def row_margins(blocks: DataFrame, models: list[int], width: int) -> DataFrame:
                 keys, labels, fitted, _, margins = _arrays(block, width)
                 for model in models:
                     yield pa.RecordBatch.from_arrays(
-                        list(map(pa.array, (np.full(len(keys), model, np.int32), keys, labels.astype(np.int32), fitted,
+                        list(map(pa.array, (np.full(len(keys), model, np.int32), keys, labels.astype(np.int32), fitted[model],
                                             margins[model]))), names)
 
     return blocks.mapInArrow(read, "model int, key long, label int, fitted boolean, margin double")

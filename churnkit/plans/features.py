@@ -93,6 +93,23 @@ def build_feature_table(spark: SparkSession, root: str, split: str, features: li
     return storage.save_table(spark, assemble(cleaning.clean_subscribers(raw), blocks, features), f"{out_dir}/features")
 
 
+def build_wide_table(spark: SparkSession, root: str, split: str) -> DataFrame:
+    """Every cleaned subscriber column and every feature of one split, written and read back.
+
+    Beside the blocks of the released features these are the slope of each period family and the
+    full application block.  Missing features are 0.
+    """
+    tables = load_split(spark, root, split)
+    read = {name: read_table(spark, root, name) for name in ("sender_categories", "category_topics", "app_sets")}
+    blocks = [periods.period_features(tables.subscribers, stats=("diff", "total", "slope")),
+              contacts.contact_features(tables.contacts, read["sender_categories"], read["category_topics"]),
+              apps.app_features_full(tables.app_usage, read["app_sets"])]
+    table = join_feature_blocks(cleaning.clean_subscribers(tables.subscribers), blocks)
+    features = [c for c in table.columns if c not in (ID, LABEL, "split")]
+    return storage.save_table(spark, table.select(ID, LABEL, *(F.col(c).cast("double").alias(c) for c in features)).fillna(
+        0.0, subset=features), storage.scratch_location(spark, "wide", split))
+
+
 def static_features(spark: SparkSession, root: str, split: str, features: list[str] | None = None) -> DataFrame:
     """Id, label and those of the ``features`` that do not come from contacts or app usage, as a written table."""
     raw = load_split(spark, root, split).subscribers

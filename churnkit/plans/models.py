@@ -138,15 +138,20 @@ def fit_or_load(spark: SparkSession, name: str, make: Callable[[], object], sett
     return model
 
 
-def release_forest(spark: SparkSession, rows: DataFrame, features: list[str], fresh: bool = False) -> str:
-    """Fit the released model on labelled ``rows`` and save it; returns the folder.
+def positive_weight(rows: DataFrame) -> float:
+    """Negatives for each positive."""
+    counts = sampling.class_counts(rows)
+    return counts.get(0, 0) / counts[1] if counts.get(1) else 1.0
+
+
+def release_forest(spark: SparkSession, rows: DataFrame, features: list[str], fresh: bool = False,
+                   name: str = "release") -> str:
+    """Fit a model with the released settings on labelled ``rows`` and save it; returns the folder.
 
     Without ``fresh`` a model that was fitted on identical rows with the same settings is kept.
     """
-    counts = sampling.class_counts(rows)
-    weight = counts.get(0, 0) / counts[1] if counts.get(1) else 1.0
-    settings = replace(RELEASE_SETTINGS, positive_weight=weight)
-    path = f"{model_path(spark, 'release')}/{fingerprint(rows.select(ID, LABEL, *features), asdict(settings))[:16]}"
+    settings = replace(RELEASE_SETTINGS, positive_weight=positive_weight(rows))
+    path = f"{model_path(spark, name)}/{fingerprint(rows.select(ID, LABEL, *features), asdict(settings))[:16]}"
     if fresh or not storage.exists(spark, f"{path}/features/_SUCCESS"):
         boosting.save_forest(spark, boosting.fit_forests(rows, features, [settings], ID, LABEL)[0], path)
     return path

@@ -17,10 +17,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnkit.operators import boosting, cleaning, metrics, sampling
+from churnkit.operators import boosting, cleaning, explain, metrics, sampling
 from churnkit.operators.boosting import Forest, Settings
 from churnkit.plans import features as prepared
 from churnkit.plans import models
@@ -232,6 +233,65 @@ def train_early_stopping(spark: SparkSession, root: str) -> DataFrame:
         F.col("auc").alias("test_auc"))
 
 
+IMPORTANCE_SETTINGS = Settings(trees=100, rate=0.1, depth=5, seed=42)
+
+
+def choose_features(train: DataFrame, features: list[str], folds: int = 5, seed: int = 42, least: float = 0.02) -> DataFrame:
+    """``feature``, its ``importance`` and whether it is ``kept``.
+
+    The importance is the mean absolute contribution to the log-odds over rows that the model was
+    not fitted on, averaged over the folds, whose models grow together.
+    """
+    spark = train.sparkSession
+    parts = sampling.kfold_assign(train, folds, seed)
+    outside = [f"outside_{i}" for i in range(folds)]
+    parts = storage.save_table(spark, parts.select("*", *((F.col("fold") != i).alias(c) for i, c in enumerate(outside))),
+                               storage.scratch_location(spark, "wide", "folds"))
+    settings = replace(IMPORTANCE_SETTINGS, positive_weight=models.positive_weight(train))
+    forests = boosting.fit_forests(parts, features, [settings] * folds, ID, LABEL, outside)
+    found = reduce(DataFrame.unionByName, [
+        explain.mean_contributions(parts.filter(F.col("fold") == i), features, explain.forest_ensemble(forest))
+        for i, forest in enumerate(forests)])
+    varies = train.agg(*((F.min(c) < F.max(c)).alias(c) for c in features)).select(F.inline(F.array(*(
+        F.struct(F.lit(c).alias("feature"), F.col(c).alias("varies")) for c in features))))
+    return found.groupBy("feature").agg(F.avg("importance").alias("importance")).join(F.broadcast(varies), "feature").select(
+        "feature", "importance", ((F.col("importance") > least) & F.col("varies")).alias("kept"))
+
+
+def train_wide_model(spark: SparkSession, root: str) -> DataFrame:
+    """A candidate for the next release: the released settings on features chosen from the wide table.
+
+    Every feature's importance and whether it is kept are written to ``tables/<dataset>/importances/wide``.
+    """
+    train = prepared.build_wide_table(spark, root, "train").filter(F.col(LABEL).isNotNull())
+    features = [c for c in train.columns if c not in (ID, LABEL)]
+    chosen = storage.save_table(spark, choose_features(train, features), storage.table_location(
+        spark, storage.dataset_key(root), "importances", "wide"))
+    kept = {r["feature"] for r in chosen.filter("kept").collect()}
+    path = models.release_forest(spark, train, [f for f in features if f in kept] or features, fresh=True, name="wide")
+    return models.score(boosting.load_forest(spark, path), prepared.build_wide_table(spark, root, "test"))
+
+
+def calibrate_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Churn rates for the scores of the weighted model, which overstate the risk.
+
+    The model is fitted without the holdout part; there an isotonic regression of the label on the
+    probability gives the rates.  Both are saved, as are the calibrated holdout rows.
+    """
+    split = storage.save_table(spark, sampling.stratified_split(training_rows(spark, root), 0.2, seed=42),
+                               storage.scratch_location(spark, "calibration", "split"))
+    path = models.release_forest(spark, split.filter("part = 'fit'"), FEATURES, fresh=True, name="calibrated")
+    model = boosting.load_forest(spark, path)
+    held = models.score(model, split.filter("part = 'holdout'"))
+    held = storage.save_table(spark, held, storage.scratch_location(spark, "calibration", "scored"))
+    rates = IsotonicRegression(featuresCol="probability", labelCol=LABEL, predictionCol="churn_rate").fit(
+        held.select("probability", F.col(LABEL).cast("double").alias(LABEL)))
+    rates.write().overwrite().save(f"{path}/calibration")
+    storage.save_table(spark, rates.transform(held).select(ID, LABEL, "probability", "churn_rate"), storage.table_location(
+        spark, storage.dataset_key(root), "scores", "calibrated_holdout"))
+    return rates.transform(models.score(model, scoring_rows(spark, root))).select(ID, LABEL, "probability", "churn_rate")
+
+
 # --- cross-validation ---------------------------------------------------------------
 
 CV_SETTINGS = {"maxIter": 100, "maxDepth": 5, "stepSize": 0.1, "seed": 42}
@@ -338,7 +398,7 @@ def tune_model(spark: SparkSession, root: str, study: str = "gbt", n_trials: int
                                             "study string, trial int, params map<string,string>, objective double")
                 storage.write_table(row.coalesce(1), f"{trials_dir}/trial={todo[r['trial']]}")
 
-        boosting.fit_forests(split, FEATURES, settings, ID, LABEL, "fitted", record)
+        boosting.fit_forests(split, FEATURES, settings, ID, LABEL, ["fitted"] * len(settings), record)
     trials = (spark.read.parquet(trials_dir).filter((F.col("study") == study) & (F.col("trial") < n_trials))
               .select("study", F.col("trial").cast("int"), "params", "objective"))
     order = Window.partitionBy("study").orderBy(F.desc("objective"), F.asc("trial"))
