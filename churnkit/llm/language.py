@@ -25,7 +25,7 @@ AFFIX, GRAM = 3, 3          # longest beginning or ending, longest n-gram
 LEXICON_COUNT, LEXICON_SHARE = 5, 0.9   # a lexicon word's least count, and least share in one language
 LEXICON_WORDS = 20_000
 SAMPLE_DOCUMENTS = 400      # documents of each language that are learned from, chosen by a hash of their id
-SAMPLE_WORDS = 60_000       # words of each language that are learned from
+SAMPLE_CHARACTERS = 400_000 # no further document of a language is taken once those before it hold as many
 SEQUENCE = 64               # words of a training sequence, and of a block of a text
 SWITCH = 20                 # mean words between two switches in a training sequence
 ROUNDS = 40
@@ -151,7 +151,7 @@ def fit_language(texts: list[str], labels: list[str], seed: int = 7) -> Language
     """Learn from monolingual ``texts``, spliced into sequences that switch between languages."""
     languages = sorted(set(labels))
     rng = np.random.default_rng(seed)
-    words, owner = _splice(texts, np.searchsorted(languages, labels), len(languages), rng)
+    words, owner = _splice(texts, np.searchsorted(languages, labels), rng)
     sequences = len(words) // SEQUENCE
     words, owner = words[:sequences * SEQUENCE], owner[:sequences * SEQUENCE]
     code, types = pd.factorize(words)
@@ -186,12 +186,11 @@ def fit_language(texts: list[str], labels: list[str], seed: int = 7) -> Language
     return model
 
 
-def _splice(texts: list[str], labels: np.ndarray, languages: int, rng) -> tuple[np.ndarray, np.ndarray]:
+def _splice(texts: list[str], labels: np.ndarray, rng) -> tuple[np.ndarray, np.ndarray]:
     """Words and their languages, in spans of random length from all languages in random order."""
-    spans, used = [], np.zeros(languages, np.int64)
+    spans = []
     for text, label in zip(texts, labels):
-        words = WORD.findall(text.lower())[:max(SAMPLE_WORDS - used[label], 0)]
-        used[label] += len(words)
+        words = WORD.findall(text.lower())
         while words:
             size = int(rng.geometric(1 / SWITCH))
             spans.append((words[:size], label))
@@ -224,14 +223,18 @@ def _expect(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np
 
 
 def learn_language(documents: DataFrame) -> LanguageModel:
-    """Fit on at most SAMPLE_DOCUMENTS of ``documents`` (``doc_id``, ``text``, ``lang``) of each language.
+    """Fit on whole ``documents`` (``doc_id``, ``text``, ``lang``), taken for each language in a hashed order.
 
-    Rows with a null id, text or language teach nothing.
+    At most SAMPLE_DOCUMENTS of a language are taken, and none after those that reach
+    SAMPLE_CHARACTERS.  Rows with a null id, text or language teach nothing; repeated ones count each.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     rows = documents.select("doc_id", "text", F.col("lang").cast("string"))
-    chosen = (rows.filter("doc_id is not null and text is not null and lang is not null").select("doc_id", "lang")
+    chosen = (rows.filter("doc_id is not null and text is not null and lang is not null")
+              .select("doc_id", "lang", F.length("text").alias("size"))
               .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= SAMPLE_DOCUMENTS)
+              .withColumn("before", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+              .filter(F.coalesce("before", F.lit(0)) < SAMPLE_CHARACTERS)
               .select("doc_id").distinct())
     sample = (rows.join(F.broadcast(chosen), "doc_id", "left_semi").filter("text is not null and lang is not null")
               .orderBy("doc_id", "lang").collect())

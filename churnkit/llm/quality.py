@@ -1,7 +1,7 @@
 """Quality scores by a vote of the nearest labelled documents.
 
-A document is described by terms of its writing rather than its topic: which kinds of
-characters follow each other, how long its words are and how often they repeat.
+A document is described by terms of its writing (which kinds of characters follow each
+other, how long its words are and how often they repeat) and by its words, which count less.
 Latent-semantic analysis of a labelled sample turns the weighted term counts into short
 vectors.  The sample's vectors go to every task, which takes the exact cosines of its
 documents with all of them, block by block, and lets the nearest vote.
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -31,6 +32,8 @@ PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 KINDS = 5 + len(PUNCTUATION)
 LENGTHS = 20                # words of this length and over are one term
 TERMS = KINDS * KINDS + LENGTHS + 3
+WORDS = 1024                # terms that all words share by a hash
+WORD_SHARE = 0.5            # length of a document's words beside its writing
 
 
 def _kinds() -> np.ndarray:
@@ -53,8 +56,10 @@ def count_terms(text: bytes) -> np.ndarray:
     words = text.split()
     lengths = np.bincount(np.minimum([len(w) for w in words] or [0], LENGTHS) - 1 + (not words), minlength=LENGTHS)
     again = sum(map(eq, words, words[1:]))
+    hashed = [crc32(w) % WORDS for w in text.lower().split()]
     return np.concatenate([np.bincount(kind[:-1] * KINDS + kind[1:], minlength=KINDS * KINDS),
-                           lengths * bool(words), [again, len(words) - len(set(words)), 1]]).astype(np.float32)
+                           lengths * bool(words), [again, len(words) - len(set(words)), 1],
+                           np.bincount(np.array(hashed, np.int64), minlength=WORDS)]).astype(np.float32)
 
 
 @dataclass
@@ -65,8 +70,7 @@ class QualityModel:
     labels: np.ndarray
 
     def embed(self, texts: list[bytes]) -> np.ndarray:
-        counts = np.stack([count_terms(t) for t in texts])
-        return _unit(_unit(np.log1p(counts) * self.weights) @ self.axes)
+        return _unit(_weigh(np.stack([count_terms(t) for t in texts]), self.weights) @ self.axes)
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         """Similarity-weighted share of good documents among each text's nearest neighbours."""
@@ -81,11 +85,16 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
 
 
+def _weigh(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    terms = np.log1p(counts) * weights
+    return np.hstack([_unit(terms[:, :TERMS]), _unit(terms[:, TERMS:]) * WORD_SHARE]).astype(np.float32)
+
+
 def fit_quality(texts: list[bytes], labels: list[int]) -> QualityModel:
     """Latent-semantic axes and vectors of labelled texts."""
     counts = np.stack([count_terms(t) for t in texts])
     weights = np.log((1 + len(texts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
-    terms = _unit(np.log1p(counts) * weights)
+    terms = _weigh(counts, weights)
     # The leading right singular vectors, from the terms' own products.
     _, axes = np.linalg.eigh((terms.T @ terms).astype(np.float64))
     model = QualityModel(weights, axes[:, ::-1][:, :DIMENSIONS].astype(np.float32), np.zeros((0, 0)),

@@ -210,3 +210,26 @@ def test_classifiers_on_odd_rows(spark, documents):
 def test_kept_documents_lose_repeated_rows(spark, documents):
     kept = keep_documents(documents, documents.select("doc_id"))
     assert kept.columns == documents.columns and kept.count() == len(set(r[:2] for r in ROWS))
+
+
+def test_quality_depends_on_words_too():
+    # Good and bad texts differ only in which of two equally long words they prefer.
+    rng = np.random.default_rng(13)
+    rows = [(" ".join(rng.choice(["river", "stone", "cloud", pick], 60)), label)
+            for label, pick in ((1, "honey"), (0, "grime")) for _ in range(120)]
+    texts, labels = [t.encode() for t, _ in rows], [label for _, label in rows]
+    model = quality.fit_quality(texts[::2], labels[::2])
+    assert ((model.score(texts[1::2]) >= 0.5) == np.array(labels[1::2])).mean() > 0.95
+
+
+def test_quality_votes_equal_a_plain_count():
+    rng = np.random.default_rng(14)
+    texts = [" ".join(rng.choice(["ab", "Cde!", "12", "f;g", "hello"], 30)).encode() for _ in range(80)]
+    labels = rng.integers(0, 2, 80).tolist()
+    model = quality.fit_quality(texts[:60], labels[:60])
+    vectors = model.embed(texts)
+    for i in range(60, 80):
+        near = sorted(((float(vectors[i] @ v), label) for v, label in zip(vectors[:60], labels)), reverse=True)[:quality.NEIGHBOURS]
+        votes = [(max(c, 1e-6) ** quality.SHARPNESS, label) for c, label in near]
+        want = sum(w * label for w, label in votes) / sum(w for w, _ in votes)
+        assert abs(model.score([texts[i]])[0] - want) < 1e-4
