@@ -135,3 +135,13 @@ def test_neighbours_over_many_cells(spark, enough, monkeypatch):
         got = np.sort(np.sqrt(((np.array(r.neighbours) - np.array(r.vector)) ** 2).sum(1)))
         assert enough <= len(got) <= 5 and np.allclose(got, distances[:len(got)])
     assert neighbours.nearest_neighbours(table.filter("false"), "v", 5).count() == 0
+
+
+def test_neighbours_when_a_cell_in_reach_holds_none(spark, monkeypatch):
+    from churnkit.operators import neighbours
+    monkeypatch.setattr(neighbours, "CELL", 2)
+    # The box around the last two points begins beside the second one, but both are far from it.
+    points = [[0.0, 0.0], [0.9, 0.0], [1.0, 10.0], [10.0, 0.0]]
+    rows = spark.createDataFrame([(p,) for p in points], "v array<double>")
+    found = {tuple(r.vector): r.neighbours for r in neighbours.nearest_neighbours(rows, "v", 1).collect()}
+    assert found == {(0.0, 0.0): [points[1]], (0.9, 0.0): [points[0]], (1.0, 10.0): [points[1]], (10.0, 0.0): [points[1]]}
