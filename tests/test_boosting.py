@@ -58,6 +58,17 @@ def test_large_nodes_are_split_as_small_ones(spark, table, monkeypatch):
     assert all(t.rows[t.left == 0].min() >= 5 for t in whole[0].trees)
 
 
+def test_only_nodes_that_the_leaf_limit_can_reach_are_split():
+    rng = np.random.default_rng(5)
+    bins = rng.integers(0, 64, (3000, 4)).astype(np.uint8)
+    slopes = np.stack([rng.normal(size=3000) - (bins[:, 0] > 50), np.ones(3000)], 1)
+    whole = boosting.grow(bins, slopes, Settings(min_rows=5), np.arange(4), 8)
+    limited = boosting.grow(bins, slopes, Settings(min_rows=5, leaves=6), np.arange(4), 8)
+    assert len(limited.left) < len(whole.left) / 4
+    first, second = (boosting.keep_leaves(tree, 6) for tree in (whole, limited))
+    assert (first.left == second.left).all() and (first.values(bins) == second.values(bins)).all()
+
+
 def test_saved_model_scores_identically(spark, table, tmp_path):
     forest = boosting.fit_forests(table, FEATURES, [Settings(trees=12, depth=3, positive_weight=2.0)], "abon_id", "target")[0]
     boosting.save_forest(spark, forest, str(tmp_path))
