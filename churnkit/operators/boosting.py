@@ -10,10 +10,12 @@ tree of all settings:
 * Where leaves are limited, only nodes that the limit can still reach are split.
 
 So the jobs of a step depend on the depth at which nodes become small, not on the number of
-settings or on the depth of the trees.  Trees and split results reach the driver, rows and
-histograms never do.  A step is short, so its jobs run on a cached RDD of blocks, which needs no
-query planning.  Margins are written every few trees, and the trees since then are applied again
-where needed: a lost executor costs no more than that.
+settings or on the depth of the trees.  Rows never reach the driver.  A step is short, so its jobs
+run on a cached RDD of blocks, which needs no query planning.  Margins are written every few trees,
+and the trees since then are applied again where needed: a lost executor costs no more than that.
+
+A training table that is itself no larger than such a small node needs no steps at all: each model
+gets a task of its own, which grows up to JOB_TREES trees in one job.
 """
 
 from __future__ import annotations
@@ -40,6 +42,7 @@ LOCAL_WIDTH = 12            # features up to which that number holds
 WRITTEN_TREES = 25          # trees between two writes of the margins
 TASK_ROWS = 25_000          # rows that are worth a task of their own
 TASK_VALUES = 20_000_000    # feature values of a task, at most about
+JOB_TREES = 100             # trees that a task grows in one job where rows are few
 
 
 @dataclass(frozen=True)
@@ -125,8 +128,12 @@ def _worth(sums: np.ndarray, s: Settings) -> np.ndarray:
     return _shrunk(sums[..., 0], s) ** 2 / (sums[..., 1] + s.l2 + 1e-12)
 
 
+def _leaf_values(total: np.ndarray, s: Settings) -> np.ndarray:
+    return -s.rate * _shrunk(total[:, 0], s) / (total[:, 1] + s.l2 + 1e-12)
+
+
 def best_splits(sums: np.ndarray, s: Settings, features: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each node's histogram: its value, and the feature, cut, gain and left rows of its best split.
+    """For each node's histogram: its value, and the feature, cut, gain and left sums of its best split.
 
     The gain is 0 where no split is allowed or helps.  Equal gains go to the first feature and cut.
     """
@@ -138,31 +145,42 @@ def best_splits(sums: np.ndarray, s: Settings, features: np.ndarray) -> tuple[np
     flat = gain.reshape(len(sums), -1)
     best = flat.argmax(1)
     each = np.arange(len(sums))
-    value = -s.rate * _shrunk(total[:, 0], s) / (total[:, 1] + s.l2 + 1e-12)
-    return (value, features[best // (BINS - 1)], best % (BINS - 1), np.where(flat[each, best] > 1e-9, flat[each, best], 0),
-            left.reshape(len(sums), -1, 3)[each, best, 2])
+    return (_leaf_values(total, s), features[best // (BINS - 1)], best % (BINS - 1),
+            np.where(flat[each, best] > 1e-9, flat[each, best], 0), left.reshape(len(sums), -1, 3)[each, best])
 
 
 def grow(bins: np.ndarray, slopes: np.ndarray, s: Settings, features: np.ndarray, depth: int) -> Tree:
     """A tree of at most ``depth`` levels of splits over the given rows, level by level.
 
+    Of two children only the one with fewer rows is summed: the other is the rest of their parent.
     Nodes that the limit of leaves cannot reach any more stay unsplit.
     """
+    bins, own = bins[:, features], np.arange(len(features))
     levels, node, count, first = [], np.zeros(len(bins), np.int64), 1, 0
+    sums = histogram(bins, node, 1, slopes)
+    total = sums[:, 0].sum(1)
     for level in range(depth + 1):
-        sums = histogram(bins, node, count, slopes)
-        value, feature, cut, gain, _ = best_splits(sums, s, features)
         if level == depth:
-            gain = np.zeros(count)
+            none = np.zeros(count, np.int64)
+            levels.append((none, none, none, _leaf_values(total, s), none, total[:, 2]))
+            break
+        if level:
+            fewer = (total[::2, 2] > total[1::2, 2]).astype(np.int64)
+            summed, pair = node % 2 == fewer[node // 2], np.arange(count // 2)
+            some = histogram(bins[summed], node[summed] // 2, count // 2, slopes[summed])
+            parents, sums = sums[splits], np.empty((count, *some.shape[1:]))
+            sums[2 * pair + fewer], sums[2 * pair + 1 - fewer] = some, parents - some
+        value, feature, cut, gain, left = best_splits(sums, s, own)
         splits = gain > 0
         if s.leaves:
             lefts = np.concatenate([*(x[2] for x in levels), np.where(splits, first + count, 0)])
             gains = np.concatenate([*(x[4] for x in levels), gain])
             splits &= np.isin(first + np.arange(count), useful_splits(lefts, gains, s.leaves))
         children = first + count + 2 * (np.cumsum(splits) - 1)
-        levels.append((feature, cut, np.where(splits, children, 0), value, gain, sums[:, 0, :, 2].sum(1)))
+        levels.append((features[feature], cut, np.where(splits, children, 0), value, gain, total[:, 2]))
         if not splits.any():
             break
+        total = np.stack([left[splits], total[splits] - left[splits]], 1).reshape(-1, 3)
         right = bins[np.arange(len(bins)), feature[node]] > cut[node]
         stays = splits[node]
         node = (2 * (np.cumsum(splits) - 1)[node] + right)[stays]
@@ -315,6 +333,18 @@ def _chosen(keys: np.ndarray, seed: int, tree: int, fraction: float) -> np.ndarr
     return (mixed >> np.uint64(11)).astype(np.float64) < fraction * 2.0 ** 53
 
 
+def _slopes(labels: np.ndarray, margins: np.ndarray, s: Settings) -> np.ndarray:
+    chance = 1 / (1 + np.exp(-margins))
+    weight = np.where(labels == 1, s.positive_weight, 1.0)
+    return np.stack([weight * (chance - labels), weight * chance * (1 - chance)], 1)
+
+
+def _features(s: Settings, tree: int, width: int) -> np.ndarray:
+    """The features that a tree may use, drawn anew for each."""
+    draw = np.random.default_rng([s.seed, tree])
+    return np.sort(draw.permutation(width)[:max(1, round(width * s.feature_fraction))])
+
+
 @dataclass
 class Growing:
     """The next tree of one setting: what is grown so far, and which nodes are still to be split."""
@@ -327,9 +357,7 @@ class Growing:
     open: dict[int, tuple[int, int]]    # rows (about) and depth
 
     def slopes(self, labels: np.ndarray, margins: np.ndarray, bins: np.ndarray) -> np.ndarray:
-        chance = 1 / (1 + np.exp(-sum((tree.values(bins) for tree in self.recent), margins)))
-        weight = np.where(labels == 1, self.settings.positive_weight, 1.0)
-        return np.stack([weight * (chance - labels), weight * chance * (1 - chance)], 1)
+        return _slopes(labels, sum((tree.values(bins) for tree in self.recent), margins), self.settings)
 
 
 def _is_small(rows: int, width: int) -> bool:
@@ -375,7 +403,7 @@ def _split(nodes: list[tuple], small: set[int], width: int) -> Callable:
         inner = depth < s.depth and gain > 0
         return place, Tree(*(np.array(x if inner else x[:1], kind) for x, kind in zip(
             ([feature, 0, 0], [cut, 0, 0], [int(inner), 0, 0], [value, 0, 0], [gain * inner, 0, 0],
-             [rows, left, rows - left]), COLUMNS.values())))
+             [rows, left[2], rows - left[2]]), COLUMNS.values())))
     return split
 
 
@@ -405,6 +433,35 @@ def _grow_trees(blocks: RDD, growing: dict[int, Growing], width: int) -> None:
                                for child in (g.tree.left[node], g.tree.left[node] + 1)}
 
 
+def _grow_apart(blocks: DataFrame, settings: list[Settings], trees: range, width: int) -> dict[int, list[Tree]]:
+    """The next ``trees`` of all settings over few rows, each model in a task of its own."""
+    models = [m for m, s in enumerate(settings) if trees[0] < s.trees]
+    kinds = (np.int64, np.int8, np.uint8, np.float64)
+
+    def send(blocks):
+        for block in blocks:
+            keys, labels, fitted, bins, margins = _arrays(block, width)
+            for place, model in enumerate(models):
+                rows = fitted[model]
+                yield place, tuple(a[rows].tobytes() for a in (keys, labels, bins, margins[model]))
+
+    def grow_model(sent):
+        place, parts = sent
+        s, grown = settings[models[place]], []
+        keys, labels, bins, margins = (np.frombuffer(b"".join(p), kind) for p, kind in zip(zip(*parts), kinds))
+        bins = bins.reshape(-1, width)
+        for number in trees:
+            rows = _chosen(keys, s.seed, number, s.row_fraction)
+            slopes = _slopes(labels[rows], margins[rows], s)
+            grown.append(keep_leaves(grow(bins[rows], slopes, s, _features(s, number, width), s.depth), s.leaves))
+            margins = margins + grown[-1].values(bins)
+        return models[place], grown
+
+    found = dict(blocks.rdd.mapPartitions(send).groupByKey(len(models), lambda place: place).map(grow_model).collect())
+    # Without any rows nothing is sent, and trees are single leaves.
+    return {m: found.get(m) or [root(0) for _ in trees] for m in models}
+
+
 def fit_forests(rows: DataFrame, features: list[str], settings: list[Settings], key: str, label: str,
                 fitted: list[str] | None = None, finished: Callable[[list[int], list[Forest], DataFrame], None] | None = None
                 ) -> list[Forest]:
@@ -441,34 +498,48 @@ def fit_forests(rows: DataFrame, features: list[str], settings: list[Settings],
     count = table.count()
     tasks = max(min(spark.sparkContext.defaultParallelism, count // TASK_ROWS), count * width // TASK_VALUES, 1)
     blocks = storage.save_table(spark, table.repartition(tasks).mapInArrow(cut, BLOCK), f"{folder}/0")
-    held, written = _held(blocks), f"{folder}/0"
-    recent: dict[int, list[Tree]] = {m: [] for m in range(len(settings))}
-    for number in range(max(s.trees for s in settings)):
-        growing = {}
-        for model, s in enumerate(settings):
-            if number < s.trees:
-                draw = np.random.default_rng([s.seed, number])
-                chosen = np.sort(draw.permutation(width)[:max(1, round(width * s.feature_fraction))])
-                expected = int(sum(classes[model]) * s.row_fraction)
-                growing[model] = Growing(s, number, recent[model], root(expected), chosen, {0: (expected, 0)})
-        _grow_trees(held, growing, width)
-        for model, g in growing.items():
-            tree = keep_leaves(g.tree, g.settings.leaves)
-            recent[model].append(tree)
-            forests[model].trees.append(tree)
-        done = [m for m, s in enumerate(settings) if s.trees == number + 1]
-        if done or (number + 1) % WRITTEN_TREES == 0:
-            path = f"{folder}/{number + 1}"
-            blocks = storage.save_table(spark, blocks.mapInArrow(_add_margins(recent, width), BLOCK), path)
-            held.unpersist()
+    written, number, most = f"{folder}/0", 0, max(s.trees for s in settings)
+    while number < most:
+        small = _is_small(count, width)
+        trees = range(number, min(number + (JOB_TREES if small else WRITTEN_TREES),
+                                  *(s.trees for s in settings if s.trees > number)))
+        if small:
+            recent = _grow_apart(blocks, settings, trees, width)
+        else:
+            recent = _grow_in_steps(blocks, settings, trees, [sum(c) for c in classes], width)
+        for model, grown in recent.items():
+            forests[model].trees += grown
+        number = trees.stop
+        done = [m for m in recent if settings[m].trees == number]
+        if number < most or finished:
+            path = f"{folder}/{number}"
+            every = {m: recent.get(m, []) for m in range(len(settings))}
+            blocks = storage.save_table(spark, blocks.mapInArrow(_add_margins(every, width), BLOCK), path)
             storage.discard(spark, written)
-            held, recent, written = _held(blocks), {m: [] for m in recent}, path
+            written = path
             if done and finished:
                 finished(done, forests, blocks)
-    held.unpersist()
     return forests
 
 
+def _grow_in_steps(blocks: DataFrame, settings: list[Settings], trees: range, rows: list[int], width: int
+                   ) -> dict[int, list[Tree]]:
+    """The next ``trees`` of all settings, one after the other."""
+    held = _held(blocks)
+    recent: dict[int, list[Tree]] = {m: [] for m, s in enumerate(settings) if trees[0] < s.trees}
+    for number in trees:
+        growing = {}
+        for model in recent:
+            s, expected = settings[model], int(rows[model] * settings[model].row_fraction)
+            growing[model] = Growing(s, number, recent[model], root(expected), _features(s, number, width),
+                                     {0: (expected, 0)})
+        _grow_trees(held, growing, width)
+        for model, g in growing.items():
+            recent[model].append(keep_leaves(g.tree, g.settings.leaves))
+    held.unpersist()
+    return recent
+
+
 def _held(blocks: DataFrame) -> RDD:
     """The blocks as Python reads them, kept by the executors until the next margins are written."""
     return blocks.rdd.map(lambda block: block).persist(StorageLevel.MEMORY_AND_DISK)

@@ -58,6 +58,20 @@ def test_large_nodes_are_split_as_small_ones(spark, table, monkeypatch):
     assert all(t.rows[t.left == 0].min() >= 5 for t in whole[0].trees)
 
 
+def test_few_rows_need_few_jobs(spark, table):
+    spark.sparkContext.setJobGroup("few rows", "")
+    settings = [Settings(trees=40, depth=3), Settings(trees=25, depth=2, seed=1)]
+    forests = boosting.fit_forests(table, FEATURES, settings, "abon_id", "target")
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("few rows"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [len(f.trees) for f in forests] == [40, 25] and jobs < 25
+
+
+def test_no_rows_give_single_leaves(spark, table):
+    forest, = boosting.fit_forests(table.limit(0), FEATURES, [Settings(trees=2)], "abon_id", "target")
+    assert [len(t.left) for t in forest.trees] == [1, 1]
+
+
 def test_only_nodes_that_the_leaf_limit_can_reach_are_split():
     rng = np.random.default_rng(5)
     bins = rng.integers(0, 64, (3000, 4)).astype(np.uint8)
