@@ -67,6 +67,19 @@ def test_few_rows_need_few_jobs(spark, table):
     assert [len(f.trees) for f in forests] == [40, 25] and jobs < 25
 
 
+def test_few_wide_rows_need_few_jobs(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    names = [f"c{i}" for i in range(40)]
+    rows = spark.createDataFrame([(i, i % 2, *map(float, x)) for i, x in enumerate(rng.normal(size=(300, 40)))],
+                                 ", ".join(["id long", "y int", *(f"{c} double" for c in names)]))
+    monkeypatch.setattr(boosting, "LOCAL_ROWS", 300)
+    spark.sparkContext.setJobGroup("wide rows", "")
+    forest, = boosting.fit_forests(rows, names, [Settings(trees=30, depth=2)], "id", "y")
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("wide rows"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(forest.trees) == 30 and jobs < 25
+
+
 def test_no_rows_give_single_leaves(spark, table):
     forest, = boosting.fit_forests(table.limit(0), FEATURES, [Settings(trees=2)], "abon_id", "target")
     assert [len(t.left) for t in forest.trees] == [1, 1]
