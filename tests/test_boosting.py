@@ -67,6 +67,27 @@ def test_few_rows_need_few_jobs(spark, table):
     assert [len(f.trees) for f in forests] == [40, 25] and jobs < 25
 
 
+def test_each_model_is_reported_with_its_final_margins(spark, table):
+    ended = []
+    settings = [Settings(trees=n, depth=2, seed=n) for n in (4, 9, 6)]
+    together = boosting.fit_forests(table, FEATURES, settings, "abon_id", "target", finished=lambda done, forests, blocks: ended.append(
+        (sorted(done), {(r.model, r.key): r.margin for r in boosting.row_margins(blocks, done, len(FEATURES)).collect()})))
+    assert [done for done, _ in ended] == [[0], [2], [1]] and [len(f.trees) for f in together] == [4, 9, 6]
+    rows = table.collect()
+    for (model,), margins in ended:
+        assert np.allclose(together[model].margins(np.array([r[2:] for r in rows])), [margins[model, r[0]] for r in rows])
+
+
+def test_nodes_too_small_to_split_are_summed_over_one_feature(monkeypatch):
+    rng = np.random.default_rng(6)
+    bins, summed, histogram = rng.integers(0, 64, (4000, 3)).astype(np.uint8), [], boosting.histogram
+    slopes = np.stack([rng.normal(size=4000), np.ones(4000)], 1)
+    monkeypatch.setattr(boosting, "histogram", lambda b, node, nodes, s: summed.append(nodes * (b.shape[1] > 1)) or histogram(b, node, nodes, s))
+    tree = boosting.grow(bins, slopes, Settings(min_rows=50), np.arange(3), 40)
+    pairs = tree.left[tree.left > 0]
+    assert sum(summed) == 1 + (np.maximum(tree.rows[pairs], tree.rows[pairs + 1]) >= 100).sum()
+
+
 def test_few_wide_rows_need_few_jobs(spark, monkeypatch):
     rng = np.random.default_rng(7)
     names = [f"c{i}" for i in range(40)]
